@@ -87,4 +87,4 @@ def player_ids(players: str | Column) -> Column:
 def normalized_personnel(personnel: str | Column) -> Column:
     """Personnel text with outer space removed and each comma followed by one space."""
     c = F.col(personnel) if isinstance(personnel, str) else personnel
-    return F.regexp_replace(F.trim(c), r"\s*,\s*", ", ")
+    return F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s*,\s*", ", ")
