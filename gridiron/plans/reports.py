@@ -164,23 +164,10 @@ def _flagged(name: str) -> Column:
 # --------------------------------------------------------------------------- team statistics
 
 
-def team_statistics(
-    plays: DataFrame,
-    reports: Iterable[Report],
-    charting: DataFrame | None = None,
-    keys: Sequence[str] = (),
-) -> DataFrame:
-    """Per ``(*keys, side, team)``: the measures the reports need.
-
-    The plays are aggregated once, to a few dozen rows per season.
-    """
-    reports = [r for r in reports if r.kind != "passer"]
-    keys = list(keys)
+def _team_frame(plays: DataFrame, reports: Sequence[Report], charting: DataFrame | None) -> DataFrame:
+    """Plays (with charting counts when needed) once per side the reports use."""
     sides = {r.side for r in reports}
-    measures_needed = {m for r in reports for m in r.measures}
     charted = any(r.charted for r in reports)
-    series = any(r.series for r in reports)
-
     # Only scrimmage plays and charted plays feed any measure; drop the rest
     # before the shuffle (the scrimmage test reaches the Parquet scan).
     frame = plays.where(is_scrimmage() | F.lit(charted))
@@ -192,23 +179,75 @@ def team_statistics(
     if charted:
         frame = frame.where(is_scrimmage() | (F.coalesce(F.col("chart_rows"), F.lit(0)) > 0))
     if sides == {"offense"}:
-        frame = with_side(frame, "offense")
-    elif sides == {"defense"}:
-        frame = with_side(frame, "defense")
-    else:
-        frame = with_both_sides(frame)
+        return with_side(frame, "offense")
+    if sides == {"defense"}:
+        return with_side(frame, "defense")
+    return with_both_sides(frame)
+
 
+def _measures_for(reports: Sequence[Report]) -> list[Measure]:
+    charted = any(r.charted for r in reports)
     catalog = {**_plays_measures(), **(_charted_measures() if charted else {})}
-    measures = [catalog[m] for m in sorted(measures_needed)]
-    stats = aggregate_measures(frame, [*keys, "side", "team"], measures)
+    return [catalog[m] for m in sorted({m for r in reports for m in r.measures})]
 
-    if series:
-        short = frame.where(is_scrimmage() & (F.col("ydstogo") <= SHORT_YARDAGE))
-        first = first_play_of_series(short, [*keys, "side", "game_id", "series", "team"])
-        conv = series_conversion(first, [*keys, "side", "team"])
-        stats = stats.join(conv.drop("n_series"), [*keys, "side", "team"], "left")
 
-    return stats
+def team_measure_partials(plays: DataFrame, reports: Iterable[Report], charting: DataFrame | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``(*keys, side, team)``: the measure sums the reports need.
+
+    Every column is a sum, so partials of disjoint sets of plays combine by
+    summing (see :func:`combine_team_partials`).
+    """
+    reports = [r for r in reports if r.kind != "passer"]
+    frame = _team_frame(plays, reports, charting)
+    return aggregate_measures(frame, [*keys, "side", "team"], _measures_for(reports))
+
+
+def combine_team_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    group = [*keys, "side", "team"]
+    values = [c for c in partials.columns if c not in group]
+    return partials.groupBy(*group).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def series_first_plays(plays: DataFrame, reports: Iterable[Report], keys: Sequence[str] = ()) -> DataFrame:
+    """First short-yardage play of each ``(*keys, side, game_id, series, team)``.
+
+    Taking the first play again over the union of two results gives the first
+    play of the union, so results of disjoint sets of plays combine.
+    """
+    reports = [r for r in reports if r.kind != "passer"]
+    frame = _team_frame(plays, [r for r in reports if r.series] or reports, None)
+    short = frame.where(is_scrimmage() & (F.col("ydstogo") <= SHORT_YARDAGE))
+    return first_play_of_series(short, [*keys, "side", "game_id", "series", "team"])
+
+
+def combine_series_first_plays(first: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return first_play_of_series(first, [*keys, "side", "game_id", "series", "team"])
+
+
+def team_statistics_from(partials: DataFrame, first_plays: DataFrame | None, keys: Sequence[str] = ()) -> DataFrame:
+    """Team statistics from combined measure sums and series first plays."""
+    keys = list(keys)
+    if first_plays is None:
+        return partials
+    conv = series_conversion(first_plays, [*keys, "side", "team"])
+    return partials.join(conv.drop("n_series"), [*keys, "side", "team"], "left")
+
+
+def team_statistics(
+    plays: DataFrame,
+    reports: Iterable[Report],
+    charting: DataFrame | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Per ``(*keys, side, team)``: the measures the reports need.
+
+    The plays are aggregated once, to a few dozen rows per season; reports
+    with a series measure also aggregate their short-yardage series.
+    """
+    reports = [r for r in reports if r.kind != "passer"]
+    partials = team_measure_partials(plays, reports, charting, keys)
+    first = series_first_plays(plays, reports, keys) if any(r.series for r in reports) else None
+    return team_statistics_from(partials, first, keys)
 
 
 def _side_struct(report: Report, side: str) -> Column | None:
@@ -358,14 +397,12 @@ def short_yardage_defense_report(plays: DataFrame, teams: DataFrame) -> DataFram
 # --------------------------------------------------------------------------- passer leaderboard
 
 
-def passer_play_action_leaderboard(plays: DataFrame, charting: DataFrame, teams: DataFrame, min_passes: int = MIN_PASSES, keys: Sequence[str] = ()) -> DataFrame:
-    """'qb_pa': play-action EPA (x, per passer and team) and success rate (y, per
-    passer) of passers with more than ``min_passes`` dropbacks (r).
-
-    Plays and charting match on game, play and week. A play matched by k
-    charting rows stands for k joined rows (1 when unmatched), and counts as
-    play action as many times as those rows flag it.
-    """
+def passer_partials(plays: DataFrame, charting: DataFrame | None, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``(*keys, passer id, passer name, posteam)``: dropback rows and
+    play-action sums. Plays and charting match on game, play and week; a play
+    matched by k charting rows stands for k joined rows (1 when unmatched) and
+    counts as play action as many times as those rows flag it. Every column is
+    a sum, so partials of disjoint sets of plays combine by summing."""
     keys = list(keys)
     passers = plays.where(F.col("passer_player_id").isNotNull() & F.col("passer_player_name").isNotNull())
     if "chart_weeks" not in plays.columns:
@@ -381,7 +418,7 @@ def passer_play_action_leaderboard(plays: DataFrame, charting: DataFrame, teams:
     )
     pa = F.col("_pa")
     e = F.col("epa")
-    per_team = frame.groupBy(*keys, "passer_player_id", "passer_player_name", "posteam").agg(
+    return frame.groupBy(*keys, "passer_player_id", "passer_player_name", "posteam").agg(
         F.sum(F.when(F.col("pass") == 1, F.col("_rows")).otherwise(0)).alias("r_part"),
         F.sum(pa).alias("pa_rows"),
         F.sum(F.when(e.isNotNull(), pa).otherwise(0)).alias("pa_n_epa"),
@@ -389,6 +426,17 @@ def passer_play_action_leaderboard(plays: DataFrame, charting: DataFrame, teams:
         F.sum(F.when(e > 0, pa).otherwise(0)).alias("pa_s"),
         F.sum(F.when(e <= 0, pa).otherwise(0)).alias("pa_f"),
     )
+
+
+def combine_passer_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    group = [*keys, "passer_player_id", "passer_player_name", "posteam"]
+    values = [c for c in partials.columns if c not in group]
+    return partials.groupBy(*group).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def passer_rows(per_team: DataFrame, teams: DataFrame, min_passes: int = MIN_PASSES, keys: Sequence[str] = ()) -> DataFrame:
+    """Leaderboard rows from combined passer partials."""
+    keys = list(keys)
     passer = Window.partitionBy(*keys, "passer_player_id", "passer_player_name")
     team_ok = (F.col("pa_rows") > 0) & F.col("posteam").isNotNull()
     per_team = per_team.withColumns(
@@ -417,6 +465,12 @@ def passer_play_action_leaderboard(plays: DataFrame, charting: DataFrame, teams:
     return rows.select(*keys, "passer_player_id", "passer_player_name", "team", "x", "y", "r", "primary_color", "secondary_color")
 
 
+def passer_play_action_leaderboard(plays: DataFrame, charting: DataFrame, teams: DataFrame, min_passes: int = MIN_PASSES, keys: Sequence[str] = ()) -> DataFrame:
+    """'qb_pa': play-action EPA (x, per passer and team) and success rate (y, per
+    passer) of passers with more than ``min_passes`` dropbacks (r)."""
+    return passer_rows(passer_partials(plays, charting, keys), teams, min_passes, keys)
+
+
 def passer_order() -> list[Column]:
     """Leaderboard order: x descending, nulls last; ties by passer id, team and name."""
     return [F.desc_nulls_last("x"), F.asc("passer_player_id"), F.asc_nulls_last("team"), F.asc("passer_player_name")]
@@ -443,7 +497,7 @@ def report_input(plays: DataFrame, charting: DataFrame) -> DataFrame:
 
 
 
-def report_points(plays: DataFrame, charting: DataFrame, teams: DataFrame, names: Iterable[str] | None = None, keys: Sequence[str] = (), min_passes: int = MIN_PASSES) -> DataFrame:
+def report_points(plays: DataFrame, charting: DataFrame | None, teams: DataFrame, names: Iterable[str] | None = None, keys: Sequence[str] = (), min_passes: int = MIN_PASSES) -> DataFrame:
     """Published points of the named reports (all 27 by default), one row per point.
 
     Columns: ``*keys``, report, position (1-based within its report), name
@@ -451,16 +505,29 @@ def report_points(plays: DataFrame, charting: DataFrame, teams: DataFrame, names
     primary_color, secondary_color. All team reports come from one team
     statistics table, so the plays are aggregated once for all of them.
     """
-    keys = list(keys)
+    selected = _selected(names)
+    team_reports = [r for r in selected if r.kind != "passer"]
+    stats = team_statistics(plays, team_reports, charting, keys) if team_reports else None
+    passers = passer_partials(plays, charting, keys) if any(r.kind == "passer" for r in selected) else None
+    return points_from(stats, passers, teams, [r.name for r in selected], keys, min_passes)
+
+
+def _selected(names: Iterable[str] | None) -> list[Report]:
     catalog = report_catalog()
     names = list(names) if names is not None else list(catalog)
     unknown = [n for n in names if n not in catalog]
     if unknown:
         raise ValueError(f"unknown report names {unknown}")
-    team_reports = [catalog[n] for n in names if catalog[n].kind != "passer"]
+    return [catalog[n] for n in names]
+
+
+def points_from(stats: DataFrame | None, passers: DataFrame | None, teams: DataFrame, names: Iterable[str], keys: Sequence[str] = (), min_passes: int = MIN_PASSES) -> DataFrame:
+    """Report points from team statistics and combined passer partials."""
+    keys = list(keys)
+    selected = _selected(names)
+    team_reports = [r for r in selected if r.kind != "passer"]
     parts = []
     if team_reports:
-        stats = team_statistics(plays, team_reports, charting, keys)
         rows = team_report_rows(stats, team_reports, teams, keys)
         bubble = F.col("kind") == "bubble"
         parts.append(
@@ -479,8 +546,8 @@ def report_points(plays: DataFrame, charting: DataFrame, teams: DataFrame, names
                 F.lit(None).cast("string").alias("_passer_id"),
             )
         )
-    if "qb_pa" in names:
-        qb = passer_play_action_leaderboard(plays, charting, teams, min_passes, keys)
+    if any(r.kind == "passer" for r in selected):
+        qb = passer_rows(passers, teams, min_passes, keys)
         parts.append(
             qb.select(
                 *keys,
