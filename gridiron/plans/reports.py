@@ -435,7 +435,12 @@ def combine_passer_partials(partials: DataFrame, keys: Sequence[str] = ()) -> Da
 
 
 def passer_rows(per_team: DataFrame, teams: DataFrame, min_passes: int = MIN_PASSES, keys: Sequence[str] = ()) -> DataFrame:
-    """Leaderboard rows from combined passer partials."""
+    """Leaderboard rows from combined passer partials.
+
+    One row per (passer, team with play-action rows); a qualifying passer with
+    none keeps a single row with null team and x. Windows run per passer over
+    the aggregated rows (one per team the passer threw for).
+    """
     keys = list(keys)
     passer = Window.partitionBy(*keys, "passer_player_id", "passer_player_name")
     team_ok = (F.col("pa_rows") > 0) & F.col("posteam").isNotNull()
@@ -446,22 +451,19 @@ def passer_rows(per_team: DataFrame, teams: DataFrame, min_passes: int = MIN_PAS
             "f": F.sum("pa_f").over(passer),
             "has_team": F.max(team_ok).over(passer),
             "team_ok": team_ok,
+            "_first": F.row_number().over(passer.orderBy(F.col("posteam").asc_nulls_first())) == 1,
         }
-    ).where(F.col("r") > min_passes)
+    ).where((F.col("r") > min_passes) & (F.col("team_ok") | (~F.col("has_team") & F.col("_first"))))
     s = zero_as_null(F.col("s"))
     f = zero_as_null(F.col("f"))
-    y = rate(s, s + f)
-    with_team = per_team.where(F.col("team_ok")).select(
-        *keys, "passer_player_id", "passer_player_name", F.col("posteam").alias("team"),
-        F.try_divide(F.col("pa_epa_sum"), F.col("pa_n_epa").cast("double")).alias("x"), y.alias("y"), "r",
-    )
-    without = (
-        per_team.where(~F.col("has_team"))
-        .select(*keys, "passer_player_id", "passer_player_name", F.lit(None).cast("string").alias("team"),
-                F.lit(None).cast("double").alias("x"), y.alias("y"), "r")
-        .dropDuplicates([*keys, "passer_player_id", "passer_player_name"])
+    rows = per_team.select(
+        *keys, "passer_player_id", "passer_player_name",
+        F.when(F.col("team_ok"), F.col("posteam")).alias("team"),
+        F.when(F.col("team_ok"), F.try_divide(F.col("pa_epa_sum"), F.col("pa_n_epa").cast("double"))).alias("x"),
+        rate(s, s + f).alias("y"),
+        "r",
     )
-    rows = colors(with_team.unionByName(without), teams)
+    rows = colors(rows, teams)
     return rows.select(*keys, "passer_player_id", "passer_player_name", "team", "x", "y", "r", "primary_color", "secondary_color")
 
 
