@@ -197,3 +197,123 @@ def run_report_scan_json(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Publish all reports, then read the documents back into rows."""
     refresh_reports(spark, tables_dir, None, out_dir)
     return publish.read_documents(spark, reports_dir(spark, out_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# All 27 reports in long form: one row per (measure, side, team) grouped
+# separately, charting joined row by row, series first plays by row_number.
+# {key} is the report grouping (a constant, or the season).
+
+_ALL_REPORTS_TEMPLATE = """
+WITH p AS (
+  SELECT {key} AS k, game_id, play_id, week, posteam, defteam, pass, rush, down, ydstogo, series, series_success,
+         passer_player_id, passer_player_name, CASE WHEN isnan(epa) THEN NULL ELSE epa END AS e
+  FROM plays),
+s AS (
+  SELECT k, 'offense' AS side, posteam AS team, game_id, play_id, pass, rush, down, ydstogo, series, series_success, e
+  FROM p WHERE posteam IS NOT NULL
+  UNION ALL
+  SELECT k, 'defense', defteam, game_id, play_id, pass, rush, down, ydstogo, series, series_success, e
+  FROM p WHERE defteam IS NOT NULL),
+m AS (
+  SELECT k, side, team, 'scrimmage' AS measure, e FROM s WHERE pass = 1 OR rush = 1
+  UNION ALL SELECT k, side, team, 'dropback', e FROM s WHERE pass = 1
+  UNION ALL SELECT k, side, team, 'rush', e FROM s WHERE rush = 1
+  UNION ALL SELECT k, side, team, 'early_downs', e FROM s WHERE (pass = 1 OR rush = 1) AND down IN (1, 2)
+  UNION ALL SELECT k, side, team, 'late_downs', e FROM s WHERE (pass = 1 OR rush = 1) AND down IN (3, 4)
+  UNION ALL SELECT k, side, team, 'short', e FROM s WHERE (pass = 1 OR rush = 1) AND ydstogo <= 3),
+ms AS (
+  SELECT k, side, team, measure, avg(e) AS mean_epa,
+         CAST(nullif(count(*) FILTER (WHERE e > 0), 0) AS DOUBLE)
+           / (nullif(count(*) FILTER (WHERE e > 0), 0) + nullif(count(*) FILTER (WHERE e <= 0), 0)) AS rate
+  FROM m GROUP BY k, side, team, measure),
+fp AS (
+  SELECT k, side, team, series_success,
+         row_number() OVER (PARTITION BY k, side, game_id, series, team
+                            ORDER BY play_id, series_success NULLS LAST) AS rn
+  FROM s WHERE (pass = 1 OR rush = 1) AND ydstogo <= 3),
+conv AS (SELECT k, side, team, avg(series_success) AS conversion FROM fp WHERE rn = 1 GROUP BY k, side, team),
+cj AS (
+  SELECT s.k, s.side, s.team, s.pass, s.rush, s.e,
+         c.is_screen_pass, c.is_trick_play, c.is_motion, c.is_no_huddle, c.is_rpo
+  FROM s LEFT JOIN charting c ON s.game_id = c.nflverse_game_id AND s.play_id = c.nflverse_play_id),
+cf AS (
+  SELECT k, side, team, 'screen' AS cond, e FROM cj WHERE is_screen_pass
+  UNION ALL SELECT k, side, team, 'trick', e FROM cj WHERE is_trick_play
+  UNION ALL SELECT k, side, team, 'motion', e FROM cj WHERE is_motion
+  UNION ALL SELECT k, side, team, 'no_huddle', e FROM cj WHERE is_no_huddle
+  UNION ALL SELECT k, side, team, 'rpo', e FROM cj WHERE is_rpo),
+cn AS (SELECT k, side, team, count(*) AS n_plays FROM cj WHERE pass = 1 OR rush = 1 GROUP BY k, side, team),
+cs AS (
+  SELECT k, side, team, cond, avg(e) AS x,
+         nullif(count(*) FILTER (WHERE e > 0), 0) AS sc, nullif(count(*) FILTER (WHERE e <= 0), 0) AS fc
+  FROM cf GROUP BY k, side, team, cond),
+pre AS (SELECT * FROM (VALUES ('offense', 'off'), ('defense', 'def')) v(side, pre)),
+team_points AS (
+  SELECT o.k, 'epa' AS report, o.team, o.mean_epa AS x, d.mean_epa AS y, CAST(NULL AS DOUBLE) AS r, 'scatter' AS kind
+  FROM ms o JOIN ms d ON o.k = d.k AND o.team = d.team
+  WHERE o.measure = 'scrimmage' AND d.measure = 'scrimmage' AND o.side = 'offense' AND d.side = 'defense'
+  UNION ALL
+  SELECT o.k, 'succ', o.team, o.rate, d.rate, NULL, 'scatter'
+  FROM ms o JOIN ms d ON o.k = d.k AND o.team = d.team
+  WHERE o.measure = 'scrimmage' AND d.measure = 'scrimmage' AND o.side = 'offense' AND d.side = 'defense'
+  UNION ALL
+  SELECT ms.k, pre.pre || '_' || CASE ms.measure WHEN 'scrimmage' THEN 'succ_epa' ELSE ms.measure END,
+         ms.team, ms.mean_epa, ms.rate, NULL, 'scatter'
+  FROM ms JOIN pre ON pre.side = ms.side
+  WHERE ms.measure IN ('scrimmage', 'dropback', 'rush', 'early_downs', 'late_downs')
+  UNION ALL
+  SELECT a.k, pre.pre || '_dropback_rush', a.team, a.mean_epa, b.mean_epa, NULL, 'scatter'
+  FROM ms a JOIN ms b ON a.k = b.k AND a.side = b.side AND a.team = b.team JOIN pre ON pre.side = a.side
+  WHERE a.measure = 'dropback' AND b.measure = 'rush'
+  UNION ALL
+  SELECT ms.k, pre.pre || '_short', ms.team, ms.mean_epa, conv.conversion, NULL, 'scatter'
+  FROM ms JOIN conv ON conv.k = ms.k AND conv.side = ms.side AND conv.team = ms.team
+  JOIN pre ON pre.side = ms.side WHERE ms.measure = 'short'
+  UNION ALL
+  SELECT cs.k, pre.pre || '_' || cs.cond, cs.team, cs.x, CAST(cs.sc AS DOUBLE) / (cs.sc + cs.fc),
+         CAST(cs.sc + cs.fc AS DOUBLE) / cn.n_plays, 'bubble'
+  FROM cs JOIN cn ON cn.k = cs.k AND cn.side = cs.side AND cn.team = cs.team JOIN pre ON pre.side = cs.side),
+enriched AS (
+  SELECT tp.k, tp.report, tp.team AS name, tp.team, tp.x, tp.y, tp.r, CAST(NULL AS VARCHAR) AS pid
+  FROM team_points tp JOIN teams t ON t.team_abbr = tp.team
+  WHERE tp.x IS NOT NULL AND tp.y IS NOT NULL AND (tp.kind <> 'bubble' OR tp.r IS NOT NULL)
+    AND t.team_name IS NOT NULL AND t.team_logo_espn IS NOT NULL AND t.team_color IS NOT NULL
+    AND (tp.kind <> 'bubble' OR t.team_color2 IS NOT NULL)),
+j AS (
+  SELECT pl.k, pl.passer_player_id AS pid, pl.passer_player_name AS pname, pl.posteam, pl.pass, pl.e,
+         c.is_play_action AS pa
+  FROM p pl LEFT JOIN charting c
+    ON pl.game_id IS NOT DISTINCT FROM c.nflverse_game_id AND pl.play_id IS NOT DISTINCT FROM c.nflverse_play_id
+   AND pl.week IS NOT DISTINCT FROM c.week
+  WHERE pl.passer_player_id IS NOT NULL AND pl.passer_player_name IS NOT NULL),
+v AS (SELECT k, pid, pname, count(*) FILTER (WHERE pass = 1) AS r FROM j GROUP BY k, pid, pname HAVING r > 90),
+ps AS (SELECT k, pid, pname, nullif(count(*) FILTER (WHERE e > 0), 0) AS sc,
+              nullif(count(*) FILTER (WHERE e <= 0), 0) AS fc
+       FROM j WHERE pa GROUP BY k, pid, pname),
+px AS (SELECT k, pid, pname, posteam AS team, avg(e) AS x FROM j WHERE pa AND posteam IS NOT NULL
+       GROUP BY k, pid, pname, posteam),
+qb AS (
+  SELECT v.k, 'qb_pa' AS report, v.pname AS name, px.team, px.x, v.r, v.pid
+  FROM v JOIN px ON px.k = v.k AND px.pid = v.pid AND px.pname = v.pname
+  UNION ALL
+  SELECT v.k, 'qb_pa', v.pname, NULL, NULL, v.r, v.pid FROM v
+  WHERE NOT EXISTS (SELECT 1 FROM px WHERE px.k = v.k AND px.pid = v.pid AND px.pname = v.pname)),
+qbp AS (
+  SELECT qb.k, qb.report, qb.name, qb.team, qb.x, CAST(ps.sc AS DOUBLE) / (ps.sc + ps.fc) AS y,
+         CAST(qb.r AS DOUBLE) AS r, qb.pid
+  FROM qb LEFT JOIN ps ON ps.k = qb.k AND ps.pid = qb.pid AND ps.pname = qb.name),
+pts AS (SELECT * FROM enriched UNION ALL SELECT * FROM qbp)
+SELECT {out}report,
+       CAST(row_number() OVER (PARTITION BY k, report ORDER BY
+            CASE WHEN report = 'qb_pa' THEN -x END ASC NULLS LAST, pid ASC NULLS LAST,
+            team ASC NULLS LAST, name ASC NULLS LAST) AS INTEGER) AS position,
+       name, team, x, y, r
+FROM pts
+"""
+
+REFRESH_ALL_REPORTS_SQL = _ALL_REPORTS_TEMPLATE.format(key="0", out="")
+
+ALL_REPORTS_BY_SEASON_SQL = _ALL_REPORTS_TEMPLATE.format(key="season", out="k AS season, ")
+
+REFRESH_EPA_REPORT_SQL = f"SELECT * FROM ({REFRESH_ALL_REPORTS_SQL}) WHERE report = 'epa'"

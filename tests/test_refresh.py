@@ -108,3 +108,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert len(a) == len(b)
     for ra, rb in zip(a, b):
         assert all(_close(u, v) if isinstance(u, float) else u == v for u, v in zip(ra, rb))
+
+
+def test_refresh_all_matches_sql(spark, sf001):
+    from conftest import check_against_sql
+
+    check_against_sql(report_jobs.run_refresh_all_reports(spark, sf001), sf001, report_jobs.REFRESH_ALL_REPORTS_SQL)
+
+
+def test_refresh_by_name_matches_sql(spark, sf001):
+    from conftest import check_against_sql
+
+    check_against_sql(report_jobs.run_refresh_report_by_name(spark, sf001), sf001, report_jobs.REFRESH_EPA_REPORT_SQL)
+
+
+def test_reports_by_season_match_sql(spark, data_root):
+    from conftest import check_against_sql
+
+    folder = f"{data_root}/odd"
+    check_against_sql(report_jobs.run_all_reports_by_season(spark, folder), folder, report_jobs.ALL_REPORTS_BY_SEASON_SQL)
