@@ -224,13 +224,29 @@ def combine_series_first_plays(first: DataFrame, keys: Sequence[str] = ()) -> Da
     return first_play_of_series(first, [*keys, "side", "game_id", "series", "team"])
 
 
-def team_statistics_from(partials: DataFrame, first_plays: DataFrame | None, keys: Sequence[str] = ()) -> DataFrame:
-    """Team statistics from combined measure sums and series first plays."""
+def team_statistics_from(partials: DataFrame, first_plays: DataFrame | None, keys: Sequence[str] = (), conversion: DataFrame | None = None) -> DataFrame:
+    """Team statistics from combined measure sums and either series first
+    plays or ready conversion rates (columns ``*keys, side, team,
+    conversion_rate``)."""
     keys = list(keys)
-    if first_plays is None:
-        return partials
-    conv = series_conversion(first_plays, [*keys, "side", "team"])
-    return partials.join(conv.drop("n_series"), [*keys, "side", "team"], "left")
+    if conversion is None:
+        if first_plays is None:
+            return partials
+        conversion = series_conversion(first_plays, [*keys, "side", "team"]).drop("n_series")
+    return partials.join(conversion, [*keys, "side", "team"], "left")
+
+
+def conversion_sums(first_plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``(*keys, side, team)``: converted series and series with an outcome,
+    which add up across disjoint groups of games (e.g. seasons)."""
+    return first_plays.groupBy(*keys, "side", "team").agg(
+        F.sum("series_success").alias("converted"), F.count("series_success").alias("with_outcome")
+    )
+
+
+def conversion_from_sums(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    total = sums.groupBy(*keys, "side", "team").agg(F.sum("converted").alias("c"), F.sum("with_outcome").alias("n"))
+    return total.select(*keys, "side", "team", rate(F.col("c"), F.col("n")).alias("conversion_rate"))
 
 
 def team_statistics(

@@ -250,13 +250,17 @@ def start_game_day_refresh(plays_stream: DataFrame, charting: DataFrame, teams:
     """Republish all named reports as plays arrive, without rereading old plays.
 
     Each trigger reduces only its new plays to mergeable partial aggregates
-    (team measure sums, series first plays, passer sums) and logs them; the
-    reports are then computed from the combined partials, which are small.
-    Only documents whose content changed are rewritten.
+    and logs them: team measure sums and passer sums (small, summed over all
+    epochs), and series first-play candidates (logged by season). Series
+    conversion is recounted only for the seasons the trigger touched, from
+    that season's candidates, and kept as per-season sums. Reports are then
+    computed from the combined partials, and only documents whose content
+    changed are rewritten (with their points).
     """
     team_reports = [r for r in reports.report_catalog().values() if r.kind != "passer"]
     names = list(reports.REPORT_NAMES)
     logs = {k: posixpath.join(out, "partials", k) for k in ("team", "series", "passer")}
+    conv_path = posixpath.join(out, "partials", "conversion")
     docs_path = posixpath.join(out, "documents")
     points_path = posixpath.join(out, "points")
 
@@ -264,11 +268,20 @@ def start_game_day_refresh(plays_stream: DataFrame, charting: DataFrame, teams:
         spark = batch.sparkSession
         shared = reports.report_input(batch.select(*reports.REPORT_COLUMNS), charting)
         write_epoch(reports.team_measure_partials(shared, team_reports), logs["team"], epoch)
-        write_epoch(reports.series_first_plays(shared, team_reports), logs["series"], epoch)
         write_epoch(reports.passer_partials(shared, None), logs["passer"], epoch)
+        write_epoch(reports.series_first_plays(shared, team_reports, ["season"]), logs["series"], epoch, ("season",))
+        touched = batch.select("season").distinct()
+        candidates = spark.read.parquet(logs["series"]).join(touched, "season", "left_semi").drop("epoch")
+        first = reports.combine_series_first_plays(candidates, ["season"])
+        (
+            reports.conversion_sums(first, ["season"])
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("season").parquet(conv_path)
+        )
         stats = reports.team_statistics_from(
             reports.combine_team_partials(spark.read.parquet(logs["team"]).drop("epoch")),
-            reports.combine_series_first_plays(spark.read.parquet(logs["series"]).drop("epoch")),
+            None,
+            conversion=reports.conversion_from_sums(spark.read.parquet(conv_path).drop("season")),
         )
         passers = reports.combine_passer_partials(spark.read.parquet(logs["passer"]).drop("epoch"))
         points = reports.points_from(stats, passers, teams, names)
