@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -186,34 +184,6 @@ def team_epa_quantiles_approx(plays: DataFrame, accuracy: int = 10000) -> DataFr
 # --------------------------------------------------------------------------- opponent adjustment
 
 
-def _solve_ratings(pairs: pd.DataFrame, lam: float) -> pd.DataFrame:
-    """Exact ridge minimiser from per-(offense, defense) counts and EPA sums."""
-    teams = sorted(set(pairs["posteam"]) | set(pairs["defteam"]))
-    index = {t: i for i, t in enumerate(teams)}
-    t = len(teams)
-    size = 1 + 2 * t
-    a = np.zeros((size, size))
-    b = np.zeros(size)
-    for off, dfn, n, s in pairs[["posteam", "defteam", "n", "s"]].itertuples(index=False):
-        o = 1 + index[off]
-        d = 1 + t + index[dfn]
-        for i in (0, o, d):
-            b[i] += s
-            for j in (0, o, d):
-                a[i, j] += n
-    a[1:, 1:] += lam * np.eye(2 * t)
-    theta = np.linalg.solve(a, b)
-    return pd.DataFrame(
-        {
-            "season": int(pairs["season"].iloc[0]),
-            "team": teams,
-            "off_rating": theta[1 : 1 + t],
-            "def_rating": theta[1 + t :],
-            "league_mean": theta[0],
-        }
-    )
-
-
 def opponent_adjusted_epa(plays: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFrame:
     """Ridge ratings per season: epa ~ mu + offense_rating + defense_rating.
 
@@ -222,6 +192,36 @@ def opponent_adjusted_epa(plays: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFr
     squared rows per season); each season's normal equations, of size
     1 + 2 x teams, are then solved exactly in one grouped pandas call.
     """
+
+    # Defined here so it is shipped to the Python workers by value: the
+    # workers need numpy and pandas, not this package.
+    def solve(pairs):
+        import numpy
+        import pandas
+
+        teams = sorted(set(pairs["posteam"]) | set(pairs["defteam"]))
+        index = {t: i for i, t in enumerate(teams)}
+        t = len(teams)
+        a = numpy.zeros((1 + 2 * t, 1 + 2 * t))
+        b = numpy.zeros(1 + 2 * t)
+        for off, dfn, n, s in pairs[["posteam", "defteam", "n", "s"]].itertuples(index=False):
+            cells = (0, 1 + index[off], 1 + t + index[dfn])
+            for i in cells:
+                b[i] += s
+                for j in cells:
+                    a[i, j] += n
+        a[1:, 1:] += lam * numpy.eye(2 * t)
+        theta = numpy.linalg.solve(a, b)
+        return pandas.DataFrame(
+            {
+                "season": int(pairs["season"].iloc[0]),
+                "team": teams,
+                "off_rating": theta[1 : 1 + t],
+                "def_rating": theta[1 + t :],
+                "league_mean": theta[0],
+            }
+        )
+
     pairs = (
         plays.where(
             is_scrimmage() & F.col("posteam").isNotNull() & F.col("defteam").isNotNull() & F.col("epa").isNotNull()
@@ -230,7 +230,7 @@ def opponent_adjusted_epa(plays: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFr
         .agg(F.count(F.lit(1)).alias("n"), F.sum("epa").alias("s"))
     )
     schema = "season int, team string, off_rating double, def_rating double, league_mean double"
-    return pairs.groupBy("season").applyInPandas(lambda pdf: _solve_ratings(pdf, lam), schema)
+    return pairs.groupBy("season").applyInPandas(solve, schema)
 
 
 # --------------------------------------------------------------------------- jobs over a table folder
