@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,11 +67,13 @@ def report_documents(points: DataFrame, names: DataFrame, keys: Sequence[str] =
     )
 
 
-def single_document(rows: DataFrame, report: str, kind: str, order: Sequence[Column]) -> DataFrame:
-    """The document of one report's flat rows (scatter: team, x, y, logo, color;
-    bubble: team or passer name, x, y, r, primary_color, secondary_color)."""
-    from pyspark.sql import Window
+def single_document(rows: DataFrame, report: str, order: Sequence[Column]) -> DataFrame:
+    """The document of one report's flat rows, points in ``order``.
 
+    Scatter rows carry team, x, y, logo, color; bubble rows team (or a passer
+    ``name``), x, y, r, primary_color, secondary_color. A report holds one row
+    per team or qualifying passer, so numbering them in one window is small.
+    """
     cols = {
         "report": F.lit(report),
         "name": F.col("name") if "name" in rows.columns else F.col("team"),
@@ -81,10 +83,7 @@ def single_document(rows: DataFrame, report: str, kind: str, order: Sequence[Col
         cols[c] = F.col(c) if c in rows.columns else F.lit(None).cast("string")
     pts = rows.withColumns(cols).withColumn("position", F.row_number().over(Window.orderBy(*order)))
     names = rows.sparkSession.createDataFrame([(report,)], "report string")
-    docs = report_documents(pts, names)
-    if kind not in ("scatter", "bubble"):
-        raise ValueError("kind must be 'scatter' or 'bubble'")
-    return docs
+    return report_documents(pts, names)
 
 
 def write_documents(docs: DataFrame, folder: str, keys: Sequence[str] = (), replace_all: bool = True) -> None:

@@ -30,9 +30,9 @@ def _publish_one(rows: DataFrame, name: str, kind: str, out_dir: str | None) ->
     rows = materialize(rows, f"report-{name}")
     if kind == "passer":
         order = reports.passer_order()
-        doc = publish.single_document(rows.withColumn("name", F.col("passer_player_name")), name, "bubble", order)
+        doc = publish.single_document(rows.withColumn("name", F.col("passer_player_name")), name, order)
     else:
-        doc = publish.single_document(rows, name, kind, [F.col("team")])
+        doc = publish.single_document(rows, name, [F.col("team")])
     publish.write_documents(doc, reports_dir(rows.sparkSession, out_dir), replace_all=False)
     return rows
 

@@ -72,6 +72,26 @@ def home_away_efficiency(plays: DataFrame) -> DataFrame:
     return _efficiency(frame, ["season", "team", "posteam_type"], False)
 
 
+# Yards from the opponent's goal line at or inside which a play is in the red zone.
+RED_ZONE_YARDS = 20
+
+
+def red_zone_efficiency(plays: DataFrame, yards: int = RED_ZONE_YARDS) -> DataFrame:
+    """Efficiency per (season, side, team) on scrimmage plays snapped at or
+    inside the opponent's ``yards`` line, where the short field changes what
+    a successful play looks like."""
+    frame = with_both_sides(plays.where(is_scrimmage() & (F.col("yardline_100") <= yards)))
+    return _efficiency(frame, ["season", "side", "team"], False)
+
+
+def shotgun_efficiency(plays: DataFrame) -> DataFrame:
+    """Each offense's efficiency from shotgun against under center, by season."""
+    frame = plays.where(
+        is_scrimmage() & F.col("posteam").isNotNull() & F.col("shotgun").isin(0, 1)
+    ).withColumn("team", F.col("posteam"))
+    return _efficiency(frame, ["season", "team", "shotgun"], False)
+
+
 def team_rank_by_epa(plays: DataFrame) -> DataFrame:
     """Rank of each team's EPA per play within (season, side): 1 is best
     (highest for offense, lowest for defense); ties share the lowest rank."""
@@ -256,6 +276,14 @@ def run_home_away_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return home_away_efficiency(load_plays(spark, tables_dir))
 
 
+def run_red_zone_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return red_zone_efficiency(load_plays(spark, tables_dir))
+
+
+def run_shotgun_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shotgun_efficiency(load_plays(spark, tables_dir))
+
+
 def run_team_rank_by_epa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_rank_by_epa(load_plays(spark, tables_dir))
 
@@ -410,3 +438,25 @@ SELECT a.season, a.side, a.team, a.condition, a.n_flagged, a.epa_mean, a.success
        coalesce(n.n_plays, 0) AS n_plays, CAST(a.n_flagged AS DOUBLE) / nullif(n.n_plays, 0) AS usage_rate
 FROM a LEFT JOIN n ON n.season = a.season AND n.side = a.side AND n.team = a.team
 """
+
+RED_ZONE_EFFICIENCY_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN isnan(epa) THEN NULL ELSE epa END AS e FROM plays
+  WHERE (pass = 1 OR rush = 1) AND yardline_100 <= 20),
+s AS (
+  SELECT season, 'offense' AS side, posteam AS team, e FROM p WHERE posteam IS NOT NULL
+  UNION ALL
+  SELECT season, 'defense' AS side, defteam AS team, e FROM p WHERE defteam IS NOT NULL)
+SELECT season, side, team, count(*) AS n_plays, avg(e) AS epa_mean,
+       CAST(count(*) FILTER (WHERE e > 0) AS DOUBLE) / nullif(count(e), 0) AS success_rate
+FROM s GROUP BY season, side, team
+"""
+
+SHOTGUN_EFFICIENCY_SQL = """
+WITH p AS (
+  SELECT season, posteam AS team, shotgun, CASE WHEN isnan(epa) THEN NULL ELSE epa END AS e
+  FROM plays WHERE (pass = 1 OR rush = 1) AND posteam IS NOT NULL AND shotgun IN (0, 1))
+SELECT season, team, shotgun, count(*) AS n_plays, avg(e) AS epa_mean,
+       CAST(count(*) FILTER (WHERE e > 0) AS DOUBLE) / nullif(count(e), 0) AS success_rate
+FROM p GROUP BY season, team, shotgun
+"""

@@ -254,8 +254,8 @@ def start_game_day_refresh(plays_stream: DataFrame, charting: DataFrame, teams:
     epochs), and series first-play candidates (logged by season). Series
     conversion is recounted only for the seasons the trigger touched, from
     that season's candidates, and kept as per-season sums. Reports are then
-    computed from the combined partials, and only documents whose content
-    changed are rewritten (with their points).
+    computed from the combined partials; only documents whose content
+    changed are rewritten, and the points table is republished as a new epoch.
     """
     team_reports = [r for r in reports.report_catalog().values() if r.kind != "passer"]
     names = list(reports.REPORT_NAMES)
@@ -295,11 +295,9 @@ def start_game_day_refresh(plays_stream: DataFrame, charting: DataFrame, teams:
         if not changed:
             return
         publish.write_documents(docs.where(F.col("report").isin(changed)), docs_path, replace_all=False)
-        (
-            points.where(F.col("report").isin(changed))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report").parquet(points_path)
-        )
+        # All points, one row per team or passer per report, as a new epoch:
+        # readers take the newest, so a report that empties loses its rows.
+        write_epoch(points, points_path, epoch)
 
     writer = plays_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)
@@ -314,7 +312,7 @@ def run_game_day_report_refresh_stream(spark: SparkSession, tables_dir: str) ->
         base,
         posixpath.join(base, "checkpoint"),
     )
-    return spark.read.parquet(posixpath.join(base, "points")).select(
+    return _latest_epoch(spark.read.parquet(posixpath.join(base, "points"))).select(
         "report", "position", "name", "team", "x", "y", "r"
     )
 

@@ -106,6 +106,6 @@ def test_game_day_refresh_ends_equal_to_full_refresh(spark, sf001, tmp_path, lan
     for upto in (1, 2):
         _stage(spark, parts, landing, upto)
         jobs.start_game_day_refresh(stream_table(spark, landing, "plays", glob="*.parquet"), charting, teams, out, ck)
-    got = spark.read.parquet(f"{out}/points").select(*report_jobs.POINT_COLUMNS)
+    got = jobs._latest_epoch(spark.read.parquet(f"{out}/points")).select(*report_jobs.POINT_COLUMNS)
     want = report_jobs.refresh_reports(spark, sf001, None, str(tmp_path / "full")).select(*report_jobs.POINT_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

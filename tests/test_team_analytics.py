@@ -20,6 +20,8 @@ CASES = [
     (ta.run_game_team_summary, ta.GAME_TEAM_SUMMARY_SQL),
     (ta.run_cumulative_team_epa_by_week, ta.CUMULATIVE_TEAM_EPA_BY_WEEK_SQL),
     (ta.run_team_condition_matrix, ta.TEAM_CONDITION_MATRIX_SQL),
+    (ta.run_red_zone_efficiency, ta.RED_ZONE_EFFICIENCY_SQL),
+    (ta.run_shotgun_efficiency, ta.SHOTGUN_EFFICIENCY_SQL),
 ]
 
 
