@@ -169,7 +169,7 @@ def run_play_corrections_upsert(spark: SparkSession, tables_dir: str, out_dir: s
     plays = load_plays(spark, tables_dir)
     merged = merge_corrections(plays_as_store(plays), load_play_updates(spark, tables_dir))
     folder = out_dir or posixpath.join(shared_dir(spark), "plays_corrected")
-    merged.write.mode("overwrite").partitionBy("season").parquet(folder)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(folder)
     return spark.read.parquet(folder).select(*MERGED_COLUMNS)
 
 

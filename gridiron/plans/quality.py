@@ -207,8 +207,8 @@ def run_play_row_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     (partitioned by season), and return the quarantined rows."""
     bad, good = play_row_quarantine(load_plays(spark, tables_dir), load_teams(spark, tables_dir))
     folder = out_dir or posixpath.join(shared_dir(spark), "quarantine")
-    bad.write.mode("overwrite").partitionBy("season").parquet(posixpath.join(folder, "quarantined"))
-    good.write.mode("overwrite").partitionBy("season").parquet(posixpath.join(folder, "clean"))
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(posixpath.join(folder, "quarantined"))
+    good.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(posixpath.join(folder, "clean"))
     stored = spark.read.parquet(posixpath.join(folder, "quarantined"))
     return stored.select("game_id", "play_id", "season", "posteam", "defteam", "reasons")
 
