@@ -194,7 +194,7 @@ def run_corrected_report_diff(spark: SparkSession, tables_dir: str) -> DataFrame
     return corrected_report_diff(plays, load_play_updates(spark, tables_dir), load_teams(spark, tables_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 LATEST_PLAY_VERSIONS_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) *, CASE WHEN isnan(epa) THEN NULL ELSE epa END AS e FROM play_updates),

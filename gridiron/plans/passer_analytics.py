@@ -131,7 +131,7 @@ def run_time_to_throw_by_passer(spark: SparkSession, tables_dir: str) -> DataFra
     return time_to_throw_by_passer(load_plays(spark, tables_dir), load_participation(spark, tables_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 PASSER_EFFICIENCY_BY_SEASON_SQL = """
 WITH p AS (

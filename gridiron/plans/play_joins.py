@@ -62,7 +62,7 @@ def run_play_charting_natural_join(spark: SparkSession, tables_dir: str) -> Data
     return play_charting_natural_join(load_plays(spark, tables_dir), load_charting(spark, tables_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 PLAYS_WITH_PARTICIPATION_SQL = """
 SELECT p.game_id, p.old_game_id, p.play_id, p.season, p.posteam, p.defteam, p.pass, p.rush,

@@ -253,7 +253,7 @@ def run_participation_coverage(spark: SparkSession, tables_dir: str) -> DataFram
     return participation_coverage(load_plays(spark, tables_dir), load_participation(spark, tables_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 PLAY_ROW_QUARANTINE_SQL = """
 WITH r AS (

@@ -199,7 +199,7 @@ def run_report_scan_json(spark: SparkSession, tables_dir: str, out_dir: str | No
     return publish.read_documents(spark, reports_dir(spark, out_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # All 27 reports in long form: one row per (measure, side, team) grouped
 # separately, charting joined row by row, series first plays by row_number.
 # {key} is the report grouping (a constant, or the season).

@@ -597,7 +597,7 @@ def points_from(stats: DataFrame | None, passers: DataFrame | None, teams: DataF
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # Each report written out in the plain, unfused form (separate groupings and
 # joins), over tables registered under their own names; tests run these on
 # DuckDB and compare with the fused Spark plans.

@@ -308,7 +308,7 @@ def run_opponent_adjusted_epa(spark: SparkSession, tables_dir: str) -> DataFrame
     return opponent_adjusted_epa(load_plays(spark, tables_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 MULTI_SEASON_TEAM_EFFICIENCY_SQL = """
 WITH p AS (

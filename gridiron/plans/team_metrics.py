@@ -108,7 +108,7 @@ def passer_dropback_volume(plays: DataFrame, min_passes: int = 90) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # Plain SQL statements of the same results over tables registered under their
 # own names (plays, teams ...); tests run them on DuckDB and compare.
 

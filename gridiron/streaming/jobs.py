@@ -317,7 +317,7 @@ def run_game_day_report_refresh_stream(spark: SparkSession, tables_dir: str) ->
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 LIVE_TEAM_EFFICIENCY_SQL = """
 WITH p AS (

@@ -1,4 +1,4 @@
-"""Corrections feed: reference SQL, a brute-force merge, rerun and order invariance."""
+"""Corrections feed: equivalent SQL, a brute-force merge, rerun and order invariance."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each report and building block equals its reference SQL on DuckDB."""
+"""Each report and building block equals its equivalent SQL on DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Loaders and season ingest: reference SQL, partition replacement, reruns,
+"""Loaders and season ingest: equivalent SQL, partition replacement, reruns,
 missing landing files and schema checks."""
 
 from __future__ import annotations

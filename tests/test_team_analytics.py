@@ -1,4 +1,4 @@
-"""Team analytics against reference SQL, brute force and exact solutions."""
+"""Team analytics against equivalent SQL, brute force and exact solutions."""
 
 from __future__ import annotations
 
