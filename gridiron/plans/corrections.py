@@ -81,9 +81,10 @@ def play_version_history(updates: DataFrame) -> DataFrame:
 
 def late_correction_summary(updates: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per (season, week): revisions, those released more than ``days`` days
-    after the game-day midnight (UTC), and their share."""
+    after the game-day midnight, and their share. Release times and game days
+    are both wall-clock UTC values without a zone."""
     revisions = updates.dropDuplicates(["update_id"])
-    game_day = F.to_timestamp(F.substring("old_game_id", 1, 8), "yyyyMMdd")
+    game_day = F.to_timestamp_ntz(F.substring("old_game_id", 1, 8), F.lit("yyyyMMdd"))
     late = F.col("released_at") > game_day + F.make_interval(days=F.lit(days))
     agg = revisions.groupBy("season", "week").agg(
         F.count(F.lit(1)).alias("n_revisions"), F.count_if(late).alias("n_late")
@@ -124,7 +125,7 @@ def plays_as_store(plays: DataFrame) -> DataFrame:
     return plays.select(
         *KEY, *REVISED_COLUMNS,
         F.lit(None).cast("long").alias("revision_update_id"),
-        F.lit(None).cast("timestamp").alias("revision_released_at"),
+        F.lit(None).cast("timestamp_ntz").alias("revision_released_at"),
     )
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, L, I, D, B, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType(), T.TimestampType()
+# Feed timestamps are stored without a time zone and read as such, so no
+# session time zone shifts them.
+S, L, I, D, B, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType(), T.TimestampNTZType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:

@@ -201,10 +201,16 @@ def start_hourly_revision_counts(updates_stream: DataFrame, out: str, checkpoint
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        released = F.col("released_at")
+        # Hour start from the wall-clock fields: release times carry no zone.
+        hour_start = F.make_timestamp_ntz(
+            F.year(released), F.month(released), F.dayofmonth(released), F.hour(released), F.lit(0), F.lit(0)
+        )
         rows = batch.select(
-            "update_id", "game_id", "play_id", F.date_trunc("hour", "released_at").alias("window_start"),
+            "update_id", "game_id", "play_id", hour_start.alias("window_start"),
             F.col("epa").isNull().alias("null_epa"),
-        ).withColumn("month", F.date_format("window_start", "yyyyMM"))
+            F.format_string("%04d%02d", F.year(released), F.month(released)).alias("month"),
+        )
         write_epoch(rows.dropDuplicates(["update_id"]), log_path, epoch, ("month",))
         touched = rows.select("month").distinct()
         logged = spark.read.parquet(log_path).join(touched, "month", "left_semi")

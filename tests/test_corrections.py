@@ -91,3 +91,16 @@ def test_late_revision_never_overwrites_newer(spark):
     updates = spark.createDataFrame(rows, cols)
     (r,) = c.latest_play_versions(updates).collect()
     assert (r.update_id, r.epa, r.n_revisions) == (10, 0.5, 2)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from gridiron.streaming import jobs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        check_against_sql(c.run_late_correction_summary(spark, sf001), sf001, c.LATE_CORRECTION_SUMMARY_SQL)
+        check_against_sql(c.run_play_version_history(spark, sf001), sf001, c.PLAY_VERSION_HISTORY_SQL)
+        check_against_sql(jobs.run_hourly_revision_counts_stream(spark, sf001), sf001, jobs.HOURLY_REVISION_COUNTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
