@@ -70,10 +70,10 @@ def game_key_season(old_game_id: str | Column = "old_game_id") -> Column:
     """Season of a game from its ``YYYYMMDD...`` key.
 
     Games played in January and February belong to the season that started
-    the year before.
+    the year before. A key without a leading year gives null.
     """
     c = F.col(old_game_id) if isinstance(old_game_id, str) else old_game_id
-    year = F.substring(c, 1, 4).cast("int")
+    year = F.substring(c, 1, 4).try_cast("int")
     month = F.substring(c, 5, 2)
     return F.when(month.isin("01", "02"), year - 1).otherwise(year)
 

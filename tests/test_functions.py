@@ -44,3 +44,9 @@ def test_side_column():
     assert side_column("defense") == "defteam"
     with pytest.raises(ValueError):
         side_column("special_teams")
+
+
+def test_game_key_season_tolerates_malformed_keys(spark):
+    # Made-up malformed keys.
+    df = spark.createDataFrame([("abcd0101",), ("2023",)], "k string")
+    assert [r.s for r in df.select(game_key_season("k").alias("s")).collect()] == [None, 2023]
