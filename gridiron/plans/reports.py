@@ -4,9 +4,10 @@ Every team report is a projection of one small *team statistics* table: per
 ``(side, team)`` (plus optional keys such as ``season``), the measures of
 :mod:`gridiron.operators.aggregates` for scrimmage plays, dropbacks, rushes,
 early and late downs, short yardage and each charted condition, and the
-short-yardage series conversion. Computing that table is the only pass over
-the plays; it is built once with just the measures the requested reports use,
-so one report reads as little as possible and all 27 reports share one scan.
+short-yardage series conversion. The measures are one aggregation over the
+plays, built with just the measures the requested reports use, so one report
+reads as little as possible and all 26 team reports share it; the series
+conversion is a second, narrow aggregation at series grain.
 
 Report semantics:
 
