@@ -27,8 +27,10 @@ from gridiron.functions import is_scrimmage
 from gridiron.sources.tables import load_charting, load_participation, load_plays
 
 MODEL_FLAGS = ("is_motion", "is_play_action", "is_screen_pass", "is_rpo", "is_trick_play", "is_no_huddle")
-# Share of games held out for evaluation, in buckets of 100.
+# Share of games held out for evaluation: games whose 64-bit hash falls in the
+# lowest HELD_OUT_PERCENT of the hash range. Every play is still scored.
 HELD_OUT_PERCENT = 20
+_HELD_OUT_BELOW = -(2**63) + (2**64 * HELD_OUT_PERCENT) // 100
 
 
 def play_features(plays: DataFrame, charting: DataFrame, participation: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def play_features(plays: DataFrame, charting: DataFrame, participation: DataFram
         F.col("defenders_in_box").isNotNull().cast("double").alias("has_box"),
         F.coalesce(F.col("defenders_in_box"), F.lit(0.0)).alias("defenders_in_box"),
         F.when(F.col("epa").isNotNull(), (F.col("epa") > 0).cast("double")).alias("label"),
-        F.when(F.abs(F.xxhash64("game_id")) % 100 < HELD_OUT_PERCENT, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        F.when(F.xxhash64("game_id") < F.lit(_HELD_OUT_BELOW), F.lit("test")).otherwise(F.lit("train")).alias("split"),
     )
 
 
