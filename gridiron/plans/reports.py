@@ -40,7 +40,7 @@ from gridiron.operators.aggregates import (
     with_side,
 )
 from gridiron.operators.joins import charting_summary, plays_with_charting_summary, week_match
-from gridiron.operators.teams import BUBBLE_REQUIRED, SCATTER_REQUIRED, colors, enrich
+from gridiron.operators.teams import SCATTER_REQUIRED, colors, enrich
 
 # Charted conditions: argument name -> (suffix of the published name, charting flag).
 CONDITIONS = {
