@@ -127,3 +127,24 @@ def test_reports_by_season_match_sql(spark, data_root):
 
     folder = f"{data_root}/odd"
     check_against_sql(report_jobs.run_all_reports_by_season(spark, folder), folder, report_jobs.ALL_REPORTS_BY_SEASON_SQL)
+
+
+@pytest.mark.parametrize("job,name", [
+    (report_jobs.run_epa_success_report, "off_succ_epa"),
+    (report_jobs.run_charted_condition_report, "off_motion"),
+    (report_jobs.run_passer_play_action_leaderboard, "qb_pa"),
+    (report_jobs.run_short_yardage_defense_report, "def_short"),
+])
+def test_single_report_publishes_the_refresh_document(spark, sf001, refreshed, tmp_path, job, name):
+    out, _ = refreshed
+    single = str(tmp_path / "single")
+    job(spark, sf001, out_dir=single)
+    (a,) = spark.read.text(f"{single}/report={name}").collect()
+    (b,) = spark.read.text(f"{out}/report={name}").collect()
+    pa, pb = json.loads(a.value), json.loads(b.value)
+    assert len(pa) == len(pb)
+    for u, v in zip(pa, pb):
+        assert u.keys() == v.keys()
+        assert u["data"].get("name") == v["data"].get("name") and u.get("name") == v.get("name")
+        for k in ("x", "y", "r"):
+            assert _close(u["data"].get(k), v["data"].get(k))
