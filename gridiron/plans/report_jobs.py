@@ -317,3 +317,16 @@ REFRESH_ALL_REPORTS_SQL = _ALL_REPORTS_TEMPLATE.format(key="0", out="")
 ALL_REPORTS_BY_SEASON_SQL = _ALL_REPORTS_TEMPLATE.format(key="season", out="k AS season, ")
 
 REFRESH_EPA_REPORT_SQL = f"SELECT * FROM ({REFRESH_ALL_REPORTS_SQL}) WHERE report = 'epa'"
+
+REPORT_SCAN_SQL = f"""
+WITH pts AS ({REFRESH_ALL_REPORTS_SQL}),
+b AS (
+  SELECT *, report = 'qb_pa' OR regexp_matches(report, '^(off|def)_(screen|trick|motion|no_huddle|rpo)$') AS bubble
+  FROM pts)
+SELECT b.report, b.position, b.name, b.x, b.y, b.r,
+       CASE WHEN NOT b.bubble THEN t.team_logo_espn END AS logo,
+       CASE WHEN NOT b.bubble THEN t.team_color END AS color,
+       CASE WHEN b.bubble THEN t.team_color END AS primary_color,
+       CASE WHEN b.bubble THEN t.team_color2 END AS secondary_color
+FROM b LEFT JOIN teams t ON t.team_abbr = b.team
+"""

@@ -148,3 +148,9 @@ def test_single_report_publishes_the_refresh_document(spark, sf001, refreshed, t
         assert u["data"].get("name") == v["data"].get("name") and u.get("name") == v.get("name")
         for k in ("x", "y", "r"):
             assert _close(u["data"].get(k), v["data"].get(k))
+
+
+def test_report_scan_matches_sql(spark, sf001):
+    from conftest import check_against_sql
+
+    check_against_sql(report_jobs.run_report_scan_json(spark, sf001), sf001, report_jobs.REPORT_SCAN_SQL)
