@@ -3,12 +3,13 @@
 Each ``run_*`` function takes a session and the folder holding the tables
 (``<tables_dir>/plays.parquet`` ...), computes one report or a set of them,
 publishes the JSON documents where the report defines one, and returns the
-flat rows. Published documents go to ``out_dir``, by default
-``<spark.checkpoint.dir>/reports``.
+flat rows. Published documents go to ``out_dir``, by default a folder under
+``<spark.checkpoint.dir>/reports`` kept apart for each table folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Sequence
 
@@ -21,11 +22,16 @@ from gridiron.session import shared_dir
 from gridiron.sources.tables import load_charting, load_plays, load_teams
 
 
-def reports_dir(spark: SparkSession, out_dir: str | None = None) -> str:
-    return out_dir or posixpath.join(shared_dir(spark), "reports")
+def reports_dir(spark: SparkSession, out_dir: str | None = None, tables_dir: str | None = None) -> str:
+    """Where documents go: ``out_dir``, or a folder under the shared folder
+    kept apart per table folder, so documents of different inputs never mix."""
+    if out_dir:
+        return out_dir
+    tag = hashlib.sha1((tables_dir or "").encode()).hexdigest()[:12]
+    return posixpath.join(shared_dir(spark), "reports", tag)
 
 
-def _publish_one(rows: DataFrame, name: str, kind: str, out_dir: str | None) -> DataFrame:
+def _publish_one(rows: DataFrame, name: str, kind: str, out_dir: str | None, tables_dir: str | None = None) -> DataFrame:
     """Materialise one report's rows, publish its document, return the rows."""
     rows = materialize(rows, f"report-{name}")
     if kind == "passer":
@@ -33,7 +39,7 @@ def _publish_one(rows: DataFrame, name: str, kind: str, out_dir: str | None) ->
         doc = publish.single_document(rows.withColumn("name", F.col("passer_player_name")), name, order)
     else:
         doc = publish.single_document(rows, name, [F.col("team")])
-    publish.write_documents(doc, reports_dir(rows.sparkSession, out_dir), replace_all=False)
+    publish.write_documents(doc, reports_dir(rows.sparkSession, out_dir, tables_dir), replace_all=False)
     return rows
 
 
@@ -77,27 +83,27 @@ def run_passer_dropback_volume(spark: SparkSession, tables_dir: str, min_passes:
 
 def run_offense_defense_epa_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     rows = reports.offense_defense_epa_report(load_plays(spark, tables_dir), load_teams(spark, tables_dir))
-    return _publish_one(rows, "epa", "scatter", out_dir)
+    return _publish_one(rows, "epa", "scatter", out_dir, tables_dir)
 
 
 def run_offense_defense_success_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     rows = reports.offense_defense_success_report(load_plays(spark, tables_dir), load_teams(spark, tables_dir))
-    return _publish_one(rows, "succ", "scatter", out_dir)
+    return _publish_one(rows, "succ", "scatter", out_dir, tables_dir)
 
 
 def run_play_type_efficiency_report(spark: SparkSession, tables_dir: str, side: str = "offense", play_type: str = "dropback", out_dir: str | None = None) -> DataFrame:
     rows = reports.play_type_efficiency_report(load_plays(spark, tables_dir), load_teams(spark, tables_dir), side, play_type)
-    return _publish_one(rows, f"{reports.SIDE_PREFIX[side]}_{play_type}", "scatter", out_dir)
+    return _publish_one(rows, f"{reports.SIDE_PREFIX[side]}_{play_type}", "scatter", out_dir, tables_dir)
 
 
 def run_dropback_rush_epa_report(spark: SparkSession, tables_dir: str, side: str = "offense", out_dir: str | None = None) -> DataFrame:
     rows = reports.dropback_rush_epa_report(load_plays(spark, tables_dir), load_teams(spark, tables_dir), side)
-    return _publish_one(rows, f"{reports.SIDE_PREFIX[side]}_dropback_rush", "scatter", out_dir)
+    return _publish_one(rows, f"{reports.SIDE_PREFIX[side]}_dropback_rush", "scatter", out_dir, tables_dir)
 
 
 def run_epa_success_report(spark: SparkSession, tables_dir: str, side: str = "offense", out_dir: str | None = None) -> DataFrame:
     rows = reports.epa_success_report(load_plays(spark, tables_dir), load_teams(spark, tables_dir), side)
-    return _publish_one(rows, f"{reports.SIDE_PREFIX[side]}_succ_epa", "scatter", out_dir)
+    return _publish_one(rows, f"{reports.SIDE_PREFIX[side]}_succ_epa", "scatter", out_dir, tables_dir)
 
 
 def run_down_group_efficiency_report(spark: SparkSession, tables_dir: str, side: str = "offense", downs: Sequence[int] = (1, 2), out_dir: str | None = None) -> DataFrame:
@@ -106,7 +112,7 @@ def run_down_group_efficiency_report(spark: SparkSession, tables_dir: str, side:
     group = groups.get(tuple(int(d) for d in downs))
     if group is None:
         return rows
-    return _publish_one(rows, f"{reports.SIDE_PREFIX[side]}_{group}", "scatter", out_dir)
+    return _publish_one(rows, f"{reports.SIDE_PREFIX[side]}_{group}", "scatter", out_dir, tables_dir)
 
 
 def run_charted_condition_report(spark: SparkSession, tables_dir: str, side: str = "offense", condition: str = "motion", out_dir: str | None = None) -> DataFrame:
@@ -114,24 +120,24 @@ def run_charted_condition_report(spark: SparkSession, tables_dir: str, side: str
         load_plays(spark, tables_dir), load_charting(spark, tables_dir), load_teams(spark, tables_dir), side, condition
     )
     name = f"{reports.SIDE_PREFIX[side]}_{reports.CONDITIONS[condition][0]}"
-    return _publish_one(rows.withColumn("name", F.col("team")), name, "bubble", out_dir).drop("name")
+    return _publish_one(rows.withColumn("name", F.col("team")), name, "bubble", out_dir, tables_dir).drop("name")
 
 
 def run_short_yardage_offense_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     rows = reports.short_yardage_offense_report(load_plays(spark, tables_dir), load_teams(spark, tables_dir))
-    return _publish_one(rows, "off_short", "scatter", out_dir)
+    return _publish_one(rows, "off_short", "scatter", out_dir, tables_dir)
 
 
 def run_short_yardage_defense_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     rows = reports.short_yardage_defense_report(load_plays(spark, tables_dir), load_teams(spark, tables_dir))
-    return _publish_one(rows, "def_short", "scatter", out_dir)
+    return _publish_one(rows, "def_short", "scatter", out_dir, tables_dir)
 
 
 def run_passer_play_action_leaderboard(spark: SparkSession, tables_dir: str, min_passes: int = reports.MIN_PASSES, out_dir: str | None = None) -> DataFrame:
     rows = reports.passer_play_action_leaderboard(
         load_plays(spark, tables_dir), load_charting(spark, tables_dir), load_teams(spark, tables_dir), min_passes
     )
-    return _publish_one(rows, "qb_pa", "passer", out_dir)
+    return _publish_one(rows, "qb_pa", "passer", out_dir, tables_dir)
 
 
 # --------------------------------------------------------------------------- all reports
@@ -164,7 +170,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str, names: Sequence[str] |
     else:
         wanted = spark.createDataFrame([(n,) for n in names], "report string")
     docs = publish.report_documents(points, wanted, keys)
-    folder = reports_dir(spark, out_dir)
+    folder = reports_dir(spark, out_dir, tables_dir)
     if by_season:
         folder = posixpath.join(folder, "by_season")
     publish.write_documents(docs, folder, keys, replace_all=names == list(reports.REPORT_NAMES))
@@ -186,7 +192,7 @@ def run_all_reports_by_season(spark: SparkSession, tables_dir: str, out_dir: str
 def run_report_publish_json(spark: SparkSession, tables_dir: str, name: str = "off_succ_epa", out_dir: str | None = None) -> DataFrame:
     """Publish one report and return its document as ``(report, document)``."""
     refresh_reports(spark, tables_dir, [name], out_dir)
-    folder = reports_dir(spark, out_dir)
+    folder = reports_dir(spark, out_dir, tables_dir)
     raw = spark.read.schema("document string, report string").option("basePath", folder).text(
         posixpath.join(folder, f"report={name}")
     )
@@ -196,7 +202,7 @@ def run_report_publish_json(spark: SparkSession, tables_dir: str, name: str = "o
 def run_report_scan_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all reports, then read the documents back into rows."""
     refresh_reports(spark, tables_dir, None, out_dir)
-    return publish.read_documents(spark, reports_dir(spark, out_dir))
+    return publish.read_documents(spark, reports_dir(spark, out_dir, tables_dir))
 
 
 # --------------------------------------------------------------------------- equivalent SQL
