@@ -109,3 +109,15 @@ def test_game_day_refresh_ends_equal_to_full_refresh(spark, sf001, tmp_path, lan
     got = jobs._latest_epoch(spark.read.parquet(f"{out}/points")).select(*report_jobs.POINT_COLUMNS)
     want = report_jobs.refresh_reports(spark, sf001, None, str(tmp_path / "full")).select(*report_jobs.POINT_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.run_live_team_efficiency_stream, jobs.LIVE_TEAM_EFFICIENCY_SQL),
+    (jobs.run_charting_latest_stream, jobs.CHARTING_LATEST_SQL),
+    (jobs.run_hourly_revision_counts_stream, jobs.HOURLY_REVISION_COUNTS_SQL),
+], ids=["live_team_efficiency", "charting_latest", "hourly_revision_counts"])
+def test_stream_jobs_on_odd_rows(spark, data_root, job, sql):
+    folder = f"{data_root}/odd"
+    check_against_sql(job(spark, folder), folder, sql)
+    # Run again from the same checkpoint: nothing new, nothing counted twice.
+    check_against_sql(job(spark, folder), folder, sql)
