@@ -26,7 +26,7 @@ from gridiron.sources.tables import read_table
 MIN_NEAR_WORDS = 10
 
 _LINE_SCHEMA = "doc_id bigint, line int, key bigint, halves array<bigint>"
-_VARIANT_SCHEMA = "key bigint, words string, place int, variant bigint"
+_VARIANT_SCHEMA = "doc_id bigint, line int, key bigint, words string, place int, variant bigint"
 
 
 def _hash(words: list[str], tag: str = "") -> int:
@@ -86,22 +86,25 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _variants(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` lines (``doc_id``, ``line``, ``key``) with each of their words left out."""
+    """The ``wanted`` lines (``doc_id``, ``line``) with each of their words left out."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, numbers in zip(batch["text"], batch["lines"].to_pylist()):
+            for doc_id, text, numbers in zip(batch["doc_id"].to_pylist(), batch["text"], batch["lines"].to_pylist()):
                 lines, rows = text.as_py().split("\n"), []
                 for number in numbers:
                     words = line_words(lines[number]) if number < len(lines) else []
                     key = _hash(words)
-                    rows += [(key, " ".join(words) if i == 0 else None, i, _hash(words[:i] + words[i + 1 :])) for i in range(len(words))]
-                types = [pa.int64(), pa.string(), pa.int32(), pa.int64()]
-                columns = list(zip(*rows)) or [[]] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "words", "place", "variant"])
+                    for i in range(len(words)):
+                        rows.append((doc_id, number, key, None if i else " ".join(words), i, _hash(words[:i] + words[i + 1 :])))
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
+                columns = list(zip(*rows)) or [[]] * 6
+                names = ["doc_id", "line", "key", "words", "place", "variant"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     per_doc = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    return store(docs.select("doc_id", "text").join(per_doc, "doc_id").select("text", "lines").mapInArrow(each, _VARIANT_SCHEMA), "line-variants")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    return store(texts.join(per_doc, "doc_id").mapInArrow(each, _VARIANT_SCHEMA), "line-variants")
 
 
 def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -109,15 +112,13 @@ def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     halves = distinct.select("key", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("key").distinct()
-    found = store(distinct.join(candidates, "key", "left_semi").select("key", "first"), "near-lines")
-    variants = _variants(docs, found.select("first.doc_id", "first.line", "key"))
-    texts = variants.where("place = 0").groupBy("key").agg(F.first("words").alias("words"))
-    lines = store(found.join(texts, "key"), "near-line-texts")
-
-    gaps = variants.select("key", "place", "variant").join(found, "key").select("variant", "place", F.struct("first", "key").alias("own"))
+    variants = _variants(docs, distinct.join(candidates, "key", "left_semi").select("first.doc_id", "first.line"))
+    first = F.struct("doc_id", "line").alias("first")
+    lines = variants.where("place = 0").select("key", first, "words").dropDuplicates(["key"])
+    gaps = variants.select("variant", "place", F.struct(first, "key").alias("own"))
     earliest = gaps.groupBy("variant", "place").agg(F.min("own").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
     replaced = gaps.join(earliest, ["variant", "place"]).select("own", "other")
-    shorter = found.select(F.col("key").alias("variant"), F.struct("first", "key").alias("other"))
+    shorter = variants.where("place = 0").select(F.col("key").alias("variant"), F.struct(first, "key").alias("other"))
     inserted = gaps.join(shorter, "variant").select("own", "other")
     pairs = replaced.union(inserted).select(F.greatest("own", "other").alias("own"), F.least("own", "other").alias("other"))
     pairs = pairs.where("own.first > other.first").select("own.key", F.col("other.key").alias("near_key")).distinct()
@@ -163,6 +164,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier line repeats."""
-    return without_repeated_lines(read_table(spark, tables_dir, "documents"))
+def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the documents that an earlier line repeats, and which one that is."""
+    return repeated_lines(read_table(spark, tables_dir, "documents"))
