@@ -1,27 +1,59 @@
 """From raw documents to training sequences: the stages of the corpus pipeline.
 
 Each stage takes the documents that its predecessor kept and returns those it
-keeps, as they are or shortened; ``run`` writes every stage's result to the
-shared folder and hands it on.
+keeps, as they are or shortened; the last one returns packed sequences. ``run``
+writes every stage's result to the shared folder and hands it on.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridiron.llm import decontamination
+from gridiron.llm import decontamination, line_dedup, packing, quality, simhash_dedup
 from gridiron.llm.storage import store
 from gridiron.sources.tables import read_table
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    return quality.accepted_documents(docs)
+
+
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out lines that an earlier line repeats, and documents of which nothing is left."""
+    out = line_dedup.without_repeated_lines(docs)
+    out = out.where("n_removed = 0 or trim(BOTH ' \\t\\n\\r' FROM text) != ''")
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return out.select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each near-duplicate group; of rows without an id, one of each text."""
+    groups = simhash_dedup.near_duplicates(docs)
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return kept.withColumn("_text", nameless).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+
+
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
     report = decontamination.benchmark_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(report.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenize the documents and pack them into training sequences."""
+    return packing.packed_documents(docs, packing.default_tokenizer())
+
+
 STAGES = [
+    ("quality classifier", keep_good_documents),
+    ("line dedup", remove_repeated_lines),
+    ("simhash near-dedup", keep_one_of_each_group),
     ("benchmark decontamination", remove_benchmark_passages),
+    ("best-fit packing", pack_sequences),
 ]
 
 

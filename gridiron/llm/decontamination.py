@@ -155,7 +155,7 @@ def _search(index: DataFrame, block: list[tuple[int, list[bytes]]], size: int, s
             if term.as_py():
                 postings[term.as_py().encode()] = places
             else:
-                doc_ids, bounds = ids.values.to_numpy(zero_copy_only=False), places
+                doc_ids, bounds = ids.values, places
         n = len(doc_ids)
         edges = np.zeros(bounds[-1] + 1, np.int32)  # +1 where a hit begins, -1 behind its end
         items: list[set[int]] = [set() for _ in range(n)]
@@ -177,7 +177,7 @@ def _search(index: DataFrame, block: list[tuple[int, list[bytes]]], size: int, s
                 begin, doc = stop, doc + 1
         return pa.table(
             {
-                "doc_id": pa.array(doc_ids, pa.int64()),
+                "doc_id": doc_ids,
                 "n_words": pa.array(np.diff(bounds), pa.int64()),
                 "spans": pa.array(spans, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))),
                 "item_ids": pa.array([sorted(x) for x in items], pa.list_(pa.int64())),
