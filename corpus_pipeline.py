@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.llm import decontamination, line_dedup, packing, quality, simhash_dedup
+from gridiron.llm import decontamination, document_quality, line_dedup, packing, simhash_dedup
 from gridiron.llm.storage import store
 from gridiron.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return quality.accepted_documents(docs)
+    return document_quality.accepted_documents(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

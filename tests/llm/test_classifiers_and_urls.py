@@ -4,13 +4,13 @@ import os
 
 import numpy as np
 
-from gridiron.llm import licences, quality, url_trust
+from gridiron.llm import document_quality, licences, url_trust
 
 
 def test_quality_agrees_with_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
-    rows = quality.quality(docs.withColumn("score", docs.lang)).join(labels, "doc_id").collect()
+    rows = document_quality.quality(docs.withColumn("score", docs.lang)).join(labels, "doc_id").collect()
     kept = {q: np.mean([r.accepted for r in rows if r.quality == q]) for q in (0, 1)}
     assert kept[1] > 0.99 and kept[0] < 0.1
 
@@ -20,7 +20,7 @@ def test_heuristics_are_weighed_by_accuracy():
     truth, right = rng.random(20_000) < 0.7, [0.95, 0.9, 0.85, 0.55]
     votes = np.stack([np.where(rng.random(20_000) < p, 1, -1) * np.where(truth, 1, -1) * (rng.random(20_000) < 0.8) for p in right], 1)
     patterns = {tuple(p): int(n) for p, n in zip(*(x.tolist() for x in np.unique(votes, axis=0, return_counts=True)))}
-    labels, accuracy = quality.weak_labels(patterns)
+    labels, accuracy = document_quality.weak_labels(patterns)
     assert np.allclose(accuracy, right, atol=0.03)
     assert labels[0, -1, -1, 1] < 0.5 < labels[1, 0, 0, -1]
 
@@ -29,11 +29,11 @@ def test_odd_documents(spark):
     schema = "doc_id bigint, text string"
     rows = [(1, None), (2, ""), (3, "A short and clean text."), (4, "x " * 50_000), (None, "All rights reserved."), (None, "All rights reserved.")]
     df = spark.createDataFrame(rows, schema)
-    got = quality.quality(df).collect()
+    got = document_quality.quality(df).collect()
     assert len(got) == 6 and not any(r.accepted for r in got if r.doc_id in (1, 2))
     assert [(r.doc_id, r.licence) for r in licences.licence_notices(df).collect()] == [(None, "proprietary")] * 2
     none = spark.createDataFrame([], schema)
-    assert quality.quality(none).collect() == licences.licence_notices(none).collect() == []
+    assert document_quality.quality(none).collect() == licences.licence_notices(none).collect() == []
 
 
 def test_licences_in_the_documents(spark, data_root):
