@@ -24,3 +24,16 @@ def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> D
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, folder: str | None, name: str, partition_by: Sequence[str]) -> DataFrame:
+    """Store ``df`` in ``folder``, or without one in a new folder of this run, and read it back.
+
+    An earlier table in ``folder`` is only touched once the new rows are
+    complete, so a run that fails on the way leaves it as it was.
+    """
+    staged = materialize(df, name, partition_by)
+    if not folder:
+        return staged
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(staged.schema).parquet(folder)

@@ -10,15 +10,13 @@ fields: an algebraic aggregate combined map-side, with no sort or window.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridiron.operators.storage import materialize
+from gridiron.operators.storage import materialize, replace_table
 from gridiron.plans import reports
-from gridiron.session import shared_dir
 from gridiron.sources.tables import load_play_updates, load_plays, load_teams
 
 KEY = ("game_id", "play_id")
@@ -169,9 +167,7 @@ def run_play_corrections_upsert(spark: SparkSession, tables_dir: str, out_dir: s
     """Merge the feed into the play table and write the result partitioned by season."""
     plays = load_plays(spark, tables_dir)
     merged = merge_corrections(plays_as_store(plays), load_play_updates(spark, tables_dir))
-    folder = out_dir or posixpath.join(shared_dir(spark), "plays_corrected")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(folder)
-    return spark.read.parquet(folder).select(*MERGED_COLUMNS)
+    return replace_table(merged, out_dir, "plays-corrected", ["season"]).select(*MERGED_COLUMNS)
 
 
 def run_latest_play_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

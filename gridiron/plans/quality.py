@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridiron import schemas
 from gridiron.functions import is_scrimmage, rate
-from gridiron.session import shared_dir
+from gridiron.operators.storage import replace_table
 from gridiron.sources.tables import load_charting, load_participation, load_plays, load_teams
 
 # Validation rules of play rows, in the order their names are reported.
@@ -188,13 +188,13 @@ def charting_repull_conflicts(charting: DataFrame) -> DataFrame:
 
 def participation_coverage(plays: DataFrame, participation: DataFrame) -> DataFrame:
     """Share of scrimmage plays, per season, with at least one participation row."""
-    rows = plays.where(is_scrimmage()).select("season", "old_game_id", "play_id")
+    rows = plays.select("season", "old_game_id", "play_id", F.coalesce(is_scrimmage(), F.lit(False)).alias("counts"))
     keys = participation.select(F.col("old_game_id").alias("_g"), F.col("play_id").alias("_p")).distinct()
     cond = rows["old_game_id"].eqNullSafe(keys["_g"]) & rows["play_id"].eqNullSafe(keys["_p"])
     j = rows.join(keys, cond, "left")
     agg = j.groupBy("season").agg(
-        F.count(F.lit(1)).alias("n_plays"),
-        F.count_if(~(F.col("_g").isNull() & F.col("_p").isNull())).alias("n_covered"),
+        F.count_if("counts").alias("n_plays"),
+        F.count_if(F.col("counts") & ~(F.col("_g").isNull() & F.col("_p").isNull())).alias("n_covered"),
     )
     return agg.withColumn("coverage", rate(F.col("n_covered"), F.col("n_plays")))
 
@@ -205,11 +205,10 @@ def participation_coverage(plays: DataFrame, participation: DataFrame) -> DataFr
 def run_play_row_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split plays into quarantined and clean rows, write both tables
     (partitioned by season), and return the quarantined rows."""
-    bad, good = play_row_quarantine(load_plays(spark, tables_dir), load_teams(spark, tables_dir))
-    folder = out_dir or posixpath.join(shared_dir(spark), "quarantine")
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(posixpath.join(folder, "quarantined"))
-    good.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season").parquet(posixpath.join(folder, "clean"))
-    stored = spark.read.parquet(posixpath.join(folder, "quarantined"))
+    bad, good = play_row_quarantine(load_plays(spark, tables_dir, keep_nan=True), load_teams(spark, tables_dir))
+    place = lambda part: posixpath.join(out_dir, part) if out_dir else None
+    stored = replace_table(bad, place("quarantined"), "quarantined", ["season"])
+    replace_table(good, place("clean"), "clean-plays", ["season"])
     return stored.select("game_id", "play_id", "season", "posteam", "defteam", "reasons")
 
 
@@ -365,9 +364,10 @@ PARTICIPATION_COVERAGE_SQL = """
 WITH p AS (
   SELECT season,
          EXISTS (SELECT 1 FROM participation q WHERE q.old_game_id = plays.old_game_id
-                                                 AND q.play_id = plays.play_id) AS covered
-  FROM plays WHERE pass = 1 OR rush = 1)
-SELECT season, count(*) AS n_plays, count(*) FILTER (WHERE covered) AS n_covered,
-       CAST(count(*) FILTER (WHERE covered) AS DOUBLE) / count(*) AS coverage
+                                                 AND q.play_id = plays.play_id) AS covered,
+         coalesce(pass = 1 OR rush = 1, false) AS counts
+  FROM plays)
+SELECT season, count(*) FILTER (WHERE counts) AS n_plays, count(*) FILTER (WHERE counts AND covered) AS n_covered,
+       CAST(count(*) FILTER (WHERE counts AND covered) AS DOUBLE) / nullif(count(*) FILTER (WHERE counts), 0) AS coverage
 FROM p GROUP BY season
 """

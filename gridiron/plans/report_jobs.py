@@ -150,8 +150,9 @@ def refresh_reports(spark: SparkSession, tables_dir: str, names: Sequence[str] |
     """Recompute and publish the named reports (all 27 by default).
 
     Plays and charting are read once into the shared report input; every
-    report reads that. Documents are overwritten: all of them when every name
-    is refreshed, else only the named ones. Returns the published points with
+    report reads that. Only the documents of these names (and
+    seasons) are replaced. Those per season lie in a folder of their own beside
+    the others. Returns the published points with
     the full label columns.
     """
     names = list(names) if names is not None else list(reports.REPORT_NAMES)
@@ -172,8 +173,8 @@ def refresh_reports(spark: SparkSession, tables_dir: str, names: Sequence[str] |
     docs = publish.report_documents(points, wanted, keys)
     folder = reports_dir(spark, out_dir, tables_dir)
     if by_season:
-        folder = posixpath.join(folder, "by_season")
-    publish.write_documents(docs, folder, keys, replace_all=names == list(reports.REPORT_NAMES))
+        folder = folder.rstrip("/") + "_by_season"
+    publish.write_documents(docs, folder, keys, replace_all=False)
     return points
 
 

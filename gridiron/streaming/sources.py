@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gridiron import schemas
 from gridiron.functions import epa_or_null
 from gridiron.session import shared_dir
+from gridiron.sources.tables import table_path
 
 
 def stream_table(
@@ -31,12 +32,17 @@ def stream_table(
 ) -> DataFrame:
     """A feed table as a stream of typed rows.
 
-    Reads the Parquet files under ``folder`` whose names match ``glob``
-    (default ``<name>.parquet``, one file per table as landed; use ``*.parquet``
-    for a folder of landed parts). EPA NaN becomes null.
+    Reads the table ``<folder>/<name>.parquet``, which may be one file or a
+    (partitioned) folder of parts; with ``glob``, the files under ``folder``
+    whose names match it. EPA NaN becomes null.
     """
     schema = schemas.TABLES[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{name}.parquet")
+    table = table_path(folder, name)
+    if not glob:
+        # A stream over one file has to name its folder; one over a folder of parts finds its partitions.
+        part = spark.read.schema(schema).parquet(table).select("_metadata.file_name").first()
+        folder, glob = (table, "*") if part and part.file_name != f"{name}.parquet" else (folder, f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(folder)
