@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,15 +139,19 @@ UPSERT_COLUMNS = (
 )
 
 
-def start_play_updates_upsert(updates_stream: DataFrame, plays: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+# Parts of the merged play table that are rebuilt on their own.
+GAME_BUCKETS = 32
+
+
+def start_play_updates_upsert(updates_stream: DataFrame, plays: DataFrame, out: str, checkpoint: str, available_now: bool = True, buckets: int = GAME_BUCKETS):
     """Apply the corrections feed to the play table as it streams in.
 
     State: each key's latest revision so far (latest by release time, then
-    update id, so a late-delivered older revision never wins). Each trigger
-    appends the changed revisions to a revision log, then rebuilds only the
-    seasons those revisions touch in the merged table (partitioned by season,
-    dynamic overwrite): base plays of those seasons merged with all logged
-    revisions of them.
+    update id, so a late-delivered older revision never wins). The merged table
+    and the log of revisions are partitioned by buckets of games: a revision may
+    change a play's season, never its game. Each trigger logs the changed
+    revisions, then rebuilds the buckets they touch from the base plays and the
+    log. ``buckets`` has to stay the same for one output.
     """
     spark = plays.sparkSession
     cols = list(corrections.REVISED_COLUMNS)
@@ -155,23 +160,26 @@ def start_play_updates_upsert(updates_stream: DataFrame, plays: DataFrame, out:
     )
     log_path = posixpath.join(out, "revisions")
     merged_path = posixpath.join(out, "merged")
+    bucket = F.pmod(F.xxhash64("game_id"), F.lit(buckets)).cast("int").alias("bucket")
+    stored = corrections.plays_as_store(plays)
+
+    def write_merged(base: DataFrame, revisions: DataFrame) -> None:
+        merged = corrections.merge_corrections(base, revisions).select("*", bucket).hint("rebalance", "bucket")
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(merged_path)
+
     if read_if_exists(spark, merged_path) is None:
-        corrections.plays_as_store(plays).write.mode("overwrite").partitionBy("season").parquet(merged_path)
+        no_revisions = stored.withColumnsRenamed({"revision_update_id": "update_id", "revision_released_at": "released_at"})
+        write_merged(stored, no_revisions.limit(0))
 
     def apply(batch: DataFrame, epoch: int) -> None:
         revisions = batch.select(
             *corrections.KEY, *[F.col(f"_l.{c}").alias(c) for c in cols],
-            F.col("_l.update_id").alias("update_id"), F.col("_l.released_at").alias("released_at"),
-        )
-        write_epoch(revisions, log_path, epoch, ("season",))
-        touched = revisions.select("season").distinct()
-        logged = spark.read.parquet(log_path).join(touched, "season", "left_semi").drop("epoch")
-        base = plays.join(touched, "season", "left_semi")
-        merged = corrections.merge_corrections(corrections.plays_as_store(base), logged)
-        (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("season").parquet(merged_path)
+            F.col("_l.update_id").alias("update_id"), F.col("_l.released_at").alias("released_at"), bucket,
         )
+        write_epoch(revisions, log_path, epoch, ("bucket",))
+        log = spark.read.parquet(log_path)
+        touched = [r.bucket for r in log.where(F.col("epoch") == epoch).select("bucket").distinct().collect()]  # at most ``buckets``
+        write_merged(stored.where(bucket.isin(touched)), log.where(F.col("bucket").isin(touched)).drop("epoch", "bucket"))
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)
@@ -255,13 +263,15 @@ def _published(spark: SparkSession, docs_path: str) -> DataFrame | None:
 def start_game_day_refresh(plays_stream: DataFrame, charting: DataFrame, teams: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Republish all named reports as plays arrive, without rereading old plays.
 
-    Each trigger reduces only its new plays to mergeable partial aggregates
+    Each trigger joins its new plays to the charting of their games, once, and
+    reduces them to mergeable partial aggregates
     and logs them: team measure sums and passer sums (small, summed over all
     epochs), and series first-play candidates (logged by season). Series
     conversion is recounted only for the seasons the trigger touched, from
     that season's candidates, and kept as per-season sums. Reports are then
-    computed from the combined partials; only documents whose content
-    changed are rewritten, and the points table is republished as a new epoch.
+    computed from the combined partials: the points are written as a new epoch,
+    then the documents whose content changed. A trigger that stops anywhere on
+    the way is repeated as a whole and ends the same.
     """
     team_reports = [r for r in reports.report_catalog().values() if r.kind != "passer"]
     names = list(reports.REPORT_NAMES)
@@ -272,10 +282,12 @@ def start_game_day_refresh(plays_stream: DataFrame, charting: DataFrame, teams:
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        shared = reports.report_input(batch.select(*reports.REPORT_COLUMNS), charting)
+        games = batch.select(F.col("game_id").alias("nflverse_game_id")).distinct()
+        shared = reports.report_input(batch, charting.join(games, "nflverse_game_id", "left_semi")).persist(StorageLevel.DISK_ONLY)
         write_epoch(reports.team_measure_partials(shared, team_reports), logs["team"], epoch)
         write_epoch(reports.passer_partials(shared, None), logs["passer"], epoch)
         write_epoch(reports.series_first_plays(shared, team_reports, ["season"]), logs["series"], epoch, ("season",))
+        shared.unpersist()
         touched = batch.select("season").distinct()
         candidates = spark.read.parquet(logs["series"]).join(touched, "season", "left_semi").drop("epoch")
         first = reports.combine_series_first_plays(candidates, ["season"])
@@ -290,7 +302,10 @@ def start_game_day_refresh(plays_stream: DataFrame, charting: DataFrame, teams:
             conversion=reports.conversion_from_sums(spark.read.parquet(conv_path).drop("season")),
         )
         passers = reports.combine_passer_partials(spark.read.parquet(logs["passer"]).drop("epoch"))
-        points = reports.points_from(stats, passers, teams, names)
+        # All points, one row per team or passer per report: readers take the
+        # newest epoch, so a report that empties loses its rows.
+        write_epoch(reports.points_from(stats, passers, teams, names), points_path, epoch)
+        points = spark.read.parquet(points_path).where(F.col("epoch") == epoch)
         wanted = spark.createDataFrame([(n,) for n in names], "report string")
         docs = publish.report_documents(points, wanted)
         old = _published(spark, docs_path)
@@ -298,12 +313,8 @@ def start_game_day_refresh(plays_stream: DataFrame, charting: DataFrame, teams:
             docs = docs.join(old, "report", "left").where(~F.col("document").eqNullSafe(F.col("old"))).drop("old")
         # At most one name per report: fixed before anything is rewritten.
         changed = [r.report for r in docs.select("report").collect()]
-        if not changed:
-            return
-        publish.write_documents(docs.where(F.col("report").isin(changed)), docs_path, replace_all=False)
-        # All points, one row per team or passer per report, as a new epoch:
-        # readers take the newest, so a report that empties loses its rows.
-        write_epoch(points, points_path, epoch)
+        if changed:
+            publish.write_documents(docs.where(F.col("report").isin(changed)), docs_path, replace_all=False)
 
     writer = plays_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)

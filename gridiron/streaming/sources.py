@@ -53,10 +53,14 @@ def stream_table(
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``epoch=<epoch_id>``, replacing any
-    earlier attempt of the same epoch."""
+    earlier attempt of the same epoch.
+
+    With ``partition_by``, rows of one partition come together in few files; a
+    large partition is still written by several tasks.
+    """
     out = df.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *partition_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
