@@ -1,7 +1,7 @@
 """Joins between plays and the per-play feeds.
 
-Keys compare null-safe (``<=>``), so null keys match each other; Spark still
-plans these as hash or sort-merge equi-joins on the coalesced keys.
+Row-by-row joins compare keys null-safe (``<=>``), so null keys match each
+other; Spark still plans these as hash or sort-merge equi-joins.
 
 The charting feed can hold several rows for one play (re-pulls, repeats).
 Reports that need charted flags do not join row by row: they first reduce
@@ -68,34 +68,39 @@ def plays_with_charting(plays: DataFrame, charting: DataFrame, keys: str = "game
     )
 
 
-def charting_summary(charting: DataFrame, flags: Iterable[str]) -> DataFrame:
+def charting_summary(charting: DataFrame, flags: Iterable[str], week_flags: Iterable[str] | None = None) -> DataFrame:
     """One row per charting play key: row count and, per flag, rows with it true.
 
-    Also carries ``weeks``: per week of those rows, the row count and the
-    play-action count, which a week-keyed join needs. The list is bounded by
-    the number of weeks in a season, whatever the number of re-pulls.
+    With ``week_flags`` it also carries ``chart_weeks``: per week of those rows,
+    the row count and the counts of these flags, which a week-keyed join needs.
+    The list is bounded by the number of weeks in a season, whatever the number
+    of re-pulls; it costs a second grouping.
     """
-    flags = list(flags)
-    by_week = charting.groupBy("nflverse_game_id", "nflverse_play_id", "week").agg(
+    key, flags = ["nflverse_game_id", "nflverse_play_id"], list(flags)
+    if week_flags is None:
+        return charting.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("chart_rows"), *[F.count_if(F.col(f)).alias(f"chart_{f}") for f in flags]
+        )
+    week_flags = list(week_flags)
+    by_week = charting.groupBy(*key, "week").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(F.col(f)).alias(f"n_{f}") for f in flags],
+        *[F.count_if(F.col(f)).alias(f"n_{f}") for f in dict.fromkeys([*flags, *week_flags])],
     )
-    return by_week.groupBy("nflverse_game_id", "nflverse_play_id").agg(
+    week = F.struct("week", F.col("n_rows").alias("rows"), *[F.col(f"n_{f}").alias(f) for f in week_flags])
+    return by_week.groupBy(*key).agg(
         F.sum("n_rows").alias("chart_rows"),
         *[F.sum(f"n_{f}").alias(f"chart_{f}") for f in flags],
-        F.collect_list(
-            F.struct(
-                F.col("week").alias("week"),
-                F.col("n_rows").alias("rows"),
-                *[F.col(f"n_{f}").alias(f) for f in flags],
-            )
-        ).alias("chart_weeks"),
+        F.collect_list(week).alias("chart_weeks"),
     )
 
 
 def plays_with_charting_summary(plays: DataFrame, summary: DataFrame) -> DataFrame:
-    """Plays left-joined to a charting summary; a play's key matches at most one row."""
-    cond = _null_safe(plays, summary, [("game_id", "nflverse_game_id"), ("play_id", "nflverse_play_id")])
+    """Plays left-joined to a charting summary; a play's key matches at most one row.
+
+    Both feeds always fill these keys, so they compare plainly and the join
+    reuses the partitioning of the summary's grouping.
+    """
+    cond = (plays["game_id"] == summary["nflverse_game_id"]) & (plays["play_id"] == summary["nflverse_play_id"])
     return plays.join(summary, cond, "left").drop("nflverse_game_id", "nflverse_play_id")
 
 

@@ -13,13 +13,15 @@ import hashlib
 import posixpath
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators.storage import materialize
 from gridiron.plans import publish, reports, team_metrics
 from gridiron.session import shared_dir
-from gridiron.sources.tables import load_charting, load_plays, load_teams
+from gridiron.sources import ingest
+from gridiron.sources.tables import load_charting, load_plays, load_teams, table_path
 
 
 def reports_dir(spark: SparkSession, out_dir: str | None = None, tables_dir: str | None = None) -> str:
@@ -149,32 +151,43 @@ POINT_COLUMNS = ("report", "position", "name", "team", "x", "y", "r")
 def refresh_reports(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None, out_dir: str | None = None, by_season: bool = False) -> DataFrame:
     """Recompute and publish the named reports (all 27 by default).
 
-    Plays and charting are read once into the shared report input; every
-    report reads that. Only the documents of these names (and
-    seasons) are replaced. Those per season lie in a folder of their own beside
-    the others. Returns the published points with
-    the full label columns.
+    Only the documents of these names (and seasons) are replaced. Those per
+    season lie in a folder of their own beside the others. Returns the
+    published points with the full label columns.
     """
-    names = list(names) if names is not None else list(reports.REPORT_NAMES)
-    unknown = [n for n in names if n not in reports.REPORT_NAMES]
-    if unknown:
-        raise ValueError(f"unknown report names {unknown}")
-    keys = ["season"] if by_season else []
-    plays = load_plays(spark, tables_dir)
-    shared = materialize(reports.report_input(plays, load_charting(spark, tables_dir)), "report-input")
-    points = materialize(
-        reports.report_points(shared, None, load_teams(spark, tables_dir), names, keys), "report-points"
-    )
-    if by_season:
-        seasons = shared.select("season").distinct()
-        wanted = seasons.select("season", F.explode(F.array(*[F.lit(n) for n in names])).alias("report"))
-    else:
-        wanted = spark.createDataFrame([(n,) for n in names], "report string")
-    docs = publish.report_documents(points, wanted, keys)
     folder = reports_dir(spark, out_dir, tables_dir)
-    if by_season:
-        folder = folder.rstrip("/") + "_by_season"
-    publish.write_documents(docs, folder, keys, replace_all=False)
+    return publish_reports(
+        load_plays(spark, tables_dir),
+        load_charting(spark, tables_dir),
+        load_teams(spark, tables_dir),
+        folder.rstrip("/") + "_by_season" if by_season else folder,
+        names,
+        ["season"] if by_season else [],
+    )
+
+
+def publish_reports(plays: DataFrame, charting: DataFrame, teams: DataFrame, folder: str, names: Sequence[str] | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """Compute the named reports over ``plays``, one set for each value of
+    ``keys``, publish their documents in ``folder`` and return their points.
+
+    Charting is only read if a named report uses it. For several reports the
+    joined input is kept on the executors' disks until the points are written.
+    """
+    spark = plays.sparkSession
+    names = list(names) if names is not None else list(reports.REPORT_NAMES)
+    shared = reports.report_input(plays, charting, names)
+    if len(names) > 1:
+        shared = shared.persist(StorageLevel.DISK_ONLY)
+    try:
+        points = materialize(reports.report_points(shared, None, teams, names, keys), "report-points")
+        if keys:
+            wanted = shared.select(*keys).distinct().select(*keys, F.explode(F.array(*[F.lit(n) for n in names])).alias("report"))
+        else:
+            wanted = spark.createDataFrame([(n,) for n in names], "report string")
+        publish.write_documents(publish.report_documents(points, wanted, keys), folder, keys, replace_all=False)
+    finally:
+        if len(names) > 1:
+            shared.unpersist()
     return points
 
 
@@ -190,6 +203,32 @@ def run_all_reports_by_season(spark: SparkSession, tables_dir: str, out_dir: str
     return refresh_reports(spark, tables_dir, None, out_dir, by_season=True).select("season", *POINT_COLUMNS)
 
 
+def season_reports_from_store(spark: SparkSession, tables_dir: str, season: int | None = None, store_dir: str | None = None) -> DataFrame:
+    """Store one season's landed feeds lastingly, then publish that season's reports from the store.
+
+    ``season`` is by default the latest in the landed plays. Only this season
+    is replaced in the stored plays, participation and charting, and only its
+    partition is read for the reports. A feed that hasn't landed keeps its
+    stored season. Documents go to ``<store_dir>/documents``.
+    """
+    if store_dir is None:
+        store_dir = posixpath.join(shared_dir(spark), "seasons", hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+    if season is None:
+        season = load_plays(spark, tables_dir).agg(F.max("season")).first()[0]
+    stores = {name: posixpath.join(store_dir, name) for name in ("plays", "participation", "charting")}
+    ingest.ingest_plays_season(spark, table_path(tables_dir, "plays"), stores["plays"], season)
+    ingest.ingest_participation_season(spark, table_path(tables_dir, "participation"), stores["participation"], season)
+    ingest.ingest_charting_season(spark, table_path(tables_dir, "charting"), stores["charting"], season)
+    charting = ingest.read_store_season(spark, stores["charting"], season)
+    return publish_reports(
+        ingest.read_store_season(spark, stores["plays"], season),
+        charting.withColumnsRenamed({"game_id": "nflverse_game_id", "play_id": "nflverse_play_id"}),
+        load_teams(spark, tables_dir),
+        posixpath.join(store_dir, "documents"),
+        keys=["season"],
+    ).select("season", *POINT_COLUMNS)
+
+
 def run_report_publish_json(spark: SparkSession, tables_dir: str, name: str = "off_succ_epa", out_dir: str | None = None) -> DataFrame:
     """Publish one report and return its document as ``(report, document)``."""
     refresh_reports(spark, tables_dir, [name], out_dir)

@@ -176,7 +176,7 @@ def _team_frame(plays: DataFrame, reports: Sequence[Report], charting: DataFrame
         if charting is None:
             raise ValueError("charted reports need the charting table")
         flags = [flag for _s, flag in CONDITIONS.values()]
-        frame = plays_with_charting_summary(plays, charting_summary(charting, flags).drop("chart_weeks"))
+        frame = plays_with_charting_summary(plays, charting_summary(charting, flags))
     if charted:
         frame = frame.where(is_scrimmage() | (F.coalesce(F.col("chart_rows"), F.lit(0)) > 0))
     if sides == {"offense"}:
@@ -423,7 +423,7 @@ def passer_partials(plays: DataFrame, charting: DataFrame | None, keys: Sequence
     keys = list(keys)
     passers = plays.where(F.col("passer_player_id").isNotNull() & F.col("passer_player_name").isNotNull())
     if "chart_weeks" not in plays.columns:
-        summary = charting_summary(charting, ["is_play_action"]).select(
+        summary = charting_summary(charting, [], ["is_play_action"]).select(
             "nflverse_game_id", "nflverse_play_id", "chart_weeks"
         )
         passers = plays_with_charting_summary(passers, summary)
@@ -504,16 +504,19 @@ REPORT_COLUMNS = (
 )
 
 
-def report_input(plays: DataFrame, charting: DataFrame) -> DataFrame:
-    """The one input all reports share: the play columns they read, each play
-    with its charting summary (row count, per-flag counts, per-week counts).
+def report_input(plays: DataFrame, charting: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """The one input the named reports (all 27 by default) share.
 
-    Materialise it once (see :func:`gridiron.operators.storage.materialize`)
-    and every report reads it instead of joining plays and charting again.
+    These are the play columns they read and, if any of them uses charted
+    flags, each play's charting summary; otherwise charting isn't read.
     """
-    flags = [flag for _s, flag in CONDITIONS.values()] + ["is_play_action"]
-    return plays_with_charting_summary(plays.select(*REPORT_COLUMNS), charting_summary(charting, flags))
-
+    selected = _selected(names)
+    plays = plays.select(*REPORT_COLUMNS)
+    passers = any(r.kind == "passer" for r in selected)
+    if not passers and not any(r.charted for r in selected):
+        return plays
+    flags = [flag for suffix, flag in CONDITIONS.values() if any(suffix in r.measures for r in selected)]
+    return plays_with_charting_summary(plays, charting_summary(charting, flags, ["is_play_action"] if passers else None))
 
 
 def report_points(plays: DataFrame, charting: DataFrame | None, teams: DataFrame, names: Iterable[str] | None = None, keys: Sequence[str] = (), min_passes: int = MIN_PASSES) -> DataFrame:
