@@ -7,10 +7,15 @@ name shown is the one seen most often.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.functions import rate, success
+from gridiron.operators.storage import replace_table
+from gridiron.session import shared_dir
 from gridiron.sources.tables import load_charting, load_participation, load_plays
 
 # Weeks in the rolling window of passer form, the current one included.
@@ -21,6 +26,33 @@ def _dropbacks(plays: DataFrame) -> DataFrame:
     return plays.where((F.col("pass") == 1) & F.col("passer_player_id").isNotNull())
 
 
+def passer_names(plays: DataFrame) -> DataFrame:
+    """One display name per passer id: the spelling on most of its plays, ties to the smallest.
+
+    Outer white space doesn't count; an id without any name has a null one.
+    """
+    name = F.expr("nullif(trim(BOTH ' \\t\\n\\r' FROM passer_player_name), '')").alias("name")
+    spellings = plays.where("passer_player_id is not null").groupBy("passer_player_id", name).agg((-F.count("*")).alias("n"))
+    commonest = F.min(F.when(F.col("name").isNotNull(), F.struct("n", "name")))["name"]
+    return spellings.groupBy("passer_player_id").agg(commonest.alias("display_name"))
+
+
+def run_passer_names(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the display names where other reports can read them, and return them."""
+    if out_dir is None:
+        out_dir = posixpath.join(shared_dir(spark), "passer-names", hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+    return replace_table(passer_names(load_plays(spark, tables_dir)), out_dir, "passer-names", [])
+
+
+PASSER_NAMES_SQL = """
+WITH n AS (
+  SELECT passer_player_id, nullif(trim(passer_player_name, ' ' || chr(9) || chr(10) || chr(13)), '') AS name, count(*) AS n
+  FROM plays WHERE passer_player_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY passer_player_id ORDER BY name IS NULL, n DESC, name) AS rn FROM n)
+SELECT passer_player_id, name AS display_name FROM r WHERE rn = 1
+"""
+
+
 def passer_efficiency_by_season(plays: DataFrame) -> DataFrame:
     """Per (season, passer id): most common name, dropbacks, EPA, success rate, teams."""
     rows = _dropbacks(plays)

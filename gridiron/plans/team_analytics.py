@@ -143,6 +143,42 @@ def cumulative_team_epa_by_week(plays: DataFrame) -> DataFrame:
     )
 
 
+def series_conversion_by_distance(plays: DataFrame, max_yards: int = 3) -> DataFrame:
+    """Share of short-yardage series converted, by the yards to go on their first such play.
+
+    One row per (side, team, yards to go), and one with a null team over all
+    teams. On the defense it is what opponents converted.
+    """
+    short = with_both_sides(plays.where(is_scrimmage() & (F.col("ydstogo") <= max_yards)))
+    first = F.min(F.struct("play_id", F.col("series_success").isNull().alias("unknown"), "series_success", "ydstogo")).alias("first")
+    series = short.groupBy("side", "team", "game_id", "series").agg(first)
+    per_team = series.groupBy("side", "team", F.col("first.ydstogo").alias("yards_to_go")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("first.series_success").alias("converted"), F.count("first.series_success").alias("known")
+    )
+    counted = per_team.withColumn("team", F.explode(F.array(F.col("team"), F.lit(None))))
+    return counted.groupBy("side", "team", "yards_to_go").agg(
+        F.sum("n").alias("n_series"), rate(F.sum("converted"), F.sum("known")).alias("conversion_rate")
+    )
+
+
+def run_series_conversion_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_conversion_by_distance(load_plays(spark, tables_dir))
+
+
+SERIES_CONVERSION_BY_DISTANCE_SQL = """
+WITH s AS (
+  SELECT 'offense' AS side, posteam AS team, * FROM plays WHERE posteam IS NOT NULL
+  UNION ALL SELECT 'defense', defteam, * FROM plays WHERE defteam IS NOT NULL),
+f AS (
+  SELECT side, team, ydstogo, series_success,
+         row_number() OVER (PARTITION BY side, team, game_id, series
+                            ORDER BY play_id, series_success NULLS LAST, ydstogo) AS rn
+  FROM s WHERE (pass = 1 OR rush = 1) AND ydstogo <= 3)
+SELECT side, team, ydstogo AS yards_to_go, count(*) AS n_series, avg(series_success) AS conversion_rate
+FROM f WHERE rn = 1 GROUP BY GROUPING SETS ((side, team, ydstogo), (side, ydstogo))
+"""
+
+
 def team_condition_matrix(plays: DataFrame, charting: DataFrame) -> DataFrame:
     """All charted conditions for all teams and sides, per season: flagged
     volume, EPA, success rate and usage rate.
@@ -151,9 +187,7 @@ def team_condition_matrix(plays: DataFrame, charting: DataFrame) -> DataFrame:
     charting rows counts k times, as in a row-by-row join.
     """
     flags = list(MATRIX_CONDITIONS.values())
-    frame = plays_with_charting_summary(
-        plays, charting_summary(charting, flags).drop("chart_weeks")
-    )
+    frame = plays_with_charting_summary(plays, charting_summary(charting, flags))
     frame = with_both_sides(frame)
     weight = F.coalesce(F.col("chart_rows"), F.lit(1))
     e = F.col("epa")
