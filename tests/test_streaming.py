@@ -121,3 +121,53 @@ def test_stream_jobs_on_odd_rows(spark, data_root, job, sql):
     check_against_sql(job(spark, folder), folder, sql)
     # Run again from the same checkpoint: nothing new, nothing counted twice.
     check_against_sql(job(spark, folder), folder, sql)
+
+
+def test_upsert_keeps_one_row_per_key_when_a_play_changes_season(spark, sf0001, tmp_path, landing):
+    plays = read_table(spark, sf0001, "plays").select(*corrections.KEY, *corrections.REVISED_COLUMNS)
+    (moved,) = plays.where("season = 2020").orderBy("game_id", "play_id").limit(1).collect()
+    updates = read_table(spark, sf0001, "play_updates").limit(1)
+    # A made-up revision that puts one play into another season; no other season is corrected.
+    revised = {**moved.asDict(), "season": 2021, "update_id": 1}
+    updates.select(*[F.lit(revised[c]).cast(t).alias(c) if c in revised else F.col(c) for c, t in updates.dtypes]).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    _stage(spark, [str(tmp_path / "feed")], landing, 1)
+    out = str(tmp_path / "out")
+    jobs.start_play_updates_upsert(stream_table(spark, landing, "play_updates", glob="*.parquet"), plays, out, str(tmp_path / "ck"))
+    got = spark.read.parquet(f"{out}/merged")
+    assert got.count() == plays.select(*corrections.KEY).distinct().count()
+    rows = got.where((F.col("game_id") == moved.game_id) & (F.col("play_id") == moved.play_id)).collect()
+    assert [(r.season, r.revision_update_id) for r in rows] == [(2021, 1)]
+
+
+@pytest.mark.parametrize("failing", ["write_documents", "report_documents"])
+def test_game_day_refresh_recovers_from_a_stop_between_its_writes(spark, sf0001, tmp_path, monkeypatch, failing):
+    from pyspark.errors import StreamingQueryException
+
+    charting, teams = load_charting(spark, sf0001), load_teams(spark, sf0001)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run = lambda: jobs.start_game_day_refresh(stream_table(spark, sf0001, "plays"), charting, teams, out, ck)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.publish, failing, stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    got = jobs._latest_epoch(spark.read.parquet(f"{out}/points")).select(*report_jobs.POINT_COLUMNS)
+    want = report_jobs.refresh_reports(spark, sf0001, None, str(tmp_path / "full")).select(*report_jobs.POINT_COLUMNS)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    assert spark.read.text(f"{out}/documents").count() == 27
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    from gridiron.streaming.sources import write_epoch
+
+    rows = spark.range(0, 200_000, 1, 8).select(F.lit(2023).alias("season"), F.xxhash64("id").alias("value"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        write_epoch(rows, str(tmp_path / "log"), 0, ("season",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(spark.read.parquet(str(tmp_path / "log")).inputFiles()) > 1
