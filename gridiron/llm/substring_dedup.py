@@ -7,7 +7,8 @@ and equal passages have equal anchors. Anchors that occur once rule out all
 passages round them. For the others, the suffixes that begin a passage with
 that anchor are brought together, and each task sorts its own (``suffixes``).
 Neighbours that agree over ``length`` bytes are duplicates, decided on the
-bytes themselves.
+bytes themselves. Passages round an anchor too common for one task are counted
+by digest instead, which spreads them over the cluster and gives the same result.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ GRAM = 64
 #: Bytes searched for anchors at once, and bytes of candidates sorted at once.
 BLOCK_BYTES = 4 << 20
 SORT_BYTES = 2 << 20
+#: Times that an anchor may occur for its passages to be sorted in one task.
+SORTED_TOGETHER = 20_000
 
 _PLACE_BITS = np.uint64(24)
 _CANDIDATE_SCHEMA = "gram bigint, doc_id bigint, start bigint, passage binary"
@@ -184,7 +187,20 @@ def _spans(candidates: DataFrame, length: int) -> DataFrame:
     return candidates.repartition("gram").sortWithinPartitions("gram").mapInArrow(each, _SPAN_SCHEMA)
 
 
-def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _common_spans(candidates: DataFrame, length: int) -> DataFrame:
+    """The same runs as ``_spans``, from any number of candidates with one anchor."""
+    place = F.explode(F.sequence(F.lit(0), F.octet_length("passage") - length)).alias("place")
+    digest = F.unhex(F.md5(F.substring("passage", F.col("place") + 1, F.lit(length)))).alias("digest")
+    each = store(candidates.select("doc_id", "start", "passage", place).select("doc_id", "start", "place", digest), "common-passages")
+    repeated = each.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
+    found = each.join(repeated, "digest", "left_semi").groupBy("doc_id", "start").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    first = F.filter("places", lambda x: ~F.array_contains("places", x - 1)).alias("first")
+    last = F.filter("places", lambda x: ~F.array_contains("places", x + 1)).alias("last")
+    runs = found.select("doc_id", "start", F.explode(F.arrays_zip(first, last)).alias("run"))
+    return runs.select("doc_id", (F.col("start") + F.col("run.first")).alias("start"), (F.col("start") + F.col("run.last") + length).alias("end"))
+
+
+def without_repeated_passages(docs: DataFrame, length: int = LENGTH, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
     """Texts of ``docs`` (``doc_id``, ``text``) without the bytes that duplicates of ``length`` cover.
 
     One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
@@ -202,10 +218,17 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     copies = keys.join(texts.where("n > 1").select("key", "end"), ["key", "end"]).select("doc_id", F.lit(0).cast("long").alias("start"), "end")
 
     grams = _grams(long_enough, length)
-    several = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    wanted = grams.join(several, "gram", "left_semi").join(texts.select("doc_id"), "doc_id", "left_semi")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
-    spans = _spans(_candidates(docs.join(wanted, "doc_id"), length), length).union(copies)
+    several = store(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
+
+    def candidates(chosen: DataFrame) -> DataFrame:
+        wanted = grams.join(chosen.select("gram"), "gram", "left_semi").join(texts.select("doc_id"), "doc_id", "left_semi")
+        wanted = wanted.groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
+        return _candidates(docs.join(wanted, "doc_id"), length)
+
+    spans = _spans(candidates(several.where(F.col("n") <= sorted_together)), length).union(copies)
+    common = several.where(F.col("n") > sorted_together)
+    if not common.isEmpty():
+        spans = spans.union(_common_spans(candidates(common), length))
     removed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

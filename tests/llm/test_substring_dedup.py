@@ -24,8 +24,8 @@ def brute(docs, length=200):
     return out
 
 
-@pytest.mark.parametrize("block,sort", [(4 << 20, 2 << 20), (700, 500)])
-def test_matches_brute_force(spark, monkeypatch, block, sort):
+@pytest.mark.parametrize("block,sort,together", [(4 << 20, 2 << 20, 20_000), (700, 500, 20_000), (700, 500, 5), (4 << 20, 500, 1)])
+def test_matches_brute_force(spark, monkeypatch, block, sort, together):
     monkeypatch.setattr(sd, "BLOCK_BYTES", block)
     monkeypatch.setattr(sd, "SORT_BYTES", sort)
     rnd = random.Random(6)
@@ -35,7 +35,7 @@ def test_matches_brute_force(spark, monkeypatch, block, sort):
     texts += ["ab" * 400, "ab" * 150, "x" * 199, "x" * 200, "y" * 201, "", None, make(3000)] + [make(700)] * 20 + [shared[3]] * 2
     docs = list(enumerate(texts))
     df = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id bigint, text string, start int").repartition(4)
-    assert {r[0]: (*r[1:4], bytes(r[4])) for r in sd.without_repeated_passages(df).collect()} == brute(docs)
+    assert {r[0]: (*r[1:4], bytes(r[4])) for r in sd.without_repeated_passages(df, sorted_together=together).collect()} == brute(docs)
 
 
 def test_suffixes_are_sorted_by_their_first_bytes():
