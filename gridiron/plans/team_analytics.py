@@ -238,14 +238,19 @@ def team_epa_quantiles_approx(plays: DataFrame, accuracy: int = 10000) -> DataFr
 # --------------------------------------------------------------------------- opponent adjustment
 
 
-def opponent_adjusted_epa(plays: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFrame:
-    """Ridge ratings per season: epa ~ mu + offense_rating + defense_rating.
+def _pair_sums(plays: DataFrame, *keys: str) -> DataFrame:
+    """Count and EPA sum of the scrimmage plays of each offense against each defense."""
+    rated = is_scrimmage() & F.col("posteam").isNotNull() & F.col("defteam").isNotNull() & F.col("epa").isNotNull()
+    return plays.where(rated).groupBy(*keys, "posteam", "defteam").agg(F.count(F.lit(1)).alias("n"), F.sum("epa").alias("s"))
+
+
+def _ridge_ratings(pairs: DataFrame, keys: Sequence[str], lam: float) -> DataFrame:
+    """Ratings of all teams for each value of ``keys`` (int columns), from the sums of their pairs.
 
-    Spark reduces the plays to per-(season, offense, defense) counts and EPA
-    sums (the sufficient statistics of the least-squares fit, at most teams
-    squared rows per season); each season's normal equations, of size
-    1 + 2 x teams, are then solved exactly in one grouped pandas call.
+    A group has at most teams squared rows. Its normal equations, of size
+    1 + 2 x teams, are solved exactly in one grouped pandas call.
     """
+    keys = list(keys)
 
     # Defined here so it is shipped to the Python workers by value: the
     # workers need numpy and pandas, not this package.
@@ -268,7 +273,7 @@ def opponent_adjusted_epa(plays: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFr
         theta = numpy.linalg.solve(a, b)
         return pandas.DataFrame(
             {
-                "season": int(pairs["season"].iloc[0]),
+                **{k: pairs[k].iloc[0] for k in keys},
                 "team": teams,
                 "off_rating": theta[1 : 1 + t],
                 "def_rating": theta[1 + t :],
@@ -276,15 +281,42 @@ def opponent_adjusted_epa(plays: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFr
             }
         )
 
-    pairs = (
-        plays.where(
-            is_scrimmage() & F.col("posteam").isNotNull() & F.col("defteam").isNotNull() & F.col("epa").isNotNull()
-        )
-        .groupBy("season", "posteam", "defteam")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("epa").alias("s"))
-    )
-    schema = "season int, team string, off_rating double, def_rating double, league_mean double"
-    return pairs.groupBy("season").applyInPandas(solve, schema)
+    schema = ", ".join(f"{k} int" for k in keys) + ", team string, off_rating double, def_rating double, league_mean double"
+    return pairs.groupBy(*keys).applyInPandas(solve, schema)
+
+
+def opponent_adjusted_epa(plays: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFrame:
+    """Ridge ratings per season: epa ~ mu + offense_rating + defense_rating."""
+    return _ridge_ratings(_pair_sums(plays, "season"), ["season"], lam)
+
+
+def game_epa_forecast(plays: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFrame:
+    """Each game's difference in EPA per play, home minus away: as forecast from
+    the season's earlier weeks, and as it came out.
+
+    The ratings of ``opponent_adjusted_epa`` are fitted anew for every week, on
+    earlier weeks only. A team that hasn't played yet counts as average; the
+    first week has no forecast. The outcome is null if a side has no play with EPA.
+    """
+    game = ["game_id", "season", "week", "home_team", "away_team"]
+
+    def mean_of(team: str):
+        return F.avg(F.when(is_scrimmage() & (F.col("posteam") == F.col(team)), F.col("epa")))
+
+    games = plays.groupBy(*game).agg((mean_of("home_team") - mean_of("away_team")).alias("actual"))
+    # Plays are summed up by week first, so only these sums are repeated for later weeks.
+    weekly = _pair_sums(plays, "season", "week")
+    weeks = plays.select("season", F.col("week").alias("before")).distinct()
+    earlier = weekly.join(F.broadcast(weeks), "season").where("week < before")  # a row per season and week
+    pairs = earlier.groupBy("season", F.col("before").alias("week"), "posteam", "defteam").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    strength = F.struct("team", F.col("off_rating") - F.col("def_rating"))
+    ratings = _ridge_ratings(pairs, ["season", "week"], lam).groupBy("season", "week").agg(F.map_from_entries(F.collect_list(strength)).alias("of"))
+
+    def rating(team: str):
+        return F.coalesce(F.try_element_at("of", F.col(team)), F.lit(0.0))
+
+    forecast = F.when(F.col("of").isNotNull(), rating("home_team") - rating("away_team"))
+    return games.join(ratings, ["season", "week"], "left").select(*game, forecast.alias("forecast"), "actual")
 
 
 # --------------------------------------------------------------------------- jobs over a table folder
@@ -342,6 +374,10 @@ def run_opponent_adjusted_epa(spark: SparkSession, tables_dir: str) -> DataFrame
     return opponent_adjusted_epa(load_plays(spark, tables_dir))
 
 
+def run_game_epa_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return game_epa_forecast(load_plays(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- equivalent SQL
 
 MULTI_SEASON_TEAM_EFFICIENCY_SQL = """

@@ -8,7 +8,8 @@ import re
 import pytest
 
 from gridiron.plans import reports
-from gridiron.sources.tables import load_charting, load_plays, load_teams
+from gridiron.plans.participation_analytics import player_snap_counts
+from gridiron.sources.tables import load_charting, load_participation, load_plays, load_teams
 
 
 def _plan(df) -> str:
@@ -76,3 +77,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     plays_schema = [s for s in schemas if "posteam" in s]
     assert plays_schema and all("desc" not in s and "game_date" not in s for s in plays_schema)
+
+
+def test_snap_counts_join_without_moving_rows_again(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = player_snap_counts(load_participation(spark, sf001), load_plays(spark, sf001))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3

@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import check_against_sql, duckdb_rows
 from gridiron.plans import team_analytics as ta
+from gridiron.sources.tables import load_plays
 
 CASES = [
     (ta.run_multi_season_team_efficiency, ta.MULTI_SEASON_TEAM_EFFICIENCY_SQL),
@@ -78,3 +80,31 @@ def test_opponent_adjustment_is_the_exact_minimiser(spark, sf001):
         assert np.allclose(mine.off_rating.values, theta[1 : 1 + t], atol=1e-6)
         assert np.allclose(mine.def_rating.values, theta[1 + t :], atol=1e-6)
         assert np.allclose(mine.league_mean.values, theta[0], atol=1e-6)
+
+
+def test_game_forecast_uses_earlier_weeks_only(spark, sf001):
+    plays = load_plays(spark, sf001)
+    got = {(r.game_id, r.season, r.week): r for r in ta.game_epa_forecast(plays).collect()}
+    season = min(k[1] for k in got)
+    weeks = sorted({k[2] for k in got if k[1] == season})
+    assert all(r.forecast is None for k, r in got.items() if k[1:] == (season, weeks[0]))
+    for week in (weeks[1], weeks[-1]):
+        fitted = ta.opponent_adjusted_epa(plays.where((F.col("season") == season) & (F.col("week") < week))).collect()
+        net = {r.team: r.off_rating - r.def_rating for r in fitted}
+        games = [r for k, r in got.items() if k[1:] == (season, week)]
+        assert games
+        for r in games:
+            assert math.isclose(r.forecast, net.get(r.home_team, 0) - net.get(r.away_team, 0), abs_tol=1e-9)
+
+
+def test_game_outcome_by_hand(spark):
+    # Made-up plays: A at home gains 1.0 a play against B's -0.5; C's guest has no play with EPA.
+    rows = [("g", 1, "A", "B", "A", "B", 1, 0.5), ("g", 1, "A", "B", "A", "B", 1, 1.5), ("g", 1, "A", "B", "B", "A", 1, -0.5),
+            ("g", 1, "A", "B", "B", "A", 0, 9.0), ("h", 2, "C", "A", "C", "A", 1, 1.0), ("h", 2, "C", "A", "A", "C", 1, None)]
+    plays = spark.createDataFrame(
+        [(g, 2020, w, h, a, p, d, x, 0, e) for g, w, h, a, p, d, x, e in rows],
+        "game_id string, season int, week int, home_team string, away_team string, posteam string, defteam string, pass int, rush int, epa double",
+    )
+    got = {r.game_id: r for r in ta.game_epa_forecast(plays).collect()}
+    assert got["g"].actual == 1.5 and got["g"].forecast is None
+    assert got["h"].actual is None and got["h"].forecast < 0  # C is unknown, A did well
