@@ -97,10 +97,9 @@ def charting_summary(charting: DataFrame, flags: Iterable[str], week_flags: Iter
 def plays_with_charting_summary(plays: DataFrame, summary: DataFrame) -> DataFrame:
     """Plays left-joined to a charting summary; a play's key matches at most one row.
 
-    Both feeds always fill these keys, so they compare plainly and the join
-    reuses the partitioning of the summary's grouping.
+    Null keys match each other, as in the row-by-row join.
     """
-    cond = (plays["game_id"] == summary["nflverse_game_id"]) & (plays["play_id"] == summary["nflverse_play_id"])
+    cond = _null_safe(plays, summary, [("game_id", "nflverse_game_id"), ("play_id", "nflverse_play_id")])
     return plays.join(summary, cond, "left").drop("nflverse_game_id", "nflverse_play_id")
 
 
