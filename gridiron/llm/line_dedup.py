@@ -1,32 +1,46 @@
-"""Removing repeated lines, exact or with one word inserted, deleted or replaced.
-
-Different lines within one word edit of each other are found by their deletion
-neighbourhoods: each line emits itself without each of its words, as hashed
-keys, and lines with equal keys are joined. Two lines that lack the same place
-and are otherwise equal differ in that word alone, so a key's earliest line
-stands for all of them and no pairs within a group are formed.
-
-Most lines have no near copy. A single edit leaves one half of a line as it
-was, so only lines that share a half with another line emit their variants.
+"""Removing repeated lines, exact or with up to a tenth of their words inserted, deleted or replaced.
+
+Different lines of up to LONG words within one word edit of each other are found
+by their deletion neighbourhoods: each line emits itself without each of its
+words, as hashed keys, and lines with equal keys are joined. Two lines that lack
+the same place and are otherwise equal differ in that word alone, so a key's
+earliest line stands for all of them and no pairs within a group are formed.
+A single edit leaves one half of a line as it was, so only lines that share a
+half with another line emit their variants.
+
+Longer lines may differ in more words, but these always leave a run of several
+words as it was. Of every such run the word group with the smallest hash is a
+key, the same one in both lines wherever the run stands. Lines with a common key
+and fitting lengths are compared in order, each until its earliest near copy.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.llm.storage import store
 from gridiron.sources.tables import read_table
 
-#: Lines with fewer words are only matched exactly: one word is too much of them.
-MIN_NEAR_WORDS = 10
+#: Lines with fewer words are only matched exactly: one word is a quarter of them or more.
+MIN_NEAR_WORDS = 5
+#: From this many words on, two lines may differ in more than one.
+LONG = 20
+#: Words in a group that serves as a key of long lines.
+GRAM = 4
+#: Lines with a common key that are compared at a time, and counters in the word counts that are compared first.
+TILE, COUNTERS = 1000, 32
 
-_LINE_SCHEMA = "doc_id bigint, line int, key bigint, halves array<bigint>"
-_VARIANT_SCHEMA = "doc_id bigint, line int, key bigint, words string, place int, variant bigint"
+_LINE_SCHEMA = "doc_id bigint, line int, key bigint, n int, halves array<bigint>, grams array<bigint>"
+_TEXT_SCHEMA = "doc_id bigint, line int, key bigint, n int, words string"
+_VARIANT_SCHEMA = "doc_id bigint, line int, key bigint, place int, variant bigint"
 
 
 def _hash(words: list[str], tag: str = "") -> int:
@@ -67,54 +81,122 @@ def one_edit_apart(a: list[str], b: list[str]) -> bool:
     return a[i + 1 :] == b[i:] if len(a) > len(b) else a[i:] == b[i + 1 :]
 
 
+def allowed_edits(n: int) -> int:
+    """Word edits between near copies of which the shorter has ``n`` words."""
+    return max(1, n // 10)
+
+
+def within_edits(a: list, b: list, most: int) -> bool:
+    """Whether ``a`` becomes ``b`` by at most ``most`` inserted, deleted or replaced words."""
+    n, m = len(a), len(b)
+    if abs(n - m) > most:
+        return False
+    reached = {0: 0}  # how much of a is done, by how much further b is
+    for edits in range(most + 1):
+        for shift, i in reached.items():
+            while i < n and i + shift < m and a[i] == b[i + shift]:
+                i += 1
+            reached[shift] = i
+        if reached.get(m - n) == n:
+            return True
+        step = defaultdict(int)
+        for shift, i in reached.items():
+            for to, at in ((shift, i + 1), (shift + 1, i), (shift - 1, i + 1)):
+                if at <= n and at + to <= m and abs(m - n - to) < most - edits:
+                    step[to] = max(step[to], at)
+        reached = step
+    return False
+
+
+@cache
+def _window(n: int) -> int:
+    """How many neighbouring word groups of a line of ``n`` words are sure to stand unchanged in any near copy."""
+    shorter = [m for m in range(max(LONG, n * 10 // 11 - 1), n + 1) if m + allowed_edits(m) >= n]
+    return min(-(-(m - allowed_edits(m)) // (allowed_edits(m) + 1)) for m in shorter) - GRAM + 1
+
+
+def _grams(lines: list[list[str]]) -> list[np.ndarray]:
+    """Keys of long lines, of which near copies share at least one: the smallest hash in each window."""
+    sizes = np.array([len(words) for words in lines])
+    known = {w: _hash([w]) for w in set().union(*lines)}
+    hashes = np.fromiter((known[w] for words in lines for w in words), np.int64, sizes.sum()).view(np.uint64)
+    grams = np.zeros(len(hashes), np.uint64)
+    for i in range(GRAM):
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -i)
+    grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    grams ^= grams >> np.uint64(32)
+    smallest = {1: grams}
+    for width in range(2, max(map(_window, sizes.tolist())) + 1):
+        smallest[width] = np.minimum(smallest[width - 1], np.roll(grams, 1 - width))
+    starts = np.cumsum(sizes) - sizes
+    spans = ((smallest[w], s, s + n - GRAM - w + 2) for s, n in zip(starts.tolist(), sizes.tolist()) for w in [_window(n)])
+    return [np.unique(values[s:e]).view(np.int64) for values, s, e in spans]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with words of documents with an id: its place, key and, if long enough, halves."""
+    """Every line with words of documents with an id: its place, key, number of words and what near copies share."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, long = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 for number, line in enumerate(text.as_py().split("\n")):
                     if words := line_words(line):
-                        rows.append((doc_id, number, _hash(words), _halves(words) if len(words) >= MIN_NEAR_WORDS else []))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "key", "halves"])
+                        n = len(words)
+                        rows.append((doc_id, number, _hash(words), n, _halves(words) if MIN_NEAR_WORDS <= n <= LONG else []))
+                        if n >= LONG:
+                            long.append(words)
+            found = iter(_grams(long) if long else [])
+            grams = [next(found) if row[3] >= LONG else [] for row in rows]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            columns = [*(list(zip(*rows)) or [[]] * 5), grams]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "key", "n", "halves", "grams"])
 
     known = docs.where("doc_id is not null and text is not null")
     return store(known.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, _LINE_SCHEMA), "lines")
 
 
-def _variants(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` lines (``doc_id``, ``line``) with each of their words left out."""
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The words of the ``wanted`` lines (``doc_id``, ``line``), each key once."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for doc_id, text, numbers in zip(batch["doc_id"].to_pylist(), batch["text"], batch["lines"].to_pylist()):
-                lines, rows = text.as_py().split("\n"), []
+                lines = text.as_py().split("\n")
                 for number in numbers:
-                    words = line_words(lines[number]) if number < len(lines) else []
-                    key = _hash(words)
-                    for i in range(len(words)):
-                        rows.append((doc_id, number, key, None if i else " ".join(words), i, _hash(words[:i] + words[i + 1 :])))
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
-                columns = list(zip(*rows)) or [[]] * 6
-                names = ["doc_id", "line", "key", "words", "place", "variant"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                    if words := line_words(lines[number]) if number < len(lines) else []:
+                        rows.append((doc_id, number, _hash(words), len(words), " ".join(words)))
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.string()]
+            columns = list(zip(*rows)) or [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "key", "n", "words"])
 
     per_doc = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    return store(texts.join(per_doc, "doc_id").mapInArrow(each, _VARIANT_SCHEMA), "line-variants")
+    found = store(texts.join(per_doc, "doc_id").mapInArrow(each, _TEXT_SCHEMA), "line-texts")
+    return found.select("key", F.struct("doc_id", "line").alias("first"), "n", "words").dropDuplicates(["key"])
 
 
-def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(``key``, ``near``): the earliest line within one word edit of each different line, if it comes before it."""
-    halves = distinct.select("key", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
-    candidates = halves.join(shared, "half", "left_semi").select("key").distinct()
-    variants = _variants(docs, distinct.join(candidates, "key", "left_semi").select("first.doc_id", "first.line"))
+def _variants(lines: DataFrame) -> DataFrame:
+    """``lines`` with each of their words left out."""
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, line, key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "line", "key", "words"))):
+                words = text.split()
+                rows += [(doc_id, line, key, i, _hash(words[:i] + words[i + 1 :])) for i in range(len(words))]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
+            columns = list(zip(*rows)) or [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "key", "place", "variant"])
+
+    return store(lines.select("first.doc_id", "first.line", "key", "words").mapInArrow(each, _VARIANT_SCHEMA), "line-variants")
+
+
+def _near_short(lines: DataFrame) -> DataFrame:
+    """(``key``, ``near``): earlier lines within one word edit of ``lines``, the earliest among them."""
+    variants = _variants(lines)
     first = F.struct("doc_id", "line").alias("first")
-    lines = variants.where("place = 0").select("key", first, "words").dropDuplicates(["key"])
     gaps = variants.select("variant", "place", F.struct(first, "key").alias("own"))
     earliest = gaps.groupBy("variant", "place").agg(F.min("own").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
     replaced = gaps.join(earliest, ["variant", "place"]).select("own", "other")
@@ -128,8 +210,65 @@ def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         return pd.Series([one_edit_apart(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
 
     other = lines.select(F.col("key").alias("near_key"), F.col("first").alias("near"), F.col("words").alias("near_words"))
-    checked = pairs.join(lines.select("key", "words"), "key").join(other, "near_key").where(verified("words", "near_words"))
-    return checked.groupBy("key").agg(F.min("near").alias("near"))
+    return pairs.join(lines.select("key", "words"), "key").join(other, "near_key").where(verified("words", "near_words")).select("key", "near")
+
+
+def earliest_near(lines: list[list[str]]) -> Iterator[tuple[int, int]]:
+    """Index pairs: each of ``lines`` that has a near copy before it, and the first of these."""
+    ids: dict[str, int] = defaultdict(lambda: len(ids))
+    sizes = np.array([len(words) for words in lines])
+    # An edit changes two of the counts by one at most.
+    counts = np.stack([np.bincount([ids[w] % COUNTERS for w in words], minlength=COUNTERS) for words in lines]).astype(np.int32)
+    for i in range(1, len(lines)):
+        most = np.maximum(1, np.minimum(sizes[:i], sizes[i]) // 10)
+        fits = np.nonzero(np.abs(sizes[:i] - sizes[i]) <= most)[0]
+        fits = fits[np.abs(counts[fits] - counts[i]).sum(1) <= 2 * most[fits]]
+        for j in fits.tolist():
+            if within_edits(lines[i], lines[j], int(most[j])):
+                yield i, j
+                break
+
+
+def _near_long(shared: DataFrame, lines: DataFrame) -> DataFrame:
+    """(``key``, ``near``): earlier near copies of long ``lines`` with ``shared`` keys, the earliest among them.
+
+    Lines with a very common key are dealt out to tiles, and each two tiles meet in one cell.
+    """
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for cell in batch["lines"]:
+                members = sorted((m["first"]["doc_id"], m["first"]["line"], m["key"], m["words"]) for m in cell.as_py())
+                rows += [(members[i][2], *members[j][:2]) for i, j in earliest_near([m[3].split() for m in members])]
+            columns = list(zip(*set(rows))) or [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32()])], ["key", "doc_id", "line"])
+
+    own, tile = F.pmod("key", "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    cells = shared.select("key", "gram", own.alias("own"), tile.alias("tile")).select("key", "gram", F.least("own", "tile").alias("a"), F.greatest("own", "tile").alias("b"))
+    grouped = cells.join(lines, "key").groupBy("gram", "a", "b").agg(F.collect_list(F.struct("first", "key", "words")).alias("lines"))
+    found = grouped.where(F.size("lines") > 1).select("lines").mapInArrow(each, "key bigint, doc_id bigint, line int")
+    return found.select("key", F.struct("doc_id", "line").alias("near"))
+
+
+def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(``key``, ``near``): the earliest near copy of each different line, if it comes before it."""
+    halves = distinct.select("key", F.explode(F.array_distinct("halves")).alias("half"))
+    common = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
+    short = halves.join(common, "half", "left_semi").select("key")
+    group = Window.partitionBy("gram")
+    shorter, longer = F.lag("n").over(group.orderBy("n")), F.lead("n").over(group.orderBy("n"))
+    shared = store(
+        distinct.select("key", "n", F.explode("grams").alias("gram"))
+        .select("key", "n", "gram", shorter.alias("shorter"), longer.alias("longer"), F.ceil(F.count("*").over(group) / TILE).alias("tiles"))
+        .where("n - shorter <= shorter div 10 or longer - n <= n div 10")
+        .select("key", "gram", "tiles"),
+        "line-grams",
+    )
+    candidates = short.union(shared.select("key")).distinct()
+    lines = _texts(docs, distinct.join(candidates, "key", "left_semi").select("first.doc_id", "first.line"))
+    found = _near_short(lines.where(F.col("n") <= LONG)).union(_near_long(shared, lines.where(F.col("n") >= LONG).drop("n")))
+    return found.groupBy("key").agg(F.min("near").alias("near"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -137,13 +276,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     One row per such line: ``doc_id``, ``line`` (from 0) and ``first``, the
     place (``doc_id``, ``line``) of the earliest line that is equal or, from
-    MIN_NEAR_WORDS words, within one word edit. Lines are ordered by document id
-    and place. Blank lines and documents without an id or text are left alone.
+    MIN_NEAR_WORDS words, within one word edit for each ten words of the shorter
+    line, at least one. Lines are ordered by document id and place. Blank lines and documents without an id or text are left alone.
     """
     lines = _lines(docs)
-    distinct = store(
-        lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("halves").alias("halves")), "distinct-lines"
-    )
+    same = [F.first(c).alias(c) for c in ("n", "halves", "grams")]
+    distinct = store(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), *same), "distinct-lines")
     earliest = distinct.join(_near(docs, distinct), "key", "left").select("key", F.least("first", "near").alias("first"))
     place = F.struct("doc_id", "line")
     return lines.join(earliest, "key").where(F.col("first") < place).select("doc_id", "line", "first")

@@ -23,7 +23,7 @@ def brute(docs):
         kept = []
         for line in text.split("\n"):
             words = line.lower().split()
-            near = lambda w: w == words or min(len(w), len(words)) >= 10 and distance(w, words) <= 1
+            near = lambda w: w == words or min(len(w), len(words)) >= 5 and distance(w, words) <= max(1, min(len(w), len(words)) // 10)
             if not words or not any(near(w) for w in seen):
                 kept.append(line)
             if words:
@@ -35,7 +35,7 @@ def brute(docs):
 def test_matches_brute_force(spark):
     rnd = random.Random(8)
     make = lambda n: [rnd.choice(["Élan", "the", "a", "zwei", "x"]) for _ in range(n)]
-    base = [make(n) for n in (1, 3, 9, 10, 11, 12, 15, 40)]
+    base = [make(n) for n in (1, 3, 4, 5, 9, 10, 11, 12, 15, 19, 20, 21, 40)]
     docs = []
     for i in range(80):
         lines = []
@@ -54,6 +54,24 @@ def test_matches_brute_force(spark):
     assert {r.doc_id: r.text for r in got.collect()} == brute(docs)
 
 
+def test_longer_lines_may_differ_in_more_words(spark, monkeypatch):
+    monkeypatch.setattr(ld, "TILE", 3)
+    rnd = random.Random(3)
+    docs = []
+    for n in (*range(19, 33), 44, 57, 60, 99, 110):
+        base = [f"w{rnd.randrange(3000)}" for _ in range(n)]
+        for edits in (0, n // 10 - 1, n // 10, n // 10, n // 10 + 1, n // 10 + 1):
+            words = list(base)
+            for i in reversed(range(edits)):  # evenly spread, so that unchanged runs are as short as can be
+                at, how = (i + 1) * (n + 1) // (edits + 1) - 1, rnd.choice([0, 1, 1, 1, 2])
+                words[at : at + (how > 0)] = [f"new{rnd.randrange(3000)}"] if how < 2 else []
+            docs.append((len(docs), " ".join(words)))
+    got = ld.without_repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string").repartition(4))
+    want = brute(docs)
+    assert {r.doc_id: r.text for r in got.collect()} == want
+    assert sum(not text for text in want.values()) > 40
+
+
 def test_documents_without_an_id_and_empty_tables(spark):
     schema = "doc_id bigint, text string"
     rows = [(None, "same line"), (None, "same line"), (1, "same line"), (2, "same line\nother")]
