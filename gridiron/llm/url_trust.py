@@ -28,6 +28,8 @@ RULES = [
 DAMPING = 0.85
 #: A host is blocked when its distrust exceeds its trust by this much.
 MARGIN = 0.5
+#: Distrust from links counts from this share of a host's mean distrust on.
+FLOOR = 0.01
 MAX_PASSES = 30
 #: Passes end when all scores together change by less than this share.
 TOLERANCE = 1e-3
@@ -90,7 +92,10 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     """Verdict on every row of ``pages`` (``page_id``, ``url``, ``html``); other columns are ignored.
 
     A page that a rule fits gets the longest such rule's verdict. Any other is
-    blocked when its host's distrust exceeds its trust by MARGIN. Seeds are the
+    blocked when its host's distrust exceeds its trust by MARGIN, as they are or
+    weighed against each other: what links pass on is divided among all linked
+    hosts, so only its balance tells a host's company, however many these are.
+    That balance speaks for the share of pages that no rule fits. Seeds are the
     shares of a host's pages that rules allow and block. Rows without a host,
     and hosts that nothing is known of, are allowed. Links inside a host don't count.
     """
@@ -110,7 +115,13 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     known = parsed.groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("distrusted"))
     linked = links.select(F.col("target").alias("host"), F.lit(0.0).alias("trusted"), F.lit(0.0).alias("distrusted"))
     seeds = store(known.union(linked).groupBy("host").agg(F.max("trusted").alias("trusted"), F.max("distrusted").alias("distrusted")), "host-seeds")
-    blocked = host_scores(seeds, store(edges, "host-edges")).where((F.col("distrust") - F.col("trust") > MARGIN) & (F.col("host") != "")).select("host", F.lit("block").alias("by_links"))
+    scores = host_scores(seeds, store(edges, "host-edges")).join(seeds, "host")
+    least = FLOOR * (scores.agg(F.avg("distrust")).first()[0] or 0.0)
+    good, bad = F.greatest(F.col("trust") - F.col("trusted"), F.lit(0.0)), F.col("distrust") - F.col("distrusted")
+    balance = F.when(bad > least, (bad - good) / (bad + good)).otherwise(0.0)
+    weighed = F.col("distrusted") - F.col("trusted") + (1 - F.col("distrusted") - F.col("trusted")) * balance
+    suspect = F.greatest(F.col("distrust") - F.col("trust"), weighed) > MARGIN
+    blocked = scores.where(suspect & (F.col("host") != "")).select("host", F.lit("block").alias("by_links"))
     return parsed.join(blocked, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", "by_links", F.lit("allow")).alias("verdict"))
 
 

@@ -61,3 +61,11 @@ def test_rules_and_links_judge_urls(spark):
         (10, "friend.net", "/", None, "block"), (11, "plain.net", "/a", None, "allow"), (12, "notcom", "/de/", None, "allow"), (12, "notcom", "/de/", None, "allow"),
     ]
     assert url_trust.judged_urls(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
+
+
+def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
+    farm = [(i, f"https://farm{i}.net/", link("bad.com")) for i in range(60)]
+    others = [(100, "https://bad.com/de/1", ""), (101, "https://good.org/", link("bad.com", "liked.net")), (102, "https://liked.net/", ""), (103, "https://alone.net/", link("liked.net"))]
+    got = url_trust.judged_urls(spark.createDataFrame(farm + others, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {*range(60), 100}
