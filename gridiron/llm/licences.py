@@ -94,9 +94,9 @@ class Model:
 
     def family(self, paragraph: str) -> tuple[str, float] | None:
         """Licence family and its chance, or None."""
-        if len(self.words.intersection(paragraph.lower().replace(",", " ").replace(".", " ").split())) < 2:
-            return None  # every notice has more of these words
         found = grams(paragraph)
+        if len(self.words & found) < 2:
+            return None  # every notice has more of these words
         chances = logistic.predict(self.row(found)[None], self.weights)[0]
         best = int(chances[1:].argmax()) + 1
         if chances[best] < self.least or not any(len(n & found) >= CONFIRMED * len(n) for n in self.notices[best]):

@@ -42,7 +42,7 @@ def test_licences_in_the_documents(spark, data_root):
     names = {"Apache License": "apache-2.0", "MIT License": "mit", "GNU General": "gpl", "CC BY-NC": "cc-by-nc", "All rights reserved": "proprietary"}
     want = {(r.doc_id, i): next(names[n] for n in names if n in line) for r in docs.collect() for i, line in enumerate(r.text.split("\n")) if any(n in line for n in names)}
     assert want and got == want
-    for text, name in (("© 2020 X. Licensed under CC BY 4.0. Enjoy!", "cc-by"), ("You need a license to drive, version 2.", None)):
+    for text, name in (("© 2020 X. Licensed under CC BY 4.0. Enjoy!", "cc-by"), ("You need a license to drive, version 2.", None), ("Copyright 2024 Foo (All rights reserved)", "proprietary")):
         found = licences.licence_notices(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
         assert [r.licence for r in found] == ([name] if name else [])
 
