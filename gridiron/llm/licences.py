@@ -5,6 +5,9 @@ paragraph, or none. It is trained on the notices below, whole and in parts, and
 on ordinary paragraphs. The chance from which a family is believed is set on
 ordinary paragraphs that were held out. A family's notices then have to confirm
 it: most n-grams of one must stand in the paragraph.
+
+Notices are often wrapped, also behind comment marks. Lines without a notice of
+their own are therefore read together with those that follow them.
 """
 
 from __future__ import annotations
@@ -63,7 +66,10 @@ _CLASSES = ["", *NOTICES]
 
 def grams(paragraph: str) -> set[str]:
     """Words and pairs of neighbouring words, in lower case."""
-    words = _WORDS.findall(paragraph.lower())
+    return _pairs(_WORDS.findall(paragraph.lower()))
+
+
+def _pairs(words: list[str]) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
@@ -76,6 +82,7 @@ class Model:
         names = sorted(set().union(*(n for own in self.notices for n in own)))
         self.place = {g: i for i, g in enumerate(names)}
         self.words = {g for g in names if " " not in g}
+        self.longest = max(len(_WORDS.findall(n)) for own in NOTICES.values() for n in own)
         held_out, examples = ordinary[::4], [(0, p) for i, p in enumerate(ordinary) if i % 4] + [(0, p) for p in OTHERS] * 20
         for c, family in enumerate(_CLASSES[1:], 1):
             for notice in NOTICES[family]:
@@ -92,9 +99,8 @@ class Model:
         out[[self.place[g] for g in found if g in self.place]] = 1
         return out
 
-    def family(self, paragraph: str) -> tuple[str, float] | None:
-        """Licence family and its chance, or None."""
-        found = grams(paragraph)
+    def family(self, found: set[str]) -> tuple[str, float] | None:
+        """Licence family of a paragraph with the n-grams ``found`` and its chance, or None."""
         if len(self.words & found) < 2:
             return None  # every notice has more of these words
         chances = logistic.predict(self.row(found)[None], self.weights)[0]
@@ -103,11 +109,44 @@ class Model:
             return None
         return _CLASSES[best], float(chances[best])
 
+    def notices_in(self, text: str) -> Iterator[tuple[int, str, float]]:
+        """Line, licence family and chance of each notice, which may run on over adjoining lines."""
+        lines = [_WORDS.findall(line.lower()) for line in text.split("\n")]
+        found = [_pairs(words) for words in lines]
+        single = [self.family(own) for own in found]
+        known = [own & self.place.keys() for own in found]
+        i = 0
+        while i < len(lines):
+            if single[i]:
+                yield i, *single[i]
+            elif wrapped := self._wrapped(i, lines, known, single):
+                end, family = wrapped
+                while i + 1 < end and (later := self._wrapped(i + 1, lines, known, single)) and later[1][0] == family[0]:
+                    i, (end, family) = i + 1, later  # the lines before do not belong to it
+                yield i, *family
+                i = end
+            i += 1
+
+    def _wrapped(self, start: int, lines: list[list[str]], known: list[set[str]], single: list) -> tuple[int, tuple[str, float]] | None:
+        """Last line and family of the notice that runs on from line ``start``, or None."""
+        if not known[start]:
+            return None
+        together, n_words, end = set(known[start]), 0, start + 1
+        while end < len(lines) and lines[end] and not single[end] and n_words < 2 * self.longest:
+            together |= known[end]
+            if (pair := f"{lines[end - 1][-1]} {lines[end][0]}") in self.place:
+                together.add(pair)
+            if any(len(n & together) >= CONFIRMED * len(n) for own in self.notices for n in own) and (family := self.family(together)):
+                return end, family
+            n_words += len(lines[end])
+            end += 1
+        return None
+
 
 def licence_notices(docs: DataFrame) -> DataFrame:
     """Licence notices in ``docs`` (``doc_id``, ``text``); other columns are ignored.
 
-    One row per paragraph (line) with a notice: ``doc_id``, ``paragraph`` (from
+    One row per notice: ``doc_id``, ``paragraph`` (the line it starts in, from
     0), ``licence`` and ``chance``. Repeated rows are reported each time.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
@@ -120,9 +159,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                for number, paragraph in enumerate(text.as_py().split("\n")):
-                    if found := model.family(paragraph):
-                        rows.append((doc_id, number, *found))
+                rows += [(doc_id, *notice) for notice in model.notices_in(text.as_py())]
             columns = list(zip(*rows)) or [[]] * 4
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "paragraph", "licence", "chance"])

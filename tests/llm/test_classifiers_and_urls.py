@@ -47,6 +47,34 @@ def test_licences_in_the_documents(spark, data_root):
         assert [r.licence for r in found] == ([name] if name else [])
 
 
+def test_wrapped_licence_headers(spark, data_root):
+    mit = """The MIT License (MIT)
+
+Copyright (c) 2020 Some One
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+    bsd = """# Copyright (c) 2020, Some One
+# All rights reserved.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice, this"""
+    gpl = """/* A small tool.
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")
+    headers = spark.createDataFrame([(-1, mit), (-2, bsd), (-3, gpl)], "doc_id bigint, text string")
+    got = {(r.doc_id, r.paragraph, r.licence) for r in licences.licence_notices(docs.union(headers)).collect() if r.doc_id < 0}
+    assert got == {(-1, 4, "mit"), (-2, 1, "proprietary"), (-2, 3, "bsd"), (-3, 1, "gpl")}
+
+
 def test_rules_and_links_judge_urls(spark):
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
     pages = [
