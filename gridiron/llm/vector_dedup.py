@@ -33,8 +33,6 @@ LISTS, PROBES = 64, 6
 SUBSPACES, CODES = 16, 256
 #: Vectors in a tile of a list and in a block of queries.
 TILE = 2048
-#: Squared distance allowed for quantisation, beyond that of two linked vectors.
-SLACK = 0.12
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
@@ -75,13 +73,19 @@ def _units(column: pa.Array) -> np.ndarray:
 
 
 def _links(unit_q, ids_q, unit_t, ids_t, codes, centre, books) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of queries and tile members that are linked: codes choose, cosines decide."""
+    """Index pairs of queries and tile members that are linked: codes choose, cosines decide.
+
+    A code may lie as far from a linked query as two linked vectors from each
+    other and its own vector from the code together, so the choice loses no link.
+    """
     parts = np.array_split(unit_q - centre, SUBSPACES, axis=1)
     tables = [((p[:, None] - book) ** 2).sum(2) for p, book in zip(parts, books)]
     distance = np.zeros((len(unit_q), len(unit_t)), np.float32)
     for table, code in zip(tables, codes.T):
         distance += table.astype(np.float32)[:, code]
-    x, y = np.nonzero(distance <= 2 - 2 * MIN_COSINE + SLACK)
+    coded = centre + np.hstack([book[code] for book, code in zip(books, codes.T)])
+    most = np.sqrt(2 - 2 * MIN_COSINE) + np.linalg.norm(unit_t - coded, axis=1)
+    x, y = np.nonzero(distance <= (most**2 + 1e-5).astype(np.float32))
     near = np.concatenate([np.einsum("ij,ij->i", unit_q[x[i : i + 100_000]], unit_t[y[i : i + 100_000]]) for i in range(0, len(x) + 1, 100_000)])
     keep = (near >= MIN_COSINE) & (ids_q[x] != ids_t[y])
     return x[keep], y[keep]

@@ -50,3 +50,15 @@ def test_recall_on_the_tables(spark, data_root):
 
 def test_empty_table(spark):
     assert found(spark, []) == {}
+
+
+def test_recall_of_planted_copies_beyond_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(vd, "SAMPLE", 1000)
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(4000, 256))
+    close = rows[:300] + 0.1 * rng.normal(size=(300, 256))
+    vectors = [(i, v.tolist(), "x") for i, v in enumerate([*rows, *rows[300:600], *close])]
+    df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>, label string").repartition(8)
+    got = {r.vec_id: r.component_id for r in vd.near_duplicate_vectors(df).collect()}
+    assert all(got[4000 + i] == 300 + i for i in range(300))
+    assert np.mean([got[4300 + i] == i for i in range(300)]) > 0.95
