@@ -13,26 +13,25 @@ full text.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import permutations
 from math import factorial
+from operator import and_
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridiron.llm.bitmaps import bits_for, bitmap, is_set
 from gridiron.llm.storage import store
 from gridiron.sources.tables import read_table
 
 #: The filters, by what a text fails them for: few words, few different words,
 #: many capitals, symbols, and being a repeated text.
 FILTERS = "ABCDE"
-#: Slots that a text is counted in, and slots for each text.
+#: Slots that a text is counted in, and slots for each text. From 33 million documents on slots
+#: get scarcer and more texts are shuffled; the result stays the same.
 PROBES, SLOTS_PER_TEXT = 3, 16
-#: Most slots, one bit each (64 MB) when all tasks get them. With more than 33 million
-#: documents the slots fill up and more texts are shuffled; the result stays the same.
-MAX_SLOTS = 1 << 29
-_BLOCK = 32_768  # bits in a value of bitmap_construct_agg
 
 
 def failures() -> list[Column]:
@@ -47,31 +46,20 @@ def failures() -> list[Column]:
     ]
 
 
-def _slots(key: str, size: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(size)) for i in range(PROBES)]
+def _slots(size: int) -> list[Column]:
+    return [F.pmod(F.xxhash64("key", F.lit(i)), F.lit(size)) for i in range(PROBES)]
 
 
 def counting_sketch(keys: DataFrame) -> np.ndarray:
-    """Which slots more than one of the ``key`` values were counted in, one bit for each slot."""
-    size = min(MAX_SLOTS, max(_BLOCK, 1 << (SLOTS_PER_TEXT * keys.count()).bit_length()))
-    counted = keys.select(F.explode(F.array(*_slots("key", size))).alias("slot")).groupBy("slot").count().where("count > 1")
-    place = F.col("slot") % _BLOCK
-    blocks = counted.groupBy((F.col("slot") / _BLOCK).cast("long").alias("block")).agg(F.bitmap_construct_agg(place).alias("bits"))
-    several = np.zeros(size // 8, np.uint8)
-    for block, bits in blocks.toLocalIterator():  # MAX_SLOTS bits at most
-        several[block * _BLOCK // 8 :][: _BLOCK // 8] = np.frombuffer(bits, np.uint8)
-    return several
-
-
-def possible_repeat(sketch: np.ndarray, key: str = "key") -> Column:
-    """Whether a ``key`` shares all its slots, as every repeated one does."""
-
-    @F.pandas_udf("boolean")
-    def all_shared(first: pd.Series, second: pd.Series, third: pd.Series) -> pd.Series:
-        bits = [sketch[s.to_numpy() >> 3] >> (s.to_numpy() & 7).astype(np.uint8) & 1 for s in (first, second, third)]
-        return pd.Series(np.logical_and.reduce(bits).astype(bool))
-
-    return all_shared(*_slots(key, 8 * len(sketch)))
+    """Which slots more than one ``key`` of ``keys`` was counted in, one bit for each slot."""
+    size = bits_for(keys.count(), SLOTS_PER_TEXT)
+    counted = keys.select(F.explode(F.array(*_slots(size))).alias("slot")).groupBy("slot").count()
+    return bitmap(counted.where("count > 1").select("slot"), size)
+
+
+def possible_repeat(sketch: np.ndarray) -> Column:
+    """Whether a row's ``key`` shares all its slots, as every repeated one does."""
+    return reduce(and_, [is_set(sketch, slot) for slot in _slots(8 * len(sketch))])
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:

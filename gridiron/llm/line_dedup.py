@@ -1,23 +1,29 @@
 """Removing repeated lines, exact or with up to a tenth of their words inserted, deleted or replaced.
 
-Different lines of up to LONG words within one word edit of each other are found
-by their deletion neighbourhoods: each line emits itself without each of its
-words, as hashed keys, and lines with equal keys are joined. Two lines that lack
-the same place and are otherwise equal differ in that word alone, so a key's
-earliest line stands for all of them and no pairs within a group are formed.
-A single edit leaves one half of a line as it was, so only lines that share a
-half with another line emit their variants.
-
-Longer lines may differ in more words, but these always leave a run of several
-words as it was. Of every such run the word group with the smallest hash is a
-key, the same one in both lines wherever the run stands. Lines with a common key
-and fitting lengths are compared in order, each until its earliest near copy.
+Lines are hashed word by word, with sums that also give the hash of a line
+without any one of its words.
+
+Lines of up to LONG words may differ in one word. They are found by their
+deletion neighbourhoods: each line emits itself without each of its words as
+hashed keys, and lines with equal keys are joined. Two lines that lack the same
+place and are otherwise equal differ in that word alone, so a key's earliest line
+stands for all of them and no pairs within a group are formed.
+
+Longer lines may differ in more words, and have far too many such variants. But
+some run of words between two edits is always left as it was. Of every run of
+that length the word group with the smallest hash is an anchor, the same one in
+both lines wherever the run stands. Lines with a common anchor are compared by
+length and by counts of their words, eight bytes a line; what passes is tried in
+order, the earliest first, until a near copy is found.
+
+Texts are fetched only for pairs whose edit distance is to be verified.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -26,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridiron.llm.bitmaps import rows_with
 from gridiron.llm.storage import store
 from gridiron.sources.tables import read_table
 
@@ -33,21 +40,18 @@ from gridiron.sources.tables import read_table
 MIN_NEAR_WORDS = 5
 #: From this many words on, two lines may differ in more than one.
 LONG = 20
-#: Words in a group that serves as a key of long lines.
+#: Words in an anchor.
 GRAM = 4
-#: Lines with a common key that are compared at a time, and counters in the word counts that are compared first.
-TILE, COUNTERS = 1000, 32
+#: Lines with a common anchor that are compared at a time.
+TILE = 1000
+#: Candidates of a line that are verified in the first round; each later round takes so many times more.
+TRIED, MORE = 4, 16
+#: Characters of text hashed at once, and pairs of lines compared at once.
+BLOCK, PAIRS = 2 << 20, 1 << 20
 
-_LINE_SCHEMA = "doc_id bigint, line int, key bigint, n int, halves array<bigint>, grams array<bigint>"
-_TEXT_SCHEMA = "doc_id bigint, line int, key bigint, n int, words string"
-_VARIANT_SCHEMA = "doc_id bigint, line int, key bigint, place int, variant bigint"
-
-
-def _hash(words: list[str], tag: str = "") -> int:
-    from xxhash import xxh64_intdigest
-
-    value = xxh64_intdigest((tag + " ".join(words)).encode())
-    return value - (1 << 64) if value >> 63 else value
+_ODD_SPACE = re.compile("[\x85\xa0  -     　]")
+_IS_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def line_words(line: str) -> list[str]:
@@ -55,32 +59,6 @@ def line_words(line: str) -> list[str]:
     return line.lower().split()
 
 
-def _halves(words: list[str]) -> list[int]:
-    """Keys of which lines one word edit apart share at least one.
-
-    A line of n words is cut in the middle; against lines of n - 1 words it is
-    cut where those are, with the middle word left out.
-    """
-    n = len(words)
-    same, shorter = n // 2, (n - 1) // 2
-    return [
-        _hash(words[:same], f"{n} start "),
-        _hash(words[same:], f"{n} end "),
-        _hash(words[:shorter], f"{n - 1} start "),
-        _hash(words[shorter + 1 :], f"{n - 1} end "),
-    ]
-
-
-def one_edit_apart(a: list[str], b: list[str]) -> bool:
-    """Whether ``a`` becomes ``b`` by at most one inserted, deleted or replaced word."""
-    if abs(len(a) - len(b)) > 1:
-        return False
-    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    if len(a) == len(b):
-        return a[i + 1 :] == b[i + 1 :]
-    return a[i + 1 :] == b[i:] if len(a) > len(b) else a[i:] == b[i + 1 :]
-
-
 def allowed_edits(n: int) -> int:
     """Word edits between near copies of which the shorter has ``n`` words."""
     return max(1, n // 10)
@@ -108,6 +86,90 @@ def within_edits(a: list, b: list, most: int) -> bool:
     return False
 
 
+# --- hashing --------------------------------------------------------------
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ values >> np.uint64(32)
+
+
+def _weighed(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values`` times a factor for their place after the nearest of ``starts``, so that a sum tells their order."""
+    powers = np.cumprod(np.full(int(sizes.max(initial=0)), _FACTOR, np.uint64))
+    return values * powers[np.arange(len(values)) - np.repeat(starts, sizes)]
+
+
+class Lines:
+    """Hashed lines with words of some texts: for each its text, number, first word and number of words."""
+
+    def __init__(self, texts: list[str]):
+        joined = "".join(t + "\n" for t in texts).lower()
+        data = np.frombuffer((joined if joined.isascii() else _ODD_SPACE.sub(" ", joined)).encode(), np.uint8)
+        space = _IS_SPACE[data]
+        starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+        in_text = np.array([t.count("\n") + 1 for t in texts], np.int64)
+        edges = np.searchsorted(starts, np.flatnonzero(data == 10))
+        n = np.diff(edges, prepend=0)
+        full = n > 0
+        self.text = np.repeat(np.arange(len(texts)), in_text)[full]
+        self.number = (np.arange(len(n)) - np.repeat(np.cumsum(in_text) - in_text, in_text))[full]
+        self.start, self.n, self.words = (edges - n)[full], n[full], np.empty(0, np.uint64)
+        if len(starts):
+            own = data[starts[0] :].astype(np.uint64) + np.uint64(1)
+            own[space[starts[0] :]] = 0
+            sizes = np.diff(starts, append=len(data))
+            self.words = _mixed(np.add.reduceat(_weighed(own, starts - starts[0], sizes), starts - starts[0]))
+
+    def hashes(self, salt: int = 0) -> np.ndarray:
+        words = _mixed(self.words + np.uint64(salt)) if salt else self.words
+        return np.add.reduceat(_weighed(words, self.start, self.n), self.start) if len(words) else words
+
+    def chosen(self, which: np.ndarray) -> Lines:
+        """The lines that ``which`` marks."""
+        out = object.__new__(Lines)
+        out.text, out.number, out.n = self.text[which], self.number[which], self.n[which]
+        out.words, out.start = self.words[np.repeat(which, self.n)], np.cumsum(out.n) - out.n
+        return out
+
+    def different(self) -> Lines:
+        """Each different line once, where it stands first."""
+        which = np.zeros(len(self.n), bool)
+        which[np.unique(self.hashes(), return_index=True)[1]] = True
+        return self.chosen(which)
+
+    def counts(self) -> np.ndarray:
+        """Words by sixteen classes, each count modulo 16, in one number."""
+        classes = np.repeat(np.arange(len(self.n)), self.n) * 16 + (self.words >> np.uint64(60)).astype(np.int64)
+        table = np.bincount(classes, minlength=16 * len(self.n)).reshape(-1, 16) % 16
+        return (table.astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+
+    def without_each_word(self) -> np.ndarray:
+        """For each word, the hash of its line without it."""
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_weighed(self.words, self.start, self.n))])
+        at = np.arange(len(self.words))
+        before = sums[at] - np.repeat(sums[self.start], self.n)
+        behind = np.repeat(sums[self.start + self.n], self.n) - sums[at + 1]
+        return before + behind * np.uint64(pow(_FACTOR, -1, 1 << 64))
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """(line, anchor) of lines from LONG words on; near copies share at least one."""
+        grams = np.zeros(len(self.words), np.uint64)
+        for i in range(GRAM):
+            grams = grams * np.uint64(_FACTOR) + np.roll(self.words, -i)
+        smallest = grams = _mixed(grams) >> np.uint64(16)  # wide enough: a chance match costs a comparison, no more
+        sizes, kind = np.unique(self.n, return_inverse=True)
+        widths = np.array([_window(int(n)) for n in sizes])[kind]
+        own, place = np.repeat(widths, self.n), np.arange(len(self.words)) - np.repeat(self.start, self.n)
+        found = np.zeros_like(grams)
+        for width in range(1, int(widths.max(initial=0)) + 1):
+            smallest = grams if width == 1 else np.minimum(smallest, np.roll(grams, 1 - width))
+            found = np.where(own == width, smallest, found)
+        fits = place <= np.repeat(self.n, self.n) - GRAM - own + 1
+        new = fits & ((place == 0) | (found != np.roll(found, 1)))
+        return np.repeat(np.arange(len(self.n)), self.n)[new], found[new].view(np.int64)
+
+
 @cache
 def _window(n: int) -> int:
     """How many neighbouring word groups of a line of ``n`` words are sure to stand unchanged in any near copy."""
@@ -115,176 +177,210 @@ def _window(n: int) -> int:
     return min(-(-(m - allowed_edits(m)) // (allowed_edits(m) + 1)) for m in shorter) - GRAM + 1
 
 
-def _grams(lines: list[list[str]]) -> list[np.ndarray]:
-    """Keys of long lines, of which near copies share at least one: the smallest hash in each window."""
-    sizes = np.array([len(words) for words in lines])
-    known = {w: _hash([w]) for w in set().union(*lines)}
-    hashes = np.fromiter((known[w] for words in lines for w in words), np.int64, sizes.sum()).view(np.uint64)
-    grams = np.zeros(len(hashes), np.uint64)
-    for i in range(GRAM):
-        grams = grams * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -i)
-    grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    grams ^= grams >> np.uint64(32)
-    smallest = {1: grams}
-    for width in range(2, max(map(_window, sizes.tolist())) + 1):
-        smallest[width] = np.minimum(smallest[width - 1], np.roll(grams, 1 - width))
-    starts = np.cumsum(sizes) - sizes
-    spans = ((smallest[w], s, s + n - GRAM - w + 2) for s, n in zip(starts.tolist(), sizes.tolist()) for w in [_window(n)])
-    return [np.unique(values[s:e]).view(np.int64) for values, s, e in spans]
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with words of documents with an id: its place, key, number of words and what near copies share."""
+def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines], tuple]) -> DataFrame:
+    """A table of places (``doc_id``, ``line``) and what ``make`` finds there: it returns lines, indices of them and further columns."""
+    names = [f.split()[0] for f in schema.split(", ")]
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, long = [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                for number, line in enumerate(text.as_py().split("\n")):
-                    if words := line_words(line):
-                        n = len(words)
-                        rows.append((doc_id, number, _hash(words), n, _halves(words) if MIN_NEAR_WORDS <= n <= LONG else []))
-                        if n >= LONG:
-                            long.append(words)
-            found = iter(_grams(long) if long else [])
-            grams = [next(found) if row[3] >= LONG else [] for row in rows]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            columns = [*(list(zip(*rows)) or [[]] * 5), grams]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "key", "n", "halves", "grams"])
+            ids, texts, size = batch["doc_id"].to_numpy(), [], 0
+            for i, text in enumerate(batch["text"], 1):
+                texts.append(text.as_py())
+                size += len(texts[-1])
+                if size >= BLOCK or i == len(batch):
+                    lines, of, *columns = make(Lines(texts))
+                    places = [ids[i - len(texts) : i][lines.text[of]], lines.number[of].astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*places, *columns]], names)
+                    texts, size = [], 0
 
     known = docs.where("doc_id is not null and text is not null")
-    return store(known.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, _LINE_SCHEMA), "lines")
+    return known.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, schema)
 
 
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of the ``wanted`` lines (``doc_id``, ``line``), each key once."""
+def _all(lines: Lines) -> tuple:
+    keys = [lines.hashes(salt).view(np.int64) for salt in (0, 1)]
+    return lines, np.arange(len(lines.n)), *keys, lines.n.astype(np.int32), lines.counts().view(np.int64)
 
-    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, numbers in zip(batch["doc_id"].to_pylist(), batch["text"], batch["lines"].to_pylist()):
-                lines = text.as_py().split("\n")
-                for number in numbers:
-                    if words := line_words(lines[number]) if number < len(lines) else []:
-                        rows.append((doc_id, number, _hash(words), len(words), " ".join(words)))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.string()]
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "key", "n", "words"])
 
-    per_doc = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    found = store(texts.join(per_doc, "doc_id").mapInArrow(each, _TEXT_SCHEMA), "line-texts")
-    return found.select("key", F.struct("doc_id", "line").alias("first"), "n", "words").dropDuplicates(["key"])
+def _variants(lines: Lines) -> tuple:
+    lines = lines.different()
+    lines = lines.chosen((lines.n >= MIN_NEAR_WORDS) & (lines.n <= LONG))
+    whole = np.flatnonzero(lines.n < LONG)
+    of, gap = np.repeat(np.arange(len(lines.n)), lines.n), np.arange(len(lines.words)) - np.repeat(lines.start, lines.n)
+    keys = np.concatenate([lines.without_each_word(), lines.hashes()[whole]])
+    return lines, np.concatenate([of, whole]), keys.view(np.int64), np.concatenate([gap, np.full(len(whole), -1)]).astype(np.int32)
 
 
-def _variants(lines: DataFrame) -> DataFrame:
-    """``lines`` with each of their words left out."""
+def _anchors(lines: Lines) -> tuple:
+    lines = lines.different()
+    lines = lines.chosen(lines.n >= LONG)
+    of, anchors = lines.anchors()
+    return lines, of, lines.n[of].astype(np.int32), anchors
 
-    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, line, key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "line", "key", "words"))):
-                words = text.split()
-                rows += [(doc_id, line, key, i, _hash(words[:i] + words[i + 1 :])) for i in range(len(words))]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "key", "place", "variant"])
-
-    return store(lines.select("first.doc_id", "first.line", "key", "words").mapInArrow(each, _VARIANT_SCHEMA), "line-variants")
-
-
-def _near_short(lines: DataFrame) -> DataFrame:
-    """(``key``, ``near``): earlier lines within one word edit of ``lines``, the earliest among them."""
-    variants = _variants(lines)
-    first = F.struct("doc_id", "line").alias("first")
-    gaps = variants.select("variant", "place", F.struct(first, "key").alias("own"))
-    earliest = gaps.groupBy("variant", "place").agg(F.min("own").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    replaced = gaps.join(earliest, ["variant", "place"]).select("own", "other")
-    shorter = variants.where("place = 0").select(F.col("key").alias("variant"), F.struct(first, "key").alias("other"))
-    inserted = gaps.join(shorter, "variant").select("own", "other")
-    pairs = replaced.union(inserted).select(F.greatest("own", "other").alias("own"), F.least("own", "other").alias("other"))
-    pairs = pairs.where("own.first > other.first").select("own.key", F.col("other.key").alias("near_key")).distinct()
 
-    @F.pandas_udf("boolean")
-    def verified(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([one_edit_apart(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
+# --- near copies ----------------------------------------------------------
 
-    other = lines.select(F.col("key").alias("near_key"), F.col("first").alias("near"), F.col("words").alias("near_words"))
-    return pairs.join(lines.select("key", "words"), "key").join(other, "near_key").where(verified("words", "near_words")).select("key", "near")
 
+def _short_pairs(docs: DataFrame) -> DataFrame:
+    """(``own``, ``other``): lines with an earlier one that lacks a word, has one more or another one in its place."""
+    place = F.struct("doc_id", "line")
+    gaps = store(_each_line(docs, "doc_id bigint, line int, variant bigint, gap int", _variants), "line-variants")
+    earliest = gaps.groupBy("variant", "gap").agg(F.min(place).alias("other"), F.max(place).alias("last"))
+    replaced = gaps.join(earliest.where("gap >= 0 and other != last"), ["variant", "gap"]).select(place.alias("own"), "other")
+    shorter = earliest.where("gap = -1").select("variant", "other")
+    inserted = gaps.where("gap >= 0").join(shorter, "variant").select(place.alias("own"), "other")
+    pairs = replaced.union(inserted).where("own != other")
+    return pairs.select(F.greatest("own", "other").alias("own"), F.least("own", "other").alias("other"))
 
-def earliest_near(lines: list[list[str]]) -> Iterator[tuple[int, int]]:
-    """Index pairs: each of ``lines`` that has a near copy before it, and the first of these."""
-    ids: dict[str, int] = defaultdict(lambda: len(ids))
-    sizes = np.array([len(words) for words in lines])
-    # An edit changes two of the counts by one at most.
-    counts = np.stack([np.bincount([ids[w] % COUNTERS for w in words], minlength=COUNTERS) for words in lines]).astype(np.int32)
-    for i in range(1, len(lines)):
-        most = np.maximum(1, np.minimum(sizes[:i], sizes[i]) // 10)
-        fits = np.nonzero(np.abs(sizes[:i] - sizes[i]) <= most)[0]
-        fits = fits[np.abs(counts[fits] - counts[i]).sum(1) <= 2 * most[fits]]
-        for j in fits.tolist():
-            if within_edits(lines[i], lines[j], int(most[j])):
-                yield i, j
-                break
 
+def _long_members(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Different long lines with an anchor that a line of fitting length shares, dealt out to cells.
 
-def _near_long(shared: DataFrame, lines: DataFrame) -> DataFrame:
-    """(``key``, ``near``): earlier near copies of long ``lines`` with ``shared`` keys, the earliest among them.
+    Lines with a very common anchor are dealt out to tiles, and each two tiles meet in one cell.
+    """
+    group = Window.partitionBy("anchor")
+    shorter, longer = F.lag("n").over(group.orderBy("n")), F.lead("n").over(group.orderBy("n"))
+    shared = (
+        _each_line(docs, "doc_id bigint, line int, n int, anchor bigint", _anchors)
+        .select("doc_id", "line", "n", "anchor", shorter.alias("shorter"), longer.alias("longer"), F.ceil(F.count("*").over(group) / TILE).alias("tiles"))
+        .where("n - shorter <= shorter div 10 or longer - n <= n div 10")
+        .select("doc_id", "line", "anchor", "tiles")
+    )
+    own, tile = F.pmod(F.xxhash64("doc_id", "line"), "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    members = store(shared, "line-anchors").join(distinct.select("first.*", "n", "counts"), ["doc_id", "line"])
+    cells = members.select("doc_id", "line", "n", "counts", "anchor", own.alias("own"), tile.alias("tile"))
+    return store(cells.select("doc_id", "line", "n", "counts", "anchor", F.least("own", "tile").alias("a"), F.greatest("own", "tile").alias("b")), "line-cells")
 
-    Lines with a very common key are dealt out to tiles, and each two tiles meet in one cell.
+
+def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of rows with equal ``group``, the later row first, that may be within the allowed edits.
+
+    Rows lie by group. An edit changes two of the counts by one at most.
     """
+    first = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
+    before = np.arange(len(group)) - np.repeat(first, np.diff(first, append=len(group)))
+    ends = np.cumsum(before)
+    table = (counts[:, None] >> np.arange(0, 64, 4, dtype=np.uint64) & np.uint64(15)).astype(np.int8)
+    start = 0
+    while start < len(group):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS, "right")))
+        several = before[start:stop]
+        own = np.repeat(np.arange(start, stop), several)
+        other = np.arange(len(own)) - np.repeat(np.cumsum(several) - several, several) + np.repeat(np.arange(start, stop) - several, several)
+        most = np.minimum(n[own], n[other]) // 10
+        fits = np.abs(n[own] - n[other]) <= most
+        own, other, most = own[fits], other[fits], most[fits]
+        apart = (table[own] - table[other]) & 15
+        fits = np.minimum(apart, 16 - apart).sum(axis=1) <= 2 * most
+        yield own[fits], other[fits]
+        start = stop
+
+
+def _long_pairs(cells: DataFrame, tried: int) -> DataFrame:
+    """(``own``, ``other``, ``cut``): for each line and cell the ``tried`` earliest lines that may be near copies, and whether there were more."""
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        doc, line = table["doc_id"].to_numpy(), table["line"].to_numpy()
+        keys = np.stack([table[c].to_numpy() for c in ("anchor", "a", "b")])
+        group = np.cumsum(np.any(np.diff(keys, axis=1, prepend=keys[:, :1]) != 0, axis=0))
+        found = list(likely_pairs(group, table["n"].to_numpy(), table["counts"].to_numpy().view(np.uint64)))
+        own, other = (np.concatenate(x) for x in zip(*found))
+        rank = np.arange(len(own)) - np.searchsorted(own, own)
+        own, other, rank = (x[rank < tried] for x in (own, other, rank))
+        of = lambda at: pa.StructArray.from_arrays([pa.array(doc[at]), pa.array(line[at])], ["doc_id", "line"])
+        return pa.RecordBatch.from_arrays([of(own), of(other), pa.array(rank == tried - 1)], ["own", "other", "cut"])
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.concat_tables([held, pa.Table.from_batches([batch])]) if held else pa.Table.from_batches([batch])
+            anchors = held["anchor"].to_numpy()
+            done = int(np.flatnonzero(np.diff(anchors, prepend=anchors[:1]))[-1:].sum())  # the last anchor may go on
+            if done:
+                yield pairs(held.slice(0, done))
+                held = held.slice(done)
+        if held:
+            yield pairs(held)
+
+    place = "struct<doc_id:bigint,line:int>"
+    dealt = cells.repartition("anchor", "a", "b").sortWithinPartitions("anchor", "a", "b", "doc_id", "line")
+    found = dealt.mapInArrow(each, f"own {place}, other {place}, cut boolean")
+    return found.groupBy("own", "other").agg(F.max("cut").alias("cut"))
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` of places whose lines are within the allowed edits."""
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for cell in batch["lines"]:
-                members = sorted((m["first"]["doc_id"], m["first"]["line"], m["key"], m["words"]) for m in cell.as_py())
-                rows += [(members[i][2], *members[j][:2]) for i, j in earliest_near([m[3].split() for m in members])]
-            columns = list(zip(*set(rows))) or [[]] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32()])], ["key", "doc_id", "line"])
+            ids, numbers, found = [], [], []
+            for doc_id, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["lines"].to_pylist()):
+                lines = text.as_py().split("\n")
+                wanted = [i for i in wanted if i < len(lines)]
+                ids += [doc_id] * len(wanted)
+                numbers += wanted
+                found += [" ".join(line_words(lines[i])) for i in wanted]
+            columns = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(found, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "words"])
 
-    own, tile = F.pmod("key", "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    cells = shared.select("key", "gram", own.alias("own"), tile.alias("tile")).select("key", "gram", F.least("own", "tile").alias("a"), F.greatest("own", "tile").alias("b"))
-    grouped = cells.join(lines, "key").groupBy("gram", "a", "b").agg(F.collect_list(F.struct("first", "key", "words")).alias("lines"))
-    found = grouped.where(F.size("lines") > 1).select("lines").mapInArrow(each, "key bigint, doc_id bigint, line int")
-    return found.select("key", F.struct("doc_id", "line").alias("near"))
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series) -> pd.Series:
+        lines = ((x.split(), y.split()) for x, y in zip(a, b))
+        return pd.Series([min(len(x), len(y)) >= MIN_NEAR_WORDS and within_edits(x, y, allowed_edits(min(len(x), len(y)))) for x, y in lines], dtype=bool)
+
+    wanted = pairs.select(F.explode(F.array("own", "other")).alias("at")).select("at.*").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    wanted = store(wanted, "wanted-lines")
+    texts = rows_with(docs.select(F.col("doc_id").cast("long"), "text").where("text is not null"), wanted, "doc_id")
+    words = store(texts.join(wanted, "doc_id").mapInArrow(fetch, "doc_id bigint, line int, words string"), "line-texts")
+    at = F.struct("doc_id", "line")
+    words = words.dropDuplicates(["doc_id", "line"])
+    of_own, of_other = words.select(at.alias("own"), F.col("words").alias("a")), words.select(at.alias("other"), F.col("words").alias("b"))
+    return store(pairs.select("own", "other").join(of_own, "own").join(of_other, "other").where(near("a", "b")).select("own", "other"), "near-lines")
 
 
 def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(``key``, ``near``): the earliest near copy of each different line, if it comes before it."""
-    halves = distinct.select("key", F.explode(F.array_distinct("halves")).alias("half"))
-    common = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
-    short = halves.join(common, "half", "left_semi").select("key")
-    group = Window.partitionBy("gram")
-    shorter, longer = F.lag("n").over(group.orderBy("n")), F.lead("n").over(group.orderBy("n"))
-    shared = store(
-        distinct.select("key", "n", F.explode("grams").alias("gram"))
-        .select("key", "n", "gram", shorter.alias("shorter"), longer.alias("longer"), F.ceil(F.count("*").over(group) / TILE).alias("tiles"))
-        .where("n - shorter <= shorter div 10 or longer - n <= n div 10")
-        .select("key", "gram", "tiles"),
-        "line-grams",
-    )
-    candidates = short.union(shared.select("key")).distinct()
-    lines = _texts(docs, distinct.join(candidates, "key", "left_semi").select("first.doc_id", "first.line"))
-    found = _near_short(lines.where(F.col("n") <= LONG)).union(_near_long(shared, lines.where(F.col("n") >= LONG).drop("n")))
-    return found.groupBy("key").agg(F.min("near").alias("near"))
+    """(``first``, ``near``): the earliest near copy of each different line, if one comes before it."""
+    first = F.col("own").alias("first")
+    cells = _long_members(docs, distinct)
+    short = _short_pairs(docs).join(distinct.select(F.col("first").alias("own")), "own", "left_semi").distinct()
+    likely, tried, found = _long_pairs(cells, TRIED).unionByName(short.withColumn("cut", F.lit(False))), TRIED, []
+    while True:
+        likely = store(likely, "likely-lines")
+        found.append(_verified(docs, likely).groupBy(first).agg(F.min("other").alias("near")))
+        # Where candidates were cut off, a near copy may follow before the one that was found.
+        cut = likely.where("cut").groupBy(first).agg(F.min("other").alias("upto"))
+        left = cut.join(found[-1], "first", "left").where("near is null or near > upto").select("first.*")
+        left = store(left, "lines-left")
+        if left.isEmpty():
+            break
+        tried *= MORE
+        open_cells = cells.join(left, ["doc_id", "line"]).select("anchor", "a", "b").distinct()
+        again = _long_pairs(cells.join(open_cells, ["anchor", "a", "b"]), tried)
+        likely = again.join(left.select(F.struct("doc_id", "line").alias("own")), "own", "left_semi")
+    merged = found[0]
+    for more in found[1:]:
+        merged = merged.union(more)
+    return merged.groupBy("first").agg(F.min("near").alias("near"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines of ``docs`` that an earlier line repeats.
+    """Lines of ``docs`` (``doc_id``, ``text``) that an earlier line repeats; other columns are ignored.
 
     One row per such line: ``doc_id``, ``line`` (from 0) and ``first``, the
     place (``doc_id``, ``line``) of the earliest line that is equal or, from
     MIN_NEAR_WORDS words, within one word edit for each ten words of the shorter
-    line, at least one. Lines are ordered by document id and place. Blank lines and documents without an id or text are left alone.
+    line, at least one. Lines are ordered by document id and place. Blank lines
+    and documents without an id or text are left alone; long texts are read
+    whole. Rows that repeat an id count as one document with the lines of all,
+    and lines at the same place of it do not repeat each other. An empty table
+    gives no rows.
     """
-    lines = _lines(docs)
-    same = [F.first(c).alias(c) for c in ("n", "halves", "grams")]
-    distinct = store(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), *same), "distinct-lines")
-    earliest = distinct.join(_near(docs, distinct), "key", "left").select("key", F.least("first", "near").alias("first"))
+    lines = store(_each_line(docs, "doc_id bigint, line int, key bigint, check bigint, n int, counts bigint", _all), "lines")
     place = F.struct("doc_id", "line")
-    return lines.join(earliest, "key").where(F.col("first") < place).select("doc_id", "line", "first")
+    summary = [F.min(place).alias("first"), F.first("n").alias("n"), F.first("counts").alias("counts")]
+    distinct = store(lines.groupBy("key", "check").agg(*summary), "distinct-lines")
+    earliest = distinct.join(_near(docs, distinct), "first", "left").select("key", "check", F.least("first", "near").alias("first"))
+    return lines.join(earliest, ["key", "check"]).where(F.col("first") < place).select("doc_id", "line", "first")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -50,8 +50,7 @@ def test_matches_filters_applied_in_turn(spark, monkeypatch):
     docs, marks = spark.createDataFrame(rows, DOCS).repartition(4), spark.createDataFrame(labels, LABELS)
     want = brute(rows, [x for x in labels if x[0] is not None])
     assert {(r.part, r.filter_order, r.step): tuple(r)[3:] for r in fa.filter_audit(docs, marks).collect()} == want
-    monkeypatch.setattr(fa, "MAX_SLOTS", fa._BLOCK)  # a full sketch only has more texts compared
-    monkeypatch.setattr(fa, "possible_repeat", lambda *_: fa.F.lit(True))
+    monkeypatch.setattr(fa, "possible_repeat", lambda *_: fa.F.lit(True))  # a full sketch only has more texts compared
     assert {(r.part, r.filter_order, r.step): tuple(r)[3:] for r in fa.filter_audit(docs, marks).collect()} == want
 
 

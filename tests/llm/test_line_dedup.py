@@ -55,7 +55,8 @@ def test_matches_brute_force(spark):
 
 
 def test_longer_lines_may_differ_in_more_words(spark, monkeypatch):
-    monkeypatch.setattr(ld, "TILE", 3)
+    for name, value in {"TILE": 3, "TRIED": 1, "MORE": 2, "PAIRS": 5}.items():
+        monkeypatch.setattr(ld, name, value)
     rnd = random.Random(3)
     docs = []
     for n in (*range(19, 33), 44, 57, 60, 99, 110):
@@ -78,3 +79,18 @@ def test_documents_without_an_id_and_empty_tables(spark):
     got = ld.without_repeated_lines(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "same line"), (0, "same line"), (1, "same line"), (2, "other")]
     assert ld.without_repeated_lines(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_repeated_ids_count_as_one_document(spark):
+    rows = [(1, "one\ntwo"), (1, "one\ntwo"), (2, "two\nthree"), (2, "other\nlast")]
+    got = ld.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(tuple(r)[:2] for r in got) == [(1, "one\ntwo"), (1, "one\ntwo"), (2, "last"), (2, "three")]
+
+
+def test_lines_are_hashed_by_their_words():
+    texts = ["Ein  Wort\n\n a\tb\x1c c\u2003d ", "", "a B c D\nein wort x", " "]
+    lines = ld.Lines(texts)
+    assert list(zip(lines.text, lines.number, lines.n)) == [(0, 0, 2), (0, 2, 4), (2, 0, 4), (2, 1, 3)]
+    hashes = lines.hashes()
+    assert hashes[1] == hashes[2] and len(set(hashes)) == 3
+    assert lines.without_each_word()[-1] == hashes[0]
