@@ -45,7 +45,7 @@ GRAM = 4
 #: Lines with a common anchor that are compared at a time.
 TILE = 1000
 #: Candidates of a line that are verified in the first round; each later round takes so many times more.
-TRIED, MORE = 4, 16
+TRIED, MORE = 1, 16
 #: Characters of text hashed at once, and pairs of lines compared at once.
 BLOCK, PAIRS = 2 << 20, 1 << 20
 
@@ -97,7 +97,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def _weighed(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``values`` times a factor for their place after the nearest of ``starts``, so that a sum tells their order."""
     powers = np.cumprod(np.full(int(sizes.max(initial=0)), _FACTOR, np.uint64))
-    return values * powers[np.arange(len(values)) - np.repeat(starts, sizes)]
+    return values * powers[np.arange(len(values), dtype=np.int32) - np.repeat(starts.astype(np.int32), sizes)]
 
 
 class Lines:
@@ -190,7 +190,7 @@ def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines], tuple]) ->
                 if size >= BLOCK or i == len(batch):
                     lines, of, *columns = make(Lines(texts))
                     places = [ids[i - len(texts) : i][lines.text[of]], lines.number[of].astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*places, *columns]], names)
+                    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in [*places, *columns]], names)
                     texts, size = [], 0
 
     known = docs.where("doc_id is not null and text is not null")
@@ -199,66 +199,54 @@ def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines], tuple]) ->
 
 def _all(lines: Lines) -> tuple:
     keys = [lines.hashes(salt).view(np.int64) for salt in (0, 1)]
-    return lines, np.arange(len(lines.n)), *keys, lines.n.astype(np.int32), lines.counts().view(np.int64)
-
-
-def _variants(lines: Lines) -> tuple:
-    lines = lines.different()
-    lines = lines.chosen((lines.n >= MIN_NEAR_WORDS) & (lines.n <= LONG))
-    whole = np.flatnonzero(lines.n < LONG)
-    of, gap = np.repeat(np.arange(len(lines.n)), lines.n), np.arange(len(lines.words)) - np.repeat(lines.start, lines.n)
-    keys = np.concatenate([lines.without_each_word(), lines.hashes()[whole]])
-    return lines, np.concatenate([of, whole]), keys.view(np.int64), np.concatenate([gap, np.full(len(whole), -1)]).astype(np.int32)
+    short = (lines.n >= MIN_NEAR_WORDS) & (lines.n <= LONG)
+    edges = np.concatenate([[0], np.cumsum(np.where(short, lines.n, 0))]).astype(np.int32)
+    variants = pa.ListArray.from_arrays(pa.array(edges), pa.array(lines.chosen(short).without_each_word().view(np.int64)))
+    return lines, np.arange(len(lines.n)), *keys, lines.n.astype(np.int32), lines.counts().view(np.int64), variants
 
 
 def _anchors(lines: Lines) -> tuple:
     lines = lines.different()
     lines = lines.chosen(lines.n >= LONG)
-    of, anchors = lines.anchors()
-    return lines, of, lines.n[of].astype(np.int32), anchors
+    return lines, *lines.anchors()
 
 
 # --- near copies ----------------------------------------------------------
 
 
-def _short_pairs(docs: DataFrame) -> DataFrame:
+def _short_pairs(distinct: DataFrame) -> DataFrame:
     """(``own``, ``other``): lines with an earlier one that lacks a word, has one more or another one in its place."""
-    place = F.struct("doc_id", "line")
-    gaps = store(_each_line(docs, "doc_id bigint, line int, variant bigint, gap int", _variants), "line-variants")
-    earliest = gaps.groupBy("variant", "gap").agg(F.min(place).alias("other"), F.max(place).alias("last"))
-    replaced = gaps.join(earliest.where("gap >= 0 and other != last"), ["variant", "gap"]).select(place.alias("own"), "other")
-    shorter = earliest.where("gap = -1").select("variant", "other")
-    inserted = gaps.where("gap >= 0").join(shorter, "variant").select(place.alias("own"), "other")
-    pairs = replaced.union(inserted).where("own != other")
-    return pairs.select(F.greatest("own", "other").alias("own"), F.least("own", "other").alias("other"))
+    gaps = distinct.select(F.col("first").alias("own"), F.posexplode("variants").alias("gap", "variant"))
+    earliest = gaps.groupBy("variant", "gap").agg(F.min("own").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    replaced = gaps.join(earliest, ["variant", "gap"]).select("own", "other")
+    shorter = distinct.where(F.col("n").between(MIN_NEAR_WORDS, LONG - 1)).select(F.col("key").alias("variant"), F.col("first").alias("other"))
+    pairs = replaced.union(gaps.join(shorter, "variant").select("own", "other")).where("own != other")
+    return pairs.select(F.greatest("own", "other").alias("own"), F.least("own", "other").alias("other")).distinct()
 
 
-def _long_members(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Different long lines with an anchor that a line of fitting length shares, dealt out to cells.
+def _long_cells(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Different long lines with an anchor that another line shares, dealt out to cells.
 
     Lines with a very common anchor are dealt out to tiles, and each two tiles meet in one cell.
     """
-    group = Window.partitionBy("anchor")
-    shorter, longer = F.lag("n").over(group.orderBy("n")), F.lead("n").over(group.orderBy("n"))
-    shared = (
-        _each_line(docs, "doc_id bigint, line int, n int, anchor bigint", _anchors)
-        .select("doc_id", "line", "n", "anchor", shorter.alias("shorter"), longer.alias("longer"), F.ceil(F.count("*").over(group) / TILE).alias("tiles"))
-        .where("n - shorter <= shorter div 10 or longer - n <= n div 10")
-        .select("doc_id", "line", "anchor", "tiles")
-    )
+    several = F.count("*").over(Window.partitionBy("anchor"))
+    shared = _each_line(docs, "doc_id bigint, line int, anchor bigint", _anchors).withColumn("n", several).where("n > 1")
+    shared = store(shared.select("doc_id", "line", "anchor", F.ceil(F.col("n") / TILE).alias("tiles")), "line-anchors")
     own, tile = F.pmod(F.xxhash64("doc_id", "line"), "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    members = store(shared, "line-anchors").join(distinct.select("first.*", "n", "counts"), ["doc_id", "line"])
+    members = shared.join(distinct.where(F.col("n") >= LONG).select("first.*", "n", "counts"), ["doc_id", "line"])
     cells = members.select("doc_id", "line", "n", "counts", "anchor", own.alias("own"), tile.alias("tile"))
     return store(cells.select("doc_id", "line", "n", "counts", "anchor", F.least("own", "tile").alias("a"), F.greatest("own", "tile").alias("b")), "line-cells")
 
 
-def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of rows with equal ``group``, the later row first, that may be within the allowed edits.
+def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of an ``asked`` row and one before it with equal ``group`` that may be within the allowed edits.
 
     Rows lie by group. An edit changes two of the counts by one at most.
     """
     first = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
-    before = np.arange(len(group)) - np.repeat(first, np.diff(first, append=len(group)))
+    begins = np.repeat(first, np.diff(first, append=len(group)))
+    before = np.arange(len(group)) - begins
+    before[~asked] = 0
     ends = np.cumsum(before)
     table = (counts[:, None] >> np.arange(0, 64, 4, dtype=np.uint64) & np.uint64(15)).astype(np.int8)
     start = 0
@@ -266,7 +254,7 @@ def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray) -> Iterat
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS, "right")))
         several = before[start:stop]
         own = np.repeat(np.arange(start, stop), several)
-        other = np.arange(len(own)) - np.repeat(np.cumsum(several) - several, several) + np.repeat(np.arange(start, stop) - several, several)
+        other = np.arange(len(own)) - np.repeat(np.cumsum(several) - several, several) + np.repeat(begins[start:stop], several)
         most = np.minimum(n[own], n[other]) // 10
         fits = np.abs(n[own] - n[other]) <= most
         own, other, most = own[fits], other[fits], most[fits]
@@ -277,18 +265,19 @@ def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray) -> Iterat
 
 
 def _long_pairs(cells: DataFrame, tried: int) -> DataFrame:
-    """(``own``, ``other``, ``cut``): for each line and cell the ``tried`` earliest lines that may be near copies, and whether there were more."""
+    """(``own``, ``other``, ``cut``): for each ``asked`` line and cell the ``tried`` earliest lines that may be near copies, and whether there were more."""
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         doc, line = table["doc_id"].to_numpy(), table["line"].to_numpy()
         keys = np.stack([table[c].to_numpy() for c in ("anchor", "a", "b")])
         group = np.cumsum(np.any(np.diff(keys, axis=1, prepend=keys[:, :1]) != 0, axis=0))
-        found = list(likely_pairs(group, table["n"].to_numpy(), table["counts"].to_numpy().view(np.uint64)))
+        asked = table["asked"].to_numpy()
+        found = list(likely_pairs(group, table["n"].to_numpy(), table["counts"].to_numpy().view(np.uint64), asked))
         own, other = (np.concatenate(x) for x in zip(*found))
-        rank = np.arange(len(own)) - np.searchsorted(own, own)
-        own, other, rank = (x[rank < tried] for x in (own, other, rank))
+        rank, more = np.arange(len(own)) - np.searchsorted(own, own), np.searchsorted(own, own, "right") - np.arange(len(own)) > 1
+        own, other, cut = (x[rank < tried] for x in (own, other, more & (rank == tried - 1)))
         of = lambda at: pa.StructArray.from_arrays([pa.array(doc[at]), pa.array(line[at])], ["doc_id", "line"])
-        return pa.RecordBatch.from_arrays([of(own), of(other), pa.array(rank == tried - 1)], ["own", "other", "cut"])
+        return pa.RecordBatch.from_arrays([of(own), of(other), pa.array(cut)], ["own", "other", "cut"])
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -341,9 +330,8 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(``first``, ``near``): the earliest near copy of each different line, if one comes before it."""
     first = F.col("own").alias("first")
-    cells = _long_members(docs, distinct)
-    short = _short_pairs(docs).join(distinct.select(F.col("first").alias("own")), "own", "left_semi").distinct()
-    likely, tried, found = _long_pairs(cells, TRIED).unionByName(short.withColumn("cut", F.lit(False))), TRIED, []
+    cells, tried, found = _long_cells(docs, distinct), TRIED, []
+    likely = _long_pairs(cells.withColumn("asked", F.lit(True)), tried).unionByName(_short_pairs(distinct).withColumn("cut", F.lit(False)))
     while True:
         likely = store(likely, "likely-lines")
         found.append(_verified(docs, likely).groupBy(first).agg(F.min("other").alias("near")))
@@ -355,8 +343,8 @@ def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
             break
         tried *= MORE
         open_cells = cells.join(left, ["doc_id", "line"]).select("anchor", "a", "b").distinct()
-        again = _long_pairs(cells.join(open_cells, ["anchor", "a", "b"]), tried)
-        likely = again.join(left.select(F.struct("doc_id", "line").alias("own")), "own", "left_semi")
+        asked = cells.join(open_cells, ["anchor", "a", "b"]).join(left.withColumn("asked", F.lit(True)), ["doc_id", "line"], "left")
+        likely = _long_pairs(asked.fillna(False, "asked"), tried)
     merged = found[0]
     for more in found[1:]:
         merged = merged.union(more)
@@ -375,9 +363,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     and lines at the same place of it do not repeat each other. An empty table
     gives no rows.
     """
-    lines = store(_each_line(docs, "doc_id bigint, line int, key bigint, check bigint, n int, counts bigint", _all), "lines")
+    lines = store(_each_line(docs, "doc_id bigint, line int, key bigint, check bigint, n int, counts bigint, variants array<bigint>", _all), "lines")
     place = F.struct("doc_id", "line")
-    summary = [F.min(place).alias("first"), F.first("n").alias("n"), F.first("counts").alias("counts")]
+    summary = [F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "counts", "variants")]]
     distinct = store(lines.groupBy("key", "check").agg(*summary), "distinct-lines")
     earliest = distinct.join(_near(docs, distinct), "first", "left").select("key", "check", F.least("first", "near").alias("first"))
     return lines.join(earliest, ["key", "check"]).where(F.col("first") < place).select("doc_id", "line", "first")
