@@ -13,7 +13,7 @@ Longer lines may differ in more words, and have far too many such variants. But
 some run of words between two edits is always left as it was. Of every run of
 that length the word group with the smallest hash is an anchor, the same one in
 both lines wherever the run stands. Lines with a common anchor are compared by
-length and by counts of their words, eight bytes a line; what passes is tried in
+length and by counts of their words, sixteen bytes a line; what passes is tried in
 order, the earliest first, until a near copy is found.
 
 Texts are fetched only for pairs whose edit distance is to be verified.
@@ -22,7 +22,7 @@ Texts are fetched only for pairs whose edit distance is to be verified.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
@@ -86,6 +86,16 @@ def within_edits(a: list, b: list, most: int) -> bool:
     return False
 
 
+def near_copies(a: list[str], b: list[str]) -> bool:
+    """Whether two lines are within the edits that their length allows."""
+    shorter = min(len(a), len(b))
+    most = allowed_edits(shorter)
+    # An edit makes up for one word that only one of the lines has, or for one of each.
+    if shorter < MIN_NEAR_WORDS or max((Counter(a) - Counter(b)).total(), (Counter(b) - Counter(a)).total()) > most:
+        return False
+    return within_edits(a, b, most)
+
+
 # --- hashing --------------------------------------------------------------
 
 
@@ -139,10 +149,10 @@ class Lines:
         return self.chosen(which)
 
     def counts(self) -> np.ndarray:
-        """Words by sixteen classes, each count modulo 16, in one number."""
-        classes = np.repeat(np.arange(len(self.n)), self.n) * 16 + (self.words >> np.uint64(60)).astype(np.int64)
-        table = np.bincount(classes, minlength=16 * len(self.n)).reshape(-1, 16) % 16
-        return (table.astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+        """Words by 32 classes, each count modulo 16, in two numbers for each line."""
+        classes = np.repeat(np.arange(len(self.n)), self.n) * 32 + (self.words >> np.uint64(59)).astype(np.int64)
+        table = np.bincount(classes, minlength=32 * len(self.n)).reshape(-1, 2, 16) % 16
+        return (table.astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
 
     def without_each_word(self) -> np.ndarray:
         """For each word, the hash of its line without it."""
@@ -183,6 +193,7 @@ def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines], tuple]) ->
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by("doc_id")  # of equal lines in a block, the earliest speaks for all
             ids, texts, size = batch["doc_id"].to_numpy(), [], 0
             for i, text in enumerate(batch["text"], 1):
                 texts.append(text.as_py())
@@ -202,7 +213,7 @@ def _all(lines: Lines) -> tuple:
     short = (lines.n >= MIN_NEAR_WORDS) & (lines.n <= LONG)
     edges = np.concatenate([[0], np.cumsum(np.where(short, lines.n, 0))]).astype(np.int32)
     variants = pa.ListArray.from_arrays(pa.array(edges), pa.array(lines.chosen(short).without_each_word().view(np.int64)))
-    return lines, np.arange(len(lines.n)), *keys, lines.n.astype(np.int32), lines.counts().view(np.int64), variants
+    return lines, np.arange(len(lines.n)), *keys, lines.n.astype(np.int32), *lines.counts().view(np.int64).T.copy(), variants
 
 
 def _anchors(lines: Lines) -> tuple:
@@ -233,9 +244,9 @@ def _long_cells(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = _each_line(docs, "doc_id bigint, line int, anchor bigint", _anchors).withColumn("n", several).where("n > 1")
     shared = store(shared.select("doc_id", "line", "anchor", F.ceil(F.col("n") / TILE).alias("tiles")), "line-anchors")
     own, tile = F.pmod(F.xxhash64("doc_id", "line"), "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    members = shared.join(distinct.where(F.col("n") >= LONG).select("first.*", "n", "counts"), ["doc_id", "line"])
-    cells = members.select("doc_id", "line", "n", "counts", "anchor", own.alias("own"), tile.alias("tile"))
-    return store(cells.select("doc_id", "line", "n", "counts", "anchor", F.least("own", "tile").alias("a"), F.greatest("own", "tile").alias("b")), "line-cells")
+    members = shared.join(distinct.where(F.col("n") >= LONG).select("first.*", "n", "counts", "more_counts"), ["doc_id", "line"])
+    cells = members.select("doc_id", "line", "n", "counts", "more_counts", "anchor", own.alias("own"), tile.alias("tile"))
+    return store(cells.select("doc_id", "line", "n", "counts", "more_counts", "anchor", F.least("own", "tile").alias("a"), F.greatest("own", "tile").alias("b")), "line-cells")
 
 
 def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -248,7 +259,7 @@ def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, asked: np
     before = np.arange(len(group)) - begins
     before[~asked] = 0
     ends = np.cumsum(before)
-    table = (counts[:, None] >> np.arange(0, 64, 4, dtype=np.uint64) & np.uint64(15)).astype(np.int8)
+    table = (counts[:, :, None] >> np.arange(0, 64, 4, dtype=np.uint64) & np.uint64(15)).astype(np.int8).reshape(len(counts), -1)
     start = 0
     while start < len(group):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS, "right")))
@@ -272,7 +283,7 @@ def _long_pairs(cells: DataFrame, tried: int) -> DataFrame:
         keys = np.stack([table[c].to_numpy() for c in ("anchor", "a", "b")])
         group = np.cumsum(np.any(np.diff(keys, axis=1, prepend=keys[:, :1]) != 0, axis=0))
         asked = table["asked"].to_numpy()
-        found = list(likely_pairs(group, table["n"].to_numpy(), table["counts"].to_numpy().view(np.uint64), asked))
+        found = list(likely_pairs(group, table["n"].to_numpy(), np.stack([table[c].to_numpy().view(np.uint64) for c in ("counts", "more_counts")], axis=1), asked))
         own, other = (np.concatenate(x) for x in zip(*found))
         rank, more = np.arange(len(own)) - np.searchsorted(own, own), np.searchsorted(own, own, "right") - np.arange(len(own)) > 1
         own, other, cut = (x[rank < tried] for x in (own, other, more & (rank == tried - 1)))
@@ -314,8 +325,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        lines = ((x.split(), y.split()) for x, y in zip(a, b))
-        return pd.Series([min(len(x), len(y)) >= MIN_NEAR_WORDS and within_edits(x, y, allowed_edits(min(len(x), len(y)))) for x, y in lines], dtype=bool)
+        return pd.Series([near_copies(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
 
     wanted = pairs.select(F.explode(F.array("own", "other")).alias("at")).select("at.*").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     wanted = store(wanted, "wanted-lines")
@@ -344,7 +354,8 @@ def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         tried *= MORE
         open_cells = cells.join(left, ["doc_id", "line"]).select("anchor", "a", "b").distinct()
         asked = cells.join(open_cells, ["anchor", "a", "b"]).join(left.withColumn("asked", F.lit(True)), ["doc_id", "line"], "left")
-        likely = _long_pairs(asked.fillna(False, "asked"), tried)
+        # Stored, so that no partitioning of these joins stands in for the one that keeps cells together.
+        likely = _long_pairs(store(asked.fillna(False, "asked"), "open-cells"), tried)
     merged = found[0]
     for more in found[1:]:
         merged = merged.union(more)
@@ -363,9 +374,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     and lines at the same place of it do not repeat each other. An empty table
     gives no rows.
     """
-    lines = store(_each_line(docs, "doc_id bigint, line int, key bigint, check bigint, n int, counts bigint, variants array<bigint>", _all), "lines")
+    lines = store(_each_line(docs, "doc_id bigint, line int, key bigint, check bigint, n int, counts bigint, more_counts bigint, variants array<bigint>", _all), "lines")
     place = F.struct("doc_id", "line")
-    summary = [F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "counts", "variants")]]
+    summary = [F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "counts", "more_counts", "variants")]]
     distinct = store(lines.groupBy("key", "check").agg(*summary), "distinct-lines")
     earliest = distinct.join(_near(docs, distinct), "first", "left").select("key", "check", F.least("first", "near").alias("first"))
     return lines.join(earliest, ["key", "check"]).where(F.col("first") < place).select("doc_id", "line", "first")

@@ -87,6 +87,13 @@ def test_repeated_ids_count_as_one_document(spark):
     assert sorted(tuple(r)[:2] for r in got) == [(1, "one\ntwo"), (1, "one\ntwo"), (2, "last"), (2, "three")]
 
 
+def test_order_of_rows_does_not_matter(spark):
+    words = [f"w{i}" for i in range(30)]
+    rows = [(9, " ".join(words)), (5, " ".join(["new", *words])), (3, " ".join(words)), (4, "x " + " ".join(words[1:]))]
+    got = ld.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.first.doc_id) for r in got) == [(4, 3), (5, 3), (9, 3)]
+
+
 def test_lines_are_hashed_by_their_words():
     texts = ["Ein  Wort\n\n a\tb\x1c c\u2003d ", "", "a B c D\nein wort x", " "]
     lines = ld.Lines(texts)
