@@ -37,7 +37,7 @@ SEGMENT_BYTES = 16 << 20
 BLOCK_WORDS = 1_000_000
 
 INDEX_SCHEMA = "segment bigint, term string, positions array<int>, doc_ids array<bigint>"
-FOUND_SCHEMA = "doc_id bigint, n_words bigint, spans array<struct<from:int,to:int>>, item_ids array<bigint>"
+FOUND_SCHEMA = "segment bigint, place int, doc_id bigint, n_words bigint, spans array<struct<from:int,to:int>>, item_ids array<bigint>"
 
 # Lower-cases A-Z, keeps a-z, 0-9 and everything beyond ASCII, and blanks the rest.
 _FOLD = bytes(
@@ -177,6 +177,8 @@ def _search(index: DataFrame, block: list[tuple[int, list[bytes]]], size: int, s
                 begin, doc = stop, doc + 1
         return pa.table(
             {
+                "segment": pa.array(np.full(n, segment["segment"][0].as_py())),
+                "place": pa.array(np.arange(n, dtype=np.int32)),
                 "doc_id": doc_ids,
                 "n_words": pa.array(np.diff(bounds), pa.int64()),
                 "spans": pa.array(spans, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))),
@@ -202,11 +204,13 @@ def find_phrases(index: DataFrame, items: DataFrame, size: int = WINDOW, slop: i
     """
     found = [_search(index, block, size, slop) for block in _blocks(items)]
     if len(found) == 1:
-        return found[0]
+        return found[0].drop("segment", "place")
     merged = found[0]
     for more in found[1:]:
         merged = merged.union(more)
-    merged = merged.groupBy("doc_id", "n_words").agg(
+    merged = merged.groupBy("segment", "place").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.first("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"),
     )
@@ -215,7 +219,7 @@ def find_phrases(index: DataFrame, items: DataFrame, size: int = WINDOW, slop: i
              then concat(slice(done, 1, size(done) - 1), array(named_struct(
                   'from', element_at(done, -1).from, 'to', greatest(s.to, element_at(done, -1).to))))
              else concat(done, array(s)) end)"""
-    return merged.withColumn("spans", F.expr(join_spans)).withColumn("item_ids", F.array_sort("item_ids"))
+    return merged.drop("segment", "place").withColumn("spans", F.expr(join_spans)).withColumn("item_ids", F.array_sort("item_ids"))
 
 
 def contamination(found: DataFrame, hit_share: int = HIT_SHARE) -> DataFrame:
@@ -232,7 +236,12 @@ def contamination(found: DataFrame, hit_share: int = HIT_SHARE) -> DataFrame:
 
 
 def benchmark_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Contamination of every row of ``docs`` by the benchmark ``items``."""
+    """Contamination of every row of ``docs`` by the benchmark ``items``.
+
+    Rows that repeat an id or lack one each have their own row. A null or empty
+    text has no words and is not contaminated; long texts are searched whole.
+    An empty table gives no rows.
+    """
     return contamination(find_phrases(build_index(docs), items))
 
 

@@ -28,7 +28,7 @@ RULES = [
 DAMPING = 0.85
 #: A host is blocked when its distrust exceeds its trust by this much.
 MARGIN = 0.5
-#: Distrust from links counts from this share of a host's mean distrust on.
+#: Distrust of the hosts that a host links to counts from here on, on average; 1 is a host with blocked pages only.
 FLOOR = 0.01
 MAX_PASSES = 30
 #: Passes end when all scores together change by less than this share.
@@ -91,13 +91,15 @@ def host_scores(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """Verdict on every row of ``pages`` (``page_id``, ``url``, ``html``); other columns are ignored.
 
-    A page that a rule fits gets the longest such rule's verdict. Any other is
+    A page that a rule fits gets the longest such rule's verdict, of equally long
+    ones that of the last. Any other is
     blocked when its host's distrust exceeds its trust by MARGIN, as they are or
-    weighed against each other: what links pass on is divided among all linked
-    hosts, so only its balance tells a host's company, however many these are.
+    weighed against each other: the mean distrust of the hosts that it links to
+    against the mean trust of those that link to it, however many these are.
     That balance speaks for the share of pages that no rule fits. Seeds are the
     shares of a host's pages that rules allow and block. Rows without a host,
     and hosts that nothing is known of, are allowed. Links inside a host don't count.
+    Repeated rows are judged alike; an empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     sites = F.transform(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)), _lower)
@@ -115,10 +117,15 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     known = parsed.groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("distrusted"))
     linked = links.select(F.col("target").alias("host"), F.lit(0.0).alias("trusted"), F.lit(0.0).alias("distrusted"))
     seeds = store(known.union(linked).groupBy("host").agg(F.max("trusted").alias("trusted"), F.max("distrusted").alias("distrusted")), "host-seeds")
-    scores = host_scores(seeds, store(edges, "host-edges")).join(seeds, "host")
-    least = FLOOR * (scores.agg(F.avg("distrust")).first()[0] or 0.0)
-    good, bad = F.greatest(F.col("trust") - F.col("trusted"), F.lit(0.0)), F.col("distrust") - F.col("distrusted")
-    balance = F.when(bad > least, (bad - good) / (bad + good)).otherwise(0.0)
+    edges = store(edges, "host-edges")
+    scores = host_scores(seeds, edges).join(seeds, "host")
+    # Divided by the shares it came with, what links pass on is the mean of the linked hosts, however many share in it.
+    out_of = edges.groupBy(F.col("source").alias("host")).agg(F.sum("back").alias("backs"))
+    into = edges.groupBy(F.col("target").alias("host")).agg(F.sum("share").alias("shares"))
+    scores = scores.join(out_of, "host", "left").join(into, "host", "left")
+    passed = lambda score, seed, by: F.coalesce(F.greatest(F.col(score) - F.col(seed), F.lit(0.0)) / F.col(by), F.lit(0.0))
+    good, bad = passed("trust", "trusted", "shares"), passed("distrust", "distrusted", "backs")
+    balance = F.when(bad > FLOOR, (bad - good) / (bad + good)).otherwise(0.0)
     weighed = F.col("distrusted") - F.col("trusted") + (1 - F.col("distrusted") - F.col("trusted")) * balance
     suspect = F.greatest(F.col("distrust") - F.col("trust"), weighed) > MARGIN
     blocked = scores.where(suspect & (F.col("host") != "")).select("host", F.lit("block").alias("by_links"))

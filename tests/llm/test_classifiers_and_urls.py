@@ -97,3 +97,18 @@ def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
     others = [(100, "https://bad.com/de/1", ""), (101, "https://good.org/", link("bad.com", "liked.net")), (102, "https://liked.net/", ""), (103, "https://alone.net/", link("liked.net"))]
     got = url_trust.judged_urls(spark.createDataFrame(farm + others, "page_id bigint, url string, html string")).collect()
     assert {r.page_id for r in got if r.verdict == "block"} == {*range(60), 100}
+
+
+def test_large_link_farms_are_blocked_among_many_blocked_hosts(spark):
+    farm = [(i, f"https://farm{i}.net/", '<a href="https://bad.com/">x</a>') for i in range(400)]
+    blocked = [(1000 + i, f"https://bad{i}.com/de/{i}", "") for i in range(100)]
+    others = [(2000, "https://bad.com/de/1", ""), (2001, "https://fine.net/", '<a href="https://liked.net/">x</a>'), (2002, "https://liked.net/", "")]
+    got = url_trust.judged_urls(spark.createDataFrame(farm + blocked + others, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "allow"} == {2001, 2002}
+
+
+def test_last_of_equally_long_rules_wins(spark):
+    pages = spark.createDataFrame([(1, "https://a.com/x/", "")], "page_id bigint, url string, html string")
+    rules = [("allow", "a.com", "/x/"), ("block", "a.com", "/x/")]
+    assert [url_trust.judged_urls(pages, r).first().verdict for r in (rules, rules[::-1])] == ["block", "allow"]
+    assert url_trust.judged_urls(pages.where("page_id > 1")).collect() == []

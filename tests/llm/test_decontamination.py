@@ -73,3 +73,14 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     (row,) = dc.benchmark_contamination(docs, items).collect()
     assert (row.n_words, row.n_hit, row.n_items, row.contaminated) == (2, 0, 0, False)
+
+
+def test_large_benchmarks_keep_every_row_apart(spark, monkeypatch):
+    phrase = " ".join(f"w{i}" for i in range(13))
+    docs = [(7, phrase), (7, phrase), (7, "other " * 13), (None, phrase), (None, "other " * 13), (8, None)]
+    df = spark.createDataFrame([(*d, "x") for d in docs], DOCS).coalesce(1)
+    items = spark.createDataFrame([(1, phrase, "x"), (2, "no match here", "x"), (3, phrase + " w13", "x")], ITEMS)
+    want = sorted(map(str, dc.benchmark_contamination(df, items).collect()))
+    monkeypatch.setattr(dc, "BLOCK_WORDS", 1)
+    assert sorted(map(str, dc.benchmark_contamination(df, items).collect())) == want
+    assert len(want) == len(docs) and sum("contaminated=True" in r for r in want) == 3
