@@ -149,10 +149,10 @@ class Lines:
         return self.chosen(which)
 
     def counts(self) -> np.ndarray:
-        """Words by 32 classes, each count modulo 16, in two numbers for each line."""
-        classes = np.repeat(np.arange(len(self.n)), self.n) * 32 + (self.words >> np.uint64(59)).astype(np.int64)
-        table = np.bincount(classes, minlength=32 * len(self.n)).reshape(-1, 2, 16) % 16
-        return (table.astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+        """Words by 64 classes, each count modulo 4, in two numbers for each line."""
+        classes = np.repeat(np.arange(len(self.n)), self.n) * 64 + (self.words >> np.uint64(58)).astype(np.int64)
+        table = np.bincount(classes, minlength=64 * len(self.n)).reshape(-1, 2, 32) % 4
+        return (table.astype(np.uint64) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
 
     def without_each_word(self) -> np.ndarray:
         """For each word, the hash of its line without it."""
@@ -259,7 +259,7 @@ def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, asked: np
     before = np.arange(len(group)) - begins
     before[~asked] = 0
     ends = np.cumsum(before)
-    table = (counts[:, :, None] >> np.arange(0, 64, 4, dtype=np.uint64) & np.uint64(15)).astype(np.int8).reshape(len(counts), -1)
+    table = (counts[:, :, None] >> np.arange(0, 64, 2, dtype=np.uint64) & np.uint64(3)).astype(np.int8).reshape(len(counts), -1)
     start = 0
     while start < len(group):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS, "right")))
@@ -269,8 +269,8 @@ def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, asked: np
         most = np.minimum(n[own], n[other]) // 10
         fits = np.abs(n[own] - n[other]) <= most
         own, other, most = own[fits], other[fits], most[fits]
-        apart = (table[own] - table[other]) & 15
-        fits = np.minimum(apart, 16 - apart).sum(axis=1) <= 2 * most
+        apart = (table[own] - table[other]) & 3
+        fits = np.minimum(apart, 4 - apart).sum(axis=1) <= 2 * most
         yield own[fits], other[fits]
         start = stop
 
@@ -355,7 +355,9 @@ def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         open_cells = cells.join(left, ["doc_id", "line"]).select("anchor", "a", "b").distinct()
         asked = cells.join(open_cells, ["anchor", "a", "b"]).join(left.withColumn("asked", F.lit(True)), ["doc_id", "line"], "left")
         # Stored, so that no partitioning of these joins stands in for the one that keeps cells together.
-        likely = _long_pairs(store(asked.fillna(False, "asked"), "open-cells"), tried)
+        cells = store(asked.fillna(False, "asked"), "open-cells")
+        likely = _long_pairs(cells, tried)
+        cells = cells.drop("asked")
     merged = found[0]
     for more in found[1:]:
         merged = merged.union(more)
