@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.llm import logistic
+from gridiron.llm.storage import hashed_sample
 from gridiron.sources.tables import read_table
 
 #: Usual notices of each licence family.
@@ -150,7 +151,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     0), ``licence`` and ``chance``. Repeated rows are reported each time.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    ordinary = docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("t"), F.xxhash64("doc_id").alias("h")).orderBy("h").limit(SAMPLE).collect()
+    ordinary = hashed_sample(docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("t")), "doc_id", SAMPLE).collect()
     lines = [max(r.t.split("\n"), key=len) for r in ordinary]
     sure = [n for own in NOTICES.values() for n in own]
     model = Model([x for x in lines if not any(n in x for n in sure)])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.llm.components import connected_components, forest
-from gridiron.llm.storage import store
+from gridiron.llm.storage import hashed_sample, store
 from gridiron.sources.tables import read_table
 
 MIN_COSINE = 0.98
@@ -98,12 +98,14 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     MIN_COSINE. One row per vector: ``vec_id``, ``n_links``, ``component_id``
     (smallest id that links reach) and ``kept`` (whether that is its own). Null
     or zero vectors, those with null or non-finite components and those without
-    a label have no links. Ids tell vectors apart. Vectors have one dimension.
+    a label have no links. Ids tell vectors apart: rows that share one don't link
+    with each other, and each shows the links of all of them. Vectors have one
+    dimension. An empty table gives no rows.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = vectors.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    sample = usable.orderBy(F.xxhash64("vec_id")).select("embedding").limit(SAMPLE).toPandas()
+    sample = hashed_sample(usable, "vec_id", SAMPLE).select("embedding").toPandas()
     found = "vec_id bigint, n_links bigint, other bigint"
     if sample.empty:
         links = vectors.sparkSession.createDataFrame([], found)
@@ -121,7 +123,11 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _search(usable: DataFrame, coarse: np.ndarray, books: np.ndarray, found: str) -> DataFrame:
-    """Visit the lists: rows with a query's number of links in a tile, and rows with links of a spanning forest."""
+    """Visit the lists: rows with a vector's number of links in a tile, and rows with links of a spanning forest.
+
+    A query counts the links that it finds. It also counts them for the other
+    vector if that one doesn't visit the query's own list, and so can't find them.
+    """
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +142,7 @@ def _search(usable: DataFrame, coarse: np.ndarray, books: np.ndarray, found: str
 
     label = usable.schema["label"].dataType.simpleString()
     placed = store(usable.mapInArrow(place, f"vec_id bigint, label {label}, unit binary, codes binary, lists array<int>"), "vector-codes")
-    visits = placed.select("label", "vec_id", "unit", F.explode("lists").alias("list"))
+    visits = placed.select("label", "vec_id", "unit", F.col("lists")[0].alias("home"), F.explode("lists").alias("list"))
     members = placed.withColumn("list", F.col("lists")[0])
 
     def pieces(rows: DataFrame, *columns: str) -> DataFrame:
@@ -144,21 +150,22 @@ def _search(usable: DataFrame, coarse: np.ndarray, books: np.ndarray, found: str
         piece = F.pmod(F.xxhash64("vec_id"), "n")
         return rows.join(sizes, ["label", "list"]).groupBy("label", "list", piece.alias("piece")).agg(*[F.collect_list(c).alias(c) for c in columns])
 
-    tiles = pieces(members, "vec_id", "unit", "codes").drop("piece")
-    blocks = pieces(visits, "vec_id", "unit").select("label", "list", F.col("vec_id").alias("query_id"), F.col("unit").alias("query"))
+    tiles = pieces(members, "vec_id", "unit", "codes", "lists").drop("piece")
+    blocks = pieces(visits, "vec_id", "unit", "home").select("label", "list", F.col("vec_id").alias("query_id"), F.col("unit").alias("query"), "home")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = lambda cell, kind: np.frombuffer(b"".join(cell.as_py()), kind).reshape(len(cell), -1)
         for batch in batches:
-            for number, *cells in zip(*(batch[c] for c in ("list", "query_id", "query", "vec_id", "unit", "codes"))):
-                ids_q, ids_t = (np.array(cells[i].as_py(), np.int64) for i in (0, 2))
-                unit_q, unit_t, codes = matrix(cells[1], np.float64), matrix(cells[3], np.float64), matrix(cells[4], np.uint8)
+            for number, *cells in zip(*(batch[c] for c in ("list", "query_id", "query", "home", "vec_id", "unit", "codes", "lists"))):
+                ids_q, home, ids_t, visited = (np.array(cells[i].as_py(), np.int64) for i in (0, 2, 3, 6))
+                unit_q, unit_t, codes = matrix(cells[1], np.float64), matrix(cells[4], np.float64), matrix(cells[5], np.uint8)
                 for i in range(0, len(ids_q), 256):
                     own = ids_q[i : i + 256]
                     x, y = _links(unit_q[i : i + 256], own, unit_t, ids_t, codes, coarse[number.as_py()], books)
-                    several = np.bincount(x, minlength=len(own))
+                    unseen = y[~(visited[y] == home[i : i + 256][x][:, None]).any(axis=1)]
+                    several = np.concatenate([np.bincount(x, minlength=len(own)), np.bincount(unseen, minlength=len(ids_t))])
                     tree = list(forest(zip(own[x].tolist(), ids_t[y].tolist())))
-                    ids = np.concatenate([own[several > 0], np.array([a for a, _ in tree], np.int64)])
+                    ids = np.concatenate([np.concatenate([own, ids_t])[several > 0], np.array([a for a, _ in tree], np.int64)])
                     numbers = np.concatenate([several[several > 0], np.zeros(len(tree), np.int64)])
                     others = [None] * int((several > 0).sum()) + [b for _, b in tree]
                     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(numbers), pa.array(others, pa.int64())], ["vec_id", "n_links", "other"])

@@ -62,3 +62,21 @@ def test_recall_of_planted_copies_beyond_the_sample(spark, monkeypatch):
     got = {r.vec_id: r.component_id for r in vd.near_duplicate_vectors(df).collect()}
     assert all(got[4000 + i] == 300 + i for i in range(300))
     assert np.mean([got[4300 + i] == i for i in range(300)]) > 0.95
+
+
+def test_both_ends_of_a_link_count_it_when_few_lists_are_visited(spark, monkeypatch):
+    monkeypatch.setattr(vd, "PROBES", 2)
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(3000, 64))
+    close = rows + 0.18 * rng.normal(size=rows.shape)
+    got = found(spark, [(i, v.tolist(), 1) for i, v in enumerate([*rows, *close])])
+    ends = [(got[i].n_links, got[3000 + i].n_links) for i in range(3000)]
+    assert all(a == b for a, b in ends) and sum(a for a, _ in ends) > 1000
+
+
+def test_repeated_ids_do_not_link_with_each_other(spark):
+    rng = np.random.default_rng(9)
+    a, b = rng.normal(size=(2, 64)).tolist()
+    df = spark.createDataFrame([(1, a, 0), (1, a, 0), (2, a, 0), (3, b, 0)], "vec_id bigint, embedding array<double>, label int")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in vd.near_duplicate_vectors(df).collect())
+    assert got == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
