@@ -38,7 +38,7 @@ def passer_names(plays: DataFrame) -> DataFrame:
 
 
 def run_passer_names(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the display names where other reports can read them, and return them."""
+    """Store the display names where other reports can read them (by ``read_stored``), and return them."""
     if out_dir is None:
         out_dir = posixpath.join(shared_dir(spark), "passer-names", hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
     return replace_table(passer_names(load_plays(spark, tables_dir)), out_dir, "passer-names", [])

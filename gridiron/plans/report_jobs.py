@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridiron import schemas
 from gridiron.operators.storage import materialize
 from gridiron.plans import publish, reports, team_metrics
 from gridiron.session import shared_dir
@@ -206,16 +207,18 @@ def run_all_reports_by_season(spark: SparkSession, tables_dir: str, out_dir: str
 def season_reports_from_store(spark: SparkSession, tables_dir: str, season: int | None = None, store_dir: str | None = None) -> DataFrame:
     """Store one season's landed feeds lastingly, then publish that season's reports from the store.
 
-    ``season`` is by default the latest in the landed plays. Only this season
-    is replaced in the stored plays, participation and charting, and only its
+    ``season`` is by default the latest in the landed plays, or in the stored
+    ones if no plays have landed. Only this season is replaced in the stored plays, participation and charting, and only its
     partition is read for the reports. A feed that hasn't landed keeps its
     stored season. Documents go to ``<store_dir>/documents``.
     """
     if store_dir is None:
         store_dir = posixpath.join(shared_dir(spark), "seasons", hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
-    if season is None:
-        season = load_plays(spark, tables_dir).agg(F.max("season")).first()[0]
     stores = {name: posixpath.join(store_dir, name) for name in ("plays", "participation", "charting")}
+    if season is None:
+        landed = ingest.landed_feed(spark, table_path(tables_dir, "plays"), schemas.PLAYS, "plays")
+        plays = spark.read.parquet(stores["plays"]) if landed is None else landed
+        season = plays.agg(F.max("season")).first()[0]
     ingest.ingest_plays_season(spark, table_path(tables_dir, "plays"), stores["plays"], season)
     ingest.ingest_participation_season(spark, table_path(tables_dir, "participation"), stores["participation"], season)
     ingest.ingest_charting_season(spark, table_path(tables_dir, "charting"), stores["charting"], season)

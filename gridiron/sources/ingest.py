@@ -22,7 +22,7 @@ from gridiron.functions import epa_or_null, game_key_season
 from gridiron.sources.tables import typed
 
 
-def _landing(spark: SparkSession, landing_path: str, schema: T.StructType, what: str) -> DataFrame | None:
+def landed_feed(spark: SparkSession, landing_path: str, schema: T.StructType, what: str) -> DataFrame | None:
     """The landed file read by name with ``schema``'s types, or None if absent."""
     try:
         raw = spark.read.parquet(landing_path)
@@ -48,7 +48,7 @@ def ingest_season(
     ``season`` column). Returns False, leaving the store unchanged, when the
     landing file is missing.
     """
-    landed = _landing(spark, landing_path, schema, what)
+    landed = landed_feed(spark, landing_path, schema, what)
     if landed is None:
         return False
     rows = prepare(landed).where(F.col("season") == F.lit(season))

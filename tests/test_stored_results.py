@@ -2,9 +2,10 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from gridiron.operators.storage import replace_table
+from gridiron.operators.storage import read_stored, replace_table
 from gridiron.plans import corrections, participation_analytics, publish, quality, report_jobs
 from gridiron.sources.tables import load_plays
 from gridiron.streaming.sources import stream_table
@@ -26,7 +27,41 @@ def test_a_failed_rerun_leaves_the_stored_table(spark, tmp_path):
         replace_table(broken, folder, "t", ["season"])
     except Exception as error:
         assert "stop" in str(error)
-    assert spark.read.parquet(folder).count() == 5
+    assert read_stored(spark, folder).count() == 5
+
+
+def test_a_stored_table_changes_only_when_its_new_rows_are_complete(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "table")
+    old = replace_table(spark.range(5).withColumn("season", F.lit("2020")), folder, "t", ["season"])
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:  # all rows are written, but the version isn't named yet
+        m.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError):
+            replace_table(spark.range(9).withColumn("season", F.lit("2021")), folder, "t", ["season"])
+    assert read_stored(spark, folder).count() == 5
+    doubled = read_stored(spark, folder).unionByName(old)
+    assert replace_table(doubled, folder, "t", ["season"]).count() == 10
+    assert old.count() == 5 and read_stored(spark, folder).schema["season"].dataType.simpleString() == "string"
+    replace_table(doubled.where("id < 0"), folder, "t", ["season"])
+    assert read_stored(spark, folder).count() == 0
+
+
+def test_a_partition_is_written_as_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 40).withColumn("season", (F.col("id") % 10).cast("int"))
+    assert len(replace_table(rows, str(tmp_path / "t"), "t", ["season"]).inputFiles()) <= 20
+
+
+def test_season_reports_without_a_landed_play_file(spark, sf0001, tmp_path):
+    store, landing = str(tmp_path / "store"), tmp_path / "landing"
+    landing.mkdir()
+    first = report_jobs.season_reports_from_store(spark, sf0001, store_dir=store).collect()
+    for name in ("teams", "charting"):
+        (landing / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    again = report_jobs.season_reports_from_store(spark, str(landing), store_dir=store).collect()
+    assert first and sorted(map(str, again)) == sorted(map(str, first))
 
 
 def test_runs_over_different_tables_do_not_disturb_each_other(spark, sf0001, sf001):
@@ -40,7 +75,7 @@ def test_clean_plays_keep_nan(spark, sf0001, tmp_path):
     quality.run_play_row_quarantine(spark, sf0001, str(tmp_path))
     nan = lambda df: df.where(F.isnan("epa")).count()
     given = load_plays(spark, sf0001, keep_nan=True)
-    stored = spark.read.parquet(str(tmp_path / "clean"))
+    stored = read_stored(spark, str(tmp_path / "clean"))
     assert nan(stored) > 0 and nan(stored) <= nan(given)
 
 
