@@ -17,6 +17,7 @@ from gridiron.functions.columns import (
     rate,
     side_column,
     success,
+    trimmed,
     zero_as_null,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "rate",
     "side_column",
     "success",
+    "trimmed",
     "zero_as_null",
 ]

@@ -84,7 +84,12 @@ def player_ids(players: str | Column) -> Column:
     return F.filter(F.transform(F.split(c, ";"), lambda p: F.trim(p)), lambda p: p != "")
 
 
+def trimmed(c: Column) -> Column:
+    """Text with outer white space removed."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def normalized_personnel(personnel: str | Column) -> Column:
     """Personnel text with outer space removed and each comma followed by one space."""
     c = F.col(personnel) if isinstance(personnel, str) else personnel
-    return F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s*,\s*", ", ")
+    return F.regexp_replace(trimmed(c), r"\s*,\s*", ", ")

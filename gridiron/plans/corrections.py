@@ -99,6 +99,11 @@ def merge_corrections(store: DataFrame, updates: DataFrame) -> DataFrame:
     and the feed's revisions is latest, and merging the same feed twice
     changes nothing. Keys new to the table are inserted.
     """
+    return merge_with_conflicts(store, updates).drop("conflict")
+
+
+def merge_with_conflicts(store: DataFrame, updates: DataFrame) -> DataFrame:
+    """``merge_corrections`` with a flag ``conflict``: no revision settles which of a play's differing rows is right."""
     cols = list(REVISED_COLUMNS)
     stored = store.select(
         *KEY, *cols,
@@ -108,13 +113,14 @@ def merge_corrections(store: DataFrame, updates: DataFrame) -> DataFrame:
     )
     feed = updates.select(*KEY, *cols, "update_id", "released_at", F.lit(True).alias("_revised"))
     candidates = stored.unionByName(feed)
-    pick = F.max(F.struct("_revised", "released_at", "update_id", *cols)).alias("_row")
-    merged = candidates.groupBy(*KEY).agg(pick)
+    row = F.struct("_revised", "released_at", "update_id", *cols)
+    merged = candidates.groupBy(*KEY).agg(F.max(row).alias("_row"), F.min(row).alias("_least"))
     return merged.select(
         *KEY,
         *[F.col(f"_row.{c}").alias(c) for c in cols],
         F.when(F.col("_row._revised"), F.col("_row.update_id")).alias("revision_update_id"),
         F.when(F.col("_row._revised"), F.col("_row.released_at")).alias("revision_released_at"),
+        (~F.col("_row._revised") & ~F.col("_row").eqNullSafe(F.col("_least"))).alias("conflict"),
     )
 
 

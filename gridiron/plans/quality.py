@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron import schemas
-from gridiron.functions import is_scrimmage, rate
+from gridiron.functions import is_scrimmage, rate, trimmed
 from gridiron.operators.storage import replace_table
 from gridiron.sources.tables import load_charting, load_participation, load_plays, load_teams
 
@@ -22,11 +22,6 @@ from gridiron.sources.tables import load_charting, load_participation, load_play
 QUARANTINE_RULES = ("unknown_team", "same_team", "both_types", "bad_down", "bad_distance", "bad_indicator")
 
 
-def _trimmed(c: Column) -> Column:
-    """Text with outer white space removed."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def play_rule_violations(plays: DataFrame, teams: DataFrame) -> DataFrame:
     """Plays with ``reasons``: the names of the rules each row breaks (may be empty).
 
@@ -155,7 +150,7 @@ def unknown_team_codes(plays: DataFrame, teams: DataFrame) -> DataFrame:
     codes = teams.select(F.col("team_abbr").alias("_code")).where(F.col("_code").isNotNull())
     unknown = counts.join(codes, counts["code"] == codes["_code"], "left_anti")
     fixed = codes.withColumnRenamed("_code", "_fixed")
-    j = unknown.join(fixed, F.upper(_trimmed(unknown["code"])) == fixed["_fixed"], "left")
+    j = unknown.join(fixed, F.upper(trimmed(unknown["code"])) == fixed["_fixed"], "left")
     return j.select("column", "code", "n_rows", F.col("_fixed").isNotNull().alias("fixable"))
 
 
