@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridiron.operators.storage import materialize, replace_table
+from gridiron.operators.storage import replace_table
 from gridiron.plans import reports
 from gridiron.sources.tables import load_play_updates, load_plays, load_teams
 
@@ -193,8 +193,7 @@ def run_epa_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_corrected_report_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    plays = materialize(load_plays(spark, tables_dir).select(*KEY, *REVISED_COLUMNS), "diff-plays")
-    return corrected_report_diff(plays, load_play_updates(spark, tables_dir), load_teams(spark, tables_dir))
+    return corrected_report_diff(load_plays(spark, tables_dir), load_play_updates(spark, tables_dir), load_teams(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- equivalent SQL

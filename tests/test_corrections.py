@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import check_against_sql, duckdb_rows
 from gridiron.plans import corrections as c
-from gridiron.sources.tables import load_play_updates, load_plays
+from gridiron.sources.tables import load_play_updates, load_plays, load_teams
 
 CASES = [
     (c.run_latest_play_versions, c.LATEST_PLAY_VERSIONS_SQL),
@@ -104,3 +105,26 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         check_against_sql(jobs.run_hourly_revision_counts_stream(spark, sf001), sf001, jobs.HOURLY_REVISION_COUNTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_report_diff_by_hand(spark, sf0001):
+    """Made-up plays of three teams: one correction moves a success, another takes a play from one team to the next."""
+    teams = load_teams(spark, sf0001)
+    one, two, three = [r.team_abbr for r in teams.where("team_name is not null and team_logo_espn is not null and team_color is not null").orderBy("team_abbr").limit(3).collect()]
+    kinds = {"posteam": "string", "defteam": "string", "old_game_id": "string", "play_type": "string", "passer_player_id": "string",
+             "passer_player_name": "string", "epa": "double"}
+    schema = "game_id string, play_id long, " + ", ".join(f"{x} {kinds.get(x, 'int')}" for x in c.REVISED_COLUMNS)
+
+    def play(play_id, team, epa):
+        given = {"posteam": team, "epa": epa, "pass": 1, "rush": 0}
+        return ("g", play_id, *[given.get(x) for x in c.REVISED_COLUMNS])
+
+    plays = [play(1, one, 1.0), play(2, one, -1.0), play(3, one, 3.0), play(4, two, 2.0), play(5, two, -1.0), play(6, three, 1.0), play(7, three, -2.0)]
+    updates = [(*play(2, one, 0.5), 1), (*play(2, one, -3.0), 2), (*play(3, two, 5.0), 3), (*play(6, three, 1.0), 4)]
+    feed = spark.createDataFrame(updates, schema + ", update_id long").withColumn("released_at", F.to_timestamp_ntz(F.lit("2024-01-01 00:00:00")))
+    got = {r.team: tuple(r)[1:] for r in c.corrected_report_diff(spark.createDataFrame(plays, schema), feed, teams).collect()}
+    assert got == {
+        one: (pytest.approx(1.0), pytest.approx(2 / 3), pytest.approx(-1.0), pytest.approx(0.5), True),
+        two: (pytest.approx(0.5), pytest.approx(0.5), pytest.approx(2.0), pytest.approx(2 / 3), True),
+        three: (pytest.approx(-0.5), pytest.approx(0.5), pytest.approx(-0.5), pytest.approx(0.5), False),
+    }
