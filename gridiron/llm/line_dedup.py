@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridiron.llm.bitmaps import rows_with
+from gridiron.llm.bitmaps import bitmap, bits_for, rows_with
 from gridiron.llm.storage import store
 from gridiron.sources.tables import read_table
 
@@ -45,13 +45,15 @@ GRAM = 4
 #: Lines with a common anchor that are compared at a time.
 TILE = 1000
 #: Candidates of a line that are verified in the first round; each later round takes so many times more.
-TRIED, MORE = 1, 16
+TRIED, MORE = 8, 16
 #: Characters of text hashed at once, and pairs of lines compared at once.
 BLOCK, PAIRS = 2 << 20, 1 << 20
 
 _ODD_SPACE = re.compile("[\x85\xa0  -     　]")
 _IS_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 _FACTOR = 0x9E3779B97F4A7C15
+#: The lowest 0 to 8 bytes of a number.
+_BYTES = np.array([(1 << 8 * i) - 1 for i in range(9)], np.uint64)
 
 
 def line_words(line: str) -> list[str]:
@@ -110,14 +112,24 @@ def _weighed(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return values * powers[np.arange(len(values), dtype=np.int32) - np.repeat(starts.astype(np.int32), sizes)]
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each word of ``data``, read eight bytes at a time."""
+    parts = -(-sizes // 8)
+    first = np.cumsum(parts) - parts
+    done = 8 * (np.arange(int(parts.sum())) - np.repeat(first, parts))
+    eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    values = eights[np.repeat(starts, parts) + done] & _BYTES[np.minimum(np.repeat(sizes, parts) - done, 8)]
+    return _mixed(np.add.reduceat(_weighed(_mixed(values), first, parts), first) + sizes.astype(np.uint64))
+
+
 class Lines:
     """Hashed lines with words of some texts: for each its text, number, first word and number of words."""
 
     def __init__(self, texts: list[str]):
         joined = "".join(t + "\n" for t in texts).lower()
         data = np.frombuffer((joined if joined.isascii() else _ODD_SPACE.sub(" ", joined)).encode(), np.uint8)
-        space = _IS_SPACE[data]
-        starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+        turns = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True))  # words begin and end here in turn
+        starts, ends = turns[::2], turns[1::2]
         in_text = np.array([t.count("\n") + 1 for t in texts], np.int64)
         edges = np.searchsorted(starts, np.flatnonzero(data == 10))
         n = np.diff(edges, prepend=0)
@@ -126,10 +138,7 @@ class Lines:
         self.number = (np.arange(len(n)) - np.repeat(np.cumsum(in_text) - in_text, in_text))[full]
         self.start, self.n, self.words = (edges - n)[full], n[full], np.empty(0, np.uint64)
         if len(starts):
-            own = data[starts[0] :].astype(np.uint64) + np.uint64(1)
-            own[space[starts[0] :]] = 0
-            sizes = np.diff(starts, append=len(data))
-            self.words = _mixed(np.add.reduceat(_weighed(own, starts - starts[0], sizes), starts - starts[0]))
+            self.words = _word_hashes(data, starts, ends - starts)
 
     def hashes(self, salt: int = 0) -> np.ndarray:
         words = _mixed(self.words + np.uint64(salt)) if salt else self.words
@@ -187,8 +196,8 @@ def _window(n: int) -> int:
     return min(-(-(m - allowed_edits(m)) // (allowed_edits(m) + 1)) for m in shorter) - GRAM + 1
 
 
-def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines], tuple]) -> DataFrame:
-    """A table of places (``doc_id``, ``line``) and what ``make`` finds there: it returns lines, indices of them and further columns."""
+def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines, np.ndarray], tuple]) -> DataFrame:
+    """A table of places (``doc_id``, ``line``) and what ``make`` finds there: given lines and the ids of their texts, it returns lines, indices of them and further columns."""
     names = [f.split()[0] for f in schema.split(", ")]
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +208,7 @@ def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines], tuple]) ->
                 texts.append(text.as_py())
                 size += len(texts[-1])
                 if size >= BLOCK or i == len(batch):
-                    lines, of, *columns = make(Lines(texts))
+                    lines, of, *columns = make(Lines(texts), ids[i - len(texts) : i])
                     places = [ids[i - len(texts) : i][lines.text[of]], lines.number[of].astype(np.int32)]
                     yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in [*places, *columns]], names)
                     texts, size = [], 0
@@ -208,7 +217,7 @@ def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines], tuple]) ->
     return known.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, schema)
 
 
-def _all(lines: Lines) -> tuple:
+def _all(lines: Lines, ids: np.ndarray) -> tuple:
     keys = [lines.hashes(salt).view(np.int64) for salt in (0, 1)]
     short = (lines.n >= MIN_NEAR_WORDS) & (lines.n <= LONG)
     edges = np.concatenate([[0], np.cumsum(np.where(short, lines.n, 0))]).astype(np.int32)
@@ -216,10 +225,19 @@ def _all(lines: Lines) -> tuple:
     return lines, np.arange(len(lines.n)), *keys, lines.n.astype(np.int32), *lines.counts().view(np.int64).T.copy(), variants
 
 
-def _anchors(lines: Lines) -> tuple:
-    lines = lines.different()
-    lines = lines.chosen(lines.n >= LONG)
-    return lines, *lines.anchors()
+def _anchors_of(distinct: DataFrame) -> Callable[[Lines, np.ndarray], tuple]:
+    """Finds the anchors of long lines at the places of ``distinct``, and of few others."""
+    size = bits_for(distinct.count(), 8)
+    mixed = F.col("key").bitwiseXOR(F.col("first.doc_id")).bitwiseXOR(F.shiftleft(F.col("first.line").cast("long"), 12))
+    found = bitmap(distinct.select(mixed.bitwiseAND(F.lit(size - 1)).alias("place")), size)
+
+    def anchors(lines: Lines, ids: np.ndarray) -> tuple:
+        lines = lines.chosen(lines.n >= LONG).different()
+        at = (lines.hashes().view(np.int64) ^ ids[lines.text] ^ lines.number << 12) & (size - 1)
+        lines = lines.chosen((found[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+        return lines, *lines.anchors()
+
+    return anchors
 
 
 # --- near copies ----------------------------------------------------------
@@ -229,8 +247,10 @@ def _short_pairs(distinct: DataFrame) -> DataFrame:
     """(``own``, ``other``): lines with an earlier one that lacks a word, has one more or another one in its place."""
     gaps = distinct.select(F.col("first").alias("own"), F.posexplode("variants").alias("gap", "variant"))
     earliest = gaps.groupBy("variant", "gap").agg(F.min("own").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    replaced = gaps.join(earliest, ["variant", "gap"]).select("own", "other")
+    earliest = store(earliest, "line-variants")
     shorter = distinct.where(F.col("n").between(MIN_NEAR_WORDS, LONG - 1)).select(F.col("key").alias("variant"), F.col("first").alias("other"))
+    gaps = rows_with(gaps, earliest.select("variant").union(shorter.select("variant")), "variant")
+    replaced = gaps.join(earliest, ["variant", "gap"]).select("own", "other")
     pairs = replaced.union(gaps.join(shorter, "variant").select("own", "other")).where("own != other")
     return pairs.select(F.greatest("own", "other").alias("own"), F.least("own", "other").alias("other")).distinct()
 
@@ -240,11 +260,11 @@ def _long_cells(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     Lines with a very common anchor are dealt out to tiles, and each two tiles meet in one cell.
     """
-    several = F.count("*").over(Window.partitionBy("anchor"))
-    shared = _each_line(docs, "doc_id bigint, line int, anchor bigint", _anchors).withColumn("n", several).where("n > 1")
+    several, distinct = F.count("*").over(Window.partitionBy("anchor")), distinct.where(F.col("n") >= LONG)
+    shared = _each_line(docs, "doc_id bigint, line int, anchor bigint", _anchors_of(distinct)).withColumn("n", several).where("n > 1")
     shared = store(shared.select("doc_id", "line", "anchor", F.ceil(F.col("n") / TILE).alias("tiles")), "line-anchors")
     own, tile = F.pmod(F.xxhash64("doc_id", "line"), "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    members = shared.join(distinct.where(F.col("n") >= LONG).select("first.*", "n", "counts", "more_counts"), ["doc_id", "line"])
+    members = shared.join(distinct.select("first.*", "n", "counts", "more_counts"), ["doc_id", "line"])
     cells = members.select("doc_id", "line", "n", "counts", "more_counts", "anchor", own.alias("own"), tile.alias("tile"))
     return store(cells.select("doc_id", "line", "n", "counts", "more_counts", "anchor", F.least("own", "tile").alias("a"), F.greatest("own", "tile").alias("b")), "line-cells")
 
