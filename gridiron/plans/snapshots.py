@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridiron.functions import is_scrimmage, rate
 from gridiron.operators.storage import materialize
 from gridiron.plans import publish, reports
 from gridiron.plans.report_jobs import POINT_COLUMNS, reports_dir
@@ -97,6 +98,44 @@ def report_movement(points: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def rest_of_season(plays: DataFrame) -> DataFrame:
+    """For each team and week: its mean EPA on offense less that on defense over the season's later weeks.
+
+    Teams without plays on both sides from then on have no row.
+    """
+    sides = F.inline(F.array(*[F.struct(F.col(c).alias("team"), F.lit(c).alias("side")) for c in ("posteam", "defteam")]))
+    rows = plays.where(is_scrimmage() & F.col("epa").isNotNull()).select("season", F.col("week").alias("_week"), "epa", sides)
+    sums = rows.groupBy("season", "_week", "team", "side").agg(F.count("*").alias("n"), F.sum("epa").alias("epa"))
+    later = sums.join(plays.select(*WEEK).distinct(), "season").where("_week > week")
+    mean = lambda side: rate(F.sum(F.when(F.col("side") == side, F.col("epa"))), F.sum(F.when(F.col("side") == side, F.col("n"))))
+    return later.groupBy(*WEEK, "team").agg((mean("posteam") - mean("defteam")).alias("outcome")).where("outcome is not null")
+
+
+def predictive_value(points: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How closely each measure of each report, as it stood after each week, goes with what teams did afterwards.
+
+    One row per report, measure (``x``, ``y``, in bubble reports ``r``) and
+    week, over the teams of all seasons. Fewer than three teams, or equal
+    values throughout, have no correlation. The passer leaderboard is left out.
+    """
+    measures = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ("x", "y", "r")]))
+    both = points.where("report != 'qb_pa'").join(outcomes, [*WEEK, "team"]).select("report", "week", "outcome", measures)
+    # Not corr(), which fails on values without any spread.
+    correlation = rate(F.covar_pop("value", "outcome"), F.stddev_pop("value") * F.stddev_pop("outcome"))
+    varied = [F.min(c) < F.max(c) for c in ("value", "outcome")]
+    return both.where("measure != 'r' or value is not null").groupBy("report", "measure", "week").agg(
+        F.count("*").alias("n_teams"),
+        F.when((F.count("*") >= 3) & varied[0] & varied[1], correlation).alias("correlation"),
+    )
+
+
+def run_report_predictive_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which report measures best foretell how teams play for the rest of the season."""
+    plays = load_plays(spark, tables_dir)
+    points = weekly_report_points(plays, load_charting(spark, tables_dir), load_teams(spark, tables_dir))
+    return predictive_value(materialize(points, "weekly-points"), rest_of_season(plays))
+
+
 def run_weekly_report_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute all weekly snapshots and publish one document per season, week and report."""
     plays = load_plays(spark, tables_dir)
