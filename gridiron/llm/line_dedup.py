@@ -13,8 +13,8 @@ Longer lines may differ in more words, and have far too many such variants. But
 some run of words between two edits is always left as it was. Of every run of
 that length the word group with the smallest hash is an anchor, the same one in
 both lines wherever the run stands. Lines with a common anchor are compared by
-length and by counts of their words, sixteen bytes a line; what passes is tried in
-order, the earliest first, until a near copy is found.
+length and by counts of their words, 64 bytes a line, from the earliest on and only
+until enough of them pass; those are tried until a near copy is found.
 
 Texts are fetched only for pairs whose edit distance is to be verified.
 """
@@ -43,11 +43,11 @@ LONG = 20
 #: Words in an anchor.
 GRAM = 4
 #: Lines with a common anchor that are compared at a time.
-TILE = 1000
+TILE = 5000
 #: Candidates of a line that are verified in the first round; each later round takes so many times more.
-TRIED, MORE = 8, 16
+TRIED, MORE = 2, 16
 #: Characters of text hashed at once, and pairs of lines compared at once.
-BLOCK, PAIRS = 2 << 20, 1 << 20
+BLOCK, PAIRS = 2 << 20, 1 << 18
 
 _ODD_SPACE = re.compile("[\x85\xa0  -     　]")
 _IS_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
@@ -158,10 +158,15 @@ class Lines:
         return self.chosen(which)
 
     def counts(self) -> np.ndarray:
-        """Words by 64 classes, each count modulo 4, in two numbers for each line."""
-        classes = np.repeat(np.arange(len(self.n)), self.n) * 64 + (self.words >> np.uint64(58)).astype(np.int64)
-        table = np.bincount(classes, minlength=64 * len(self.n)).reshape(-1, 2, 32) % 4
-        return (table.astype(np.uint64) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+        """Words by class in eight numbers for each line.
+
+        The first four hold counts of 128 classes modulo 4, the last four those
+        of 32 classes up to 255, which tell lines that repeat one word apart.
+        """
+        classes = np.repeat(np.arange(len(self.n)), self.n) * 128 + (self.words >> np.uint64(57)).astype(np.int64)
+        table = np.bincount(classes, minlength=128 * len(self.n)).reshape(-1, 4, 32)
+        fours = ((table & 3) << np.arange(0, 8, 2)[:, None]).sum(axis=1)
+        return np.hstack([fours, np.minimum(table.sum(axis=1), 255)]).astype(np.uint8).view(np.uint64)
 
     def without_each_word(self) -> np.ndarray:
         """For each word, the hash of its line without it."""
@@ -222,7 +227,10 @@ def _all(lines: Lines, ids: np.ndarray) -> tuple:
     short = (lines.n >= MIN_NEAR_WORDS) & (lines.n <= LONG)
     edges = np.concatenate([[0], np.cumsum(np.where(short, lines.n, 0))]).astype(np.int32)
     variants = pa.ListArray.from_arrays(pa.array(edges), pa.array(lines.chosen(short).without_each_word().view(np.int64)))
-    return lines, np.arange(len(lines.n)), *keys, lines.n.astype(np.int32), *lines.counts().view(np.int64).T.copy(), variants
+    long = lines.n >= LONG
+    edges = np.concatenate([[0], np.cumsum(np.where(long, 8, 0))]).astype(np.int32)
+    counts = pa.ListArray.from_arrays(pa.array(edges), pa.array(lines.chosen(long).counts().view(np.int64).ravel()))
+    return lines, np.arange(len(lines.n)), *keys, lines.n.astype(np.int32), counts, variants
 
 
 def _anchors_of(distinct: DataFrame) -> Callable[[Lines, np.ndarray], tuple]:
@@ -255,56 +263,77 @@ def _short_pairs(distinct: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("own", "other").alias("own"), F.least("own", "other").alias("other")).distinct()
 
 
-def _long_cells(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Different long lines with an anchor that another line shares, dealt out to cells.
-
-    Lines with a very common anchor are dealt out to tiles, and each two tiles meet in one cell.
-    """
+def _shared_anchors(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(``doc_id``, ``line``, ``anchor``, ``tiles``): different long lines with an anchor that another one shares."""
     several, distinct = F.count("*").over(Window.partitionBy("anchor")), distinct.where(F.col("n") >= LONG)
     shared = _each_line(docs, "doc_id bigint, line int, anchor bigint", _anchors_of(distinct)).withColumn("n", several).where("n > 1")
-    shared = store(shared.select("doc_id", "line", "anchor", F.ceil(F.col("n") / TILE).alias("tiles")), "line-anchors")
-    own, tile = F.pmod(F.xxhash64("doc_id", "line"), "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    members = shared.join(distinct.select("first.*", "n", "counts", "more_counts"), ["doc_id", "line"])
-    cells = members.select("doc_id", "line", "n", "counts", "more_counts", "anchor", own.alias("own"), tile.alias("tile"))
-    return store(cells.select("doc_id", "line", "n", "counts", "more_counts", "anchor", F.least("own", "tile").alias("a"), F.greatest("own", "tile").alias("b")), "line-cells")
+    return store(shared.select("doc_id", "line", "anchor", F.ceil(F.col("n") / TILE).alias("tiles")), "line-anchors")
+
+
+def _differ_modulo(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By how much counts modulo 4 differ in sum, each by two at most."""
+    bits, ones = a[:, :4] ^ b[:, :4], np.uint64(0x5555555555555555)
+    return (np.bitwise_count(bits & ones) + 2 * np.bitwise_count(bits >> np.uint64(1) & ~bits & ones)).sum(axis=1, dtype=np.int32)
 
 
-def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _differ_in_all(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By how much counts up to 255 differ in sum."""
+    a, b = (np.ascontiguousarray(x[:, 4:]).view(np.uint8) for x in (a, b))
+    return (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int32)
+
+
+def likely_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, asked: np.ndarray, enough: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of an ``asked`` row and one before it with equal ``group`` that may be within the allowed edits.
 
-    Rows lie by group. An edit changes two of the counts by one at most.
+    Rows lie by group. Of each asked row the first ``enough`` pairs are among
+    those returned, and it is compared no further than that takes. An edit
+    changes two of the counts by one at most.
+    """
+    # Lengths of near copies are in the same class or in neighbouring ones.
+    kind = (np.log(n) / np.log(1.11)).astype(np.int64) + 1
+    kind += group * (int(kind.max(initial=0)) + 2)
+    order = np.argsort(kind, kind="stable")
+    places = kind[order] * len(n) + order
+    own = np.tile(np.flatnonzero(asked), 3)
+    near = kind[own] + np.repeat([-1, 0, 1], len(own) // 3)
+    at, end = np.searchsorted(places, near * len(n)), np.searchsorted(places, near * len(n) + own)
+    found, width = [np.empty((2, 0), np.int64)], 16
+    while True:
+        own, at, end = (x[at < end] for x in (own, at, end))
+        if not len(own):
+            return tuple(np.concatenate(found, axis=1))
+        fits = np.zeros(len(own), np.int64)
+        step = max(1, PAIRS // width)
+        for i in range(0, len(own), step):
+            sizes = np.minimum(end[i : i + step] - at[i : i + step], width)
+            of = np.repeat(np.arange(i, i + len(sizes)), sizes)
+            other = order[np.arange(len(of)) + np.repeat(at[i : i + step] - np.cumsum(sizes) + sizes, sizes)]
+            most = np.minimum(n[own[of]], n[other]) // 10
+            passed = np.abs(n[own[of]] - n[other]) <= most
+            for differ in (_differ_modulo, _differ_in_all):
+                of, other, most = of[passed], other[passed], most[passed]
+                passed = differ(counts[own[of]], counts[other]) <= 2 * most
+            of, other = of[passed], other[passed]
+            found.append(np.stack([own[of], other]))
+            fits += np.bincount(of, minlength=len(own))
+        at = np.where(fits < enough, at + width, end)
+        width = min(2 * width, PAIRS)
+
+
+def _long_pairs(shared: DataFrame, distinct: DataFrame, tried: int) -> DataFrame:
+    """(``own``, ``other``, ``cut``): for each ``asked`` line and anchor the ``tried`` earliest lines that may be near copies, and whether there were more.
+
+    Lines with a very common anchor are dealt out to tiles, and each two tiles meet in one cell.
     """
-    first = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
-    begins = np.repeat(first, np.diff(first, append=len(group)))
-    before = np.arange(len(group)) - begins
-    before[~asked] = 0
-    ends = np.cumsum(before)
-    table = (counts[:, :, None] >> np.arange(0, 64, 2, dtype=np.uint64) & np.uint64(3)).astype(np.int8).reshape(len(counts), -1)
-    start = 0
-    while start < len(group):
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS, "right")))
-        several = before[start:stop]
-        own = np.repeat(np.arange(start, stop), several)
-        other = np.arange(len(own)) - np.repeat(np.cumsum(several) - several, several) + np.repeat(begins[start:stop], several)
-        most = np.minimum(n[own], n[other]) // 10
-        fits = np.abs(n[own] - n[other]) <= most
-        own, other, most = own[fits], other[fits], most[fits]
-        apart = (table[own] - table[other]) & 3
-        fits = np.minimum(apart, 4 - apart).sum(axis=1) <= 2 * most
-        yield own[fits], other[fits]
-        start = stop
-
-
-def _long_pairs(cells: DataFrame, tried: int) -> DataFrame:
-    """(``own``, ``other``, ``cut``): for each ``asked`` line and cell the ``tried`` earliest lines that may be near copies, and whether there were more."""
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         doc, line = table["doc_id"].to_numpy(), table["line"].to_numpy()
         keys = np.stack([table[c].to_numpy() for c in ("anchor", "a", "b")])
         group = np.cumsum(np.any(np.diff(keys, axis=1, prepend=keys[:, :1]) != 0, axis=0))
-        asked = table["asked"].to_numpy()
-        found = list(likely_pairs(group, table["n"].to_numpy(), np.stack([table[c].to_numpy().view(np.uint64) for c in ("counts", "more_counts")], axis=1), asked))
-        own, other = (np.concatenate(x) for x in zip(*found))
+        counts = table["counts"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 8)
+        own, other = likely_pairs(group, table["n"].to_numpy(), counts, table["asked"].to_numpy(), tried + 1)
+        order = np.lexsort((other, own))
+        own, other = own[order], other[order]
         rank, more = np.arange(len(own)) - np.searchsorted(own, own), np.searchsorted(own, own, "right") - np.arange(len(own)) > 1
         own, other, cut = (x[rank < tried] for x in (own, other, more & (rank == tried - 1)))
         of = lambda at: pa.StructArray.from_arrays([pa.array(doc[at]), pa.array(line[at])], ["doc_id", "line"])
@@ -323,6 +352,10 @@ def _long_pairs(cells: DataFrame, tried: int) -> DataFrame:
             yield pairs(held)
 
     place = "struct<doc_id:bigint,line:int>"
+    own, tile = F.pmod(F.xxhash64("doc_id", "line"), "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    members = shared.join(distinct.where(F.col("n") >= LONG).select("first.*", "n", "counts"), ["doc_id", "line"])
+    members = members.select("doc_id", "line", "n", "counts", "asked", "anchor", own.alias("own"), tile.alias("tile"))
+    cells = members.withColumns({"a": F.least("own", "tile"), "b": F.greatest("own", "tile")}).drop("own", "tile")
     dealt = cells.repartition("anchor", "a", "b").sortWithinPartitions("anchor", "a", "b", "doc_id", "line")
     found = dealt.mapInArrow(each, f"own {place}, other {place}, cut boolean")
     return found.groupBy("own", "other").agg(F.max("cut").alias("cut"))
@@ -360,8 +393,8 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(``first``, ``near``): the earliest near copy of each different line, if one comes before it."""
     first = F.col("own").alias("first")
-    cells, tried, found = _long_cells(docs, distinct), TRIED, []
-    likely = _long_pairs(cells.withColumn("asked", F.lit(True)), tried).unionByName(_short_pairs(distinct).withColumn("cut", F.lit(False)))
+    shared, tried, found = _shared_anchors(docs, distinct), TRIED, []
+    likely = _long_pairs(shared.withColumn("asked", F.lit(True)), distinct, tried).unionByName(_short_pairs(distinct).withColumn("cut", F.lit(False)))
     while True:
         likely = store(likely, "likely-lines")
         found.append(_verified(docs, likely).groupBy(first).agg(F.min("other").alias("near")))
@@ -372,12 +405,9 @@ def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         if left.isEmpty():
             break
         tried *= MORE
-        open_cells = cells.join(left, ["doc_id", "line"]).select("anchor", "a", "b").distinct()
-        asked = cells.join(open_cells, ["anchor", "a", "b"]).join(left.withColumn("asked", F.lit(True)), ["doc_id", "line"], "left")
-        # Stored, so that no partitioning of these joins stands in for the one that keeps cells together.
-        cells = store(asked.fillna(False, "asked"), "open-cells")
-        likely = _long_pairs(cells, tried)
-        cells = cells.drop("asked")
+        asked = shared.join(left.withColumn("asked", F.lit(True)), ["doc_id", "line"], "left").fillna(False, "asked")
+        opened = asked.where("asked").select("anchor").distinct()
+        likely = _long_pairs(asked.join(opened, "anchor", "left_semi"), distinct, tried)
     merged = found[0]
     for more in found[1:]:
         merged = merged.union(more)
@@ -396,9 +426,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     and lines at the same place of it do not repeat each other. An empty table
     gives no rows.
     """
-    lines = store(_each_line(docs, "doc_id bigint, line int, key bigint, check bigint, n int, counts bigint, more_counts bigint, variants array<bigint>", _all), "lines")
+    lines = store(_each_line(docs, "doc_id bigint, line int, key bigint, check bigint, n int, counts array<bigint>, variants array<bigint>", _all), "lines")
     place = F.struct("doc_id", "line")
-    summary = [F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "counts", "more_counts", "variants")]]
+    summary = [F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "counts", "variants")]]
     distinct = store(lines.groupBy("key", "check").agg(*summary), "distinct-lines")
     earliest = distinct.join(_near(docs, distinct), "first", "left").select("key", "check", F.least("first", "near").alias("first"))
     return lines.join(earliest, ["key", "check"]).where(F.col("first") < place).select("doc_id", "line", "first")

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from gridiron.llm import line_dedup as ld
 
 
@@ -101,3 +103,16 @@ def test_lines_are_hashed_by_their_words():
     hashes = lines.hashes()
     assert hashes[1] == hashes[2] and len(set(hashes)) == 3
     assert lines.without_each_word()[-1] == hashes[0]
+
+
+def test_common_anchors_are_compared_only_as_far_as_needed():
+    n = 3000
+    own, other = ld.likely_pairs(np.zeros(n, np.int64), np.full(n, 30), np.zeros((n, 8), np.uint64), np.ones(n, bool), 3)
+    assert len(own) < 20 * n  # all pairs would be 1500 for each line
+    assert {(i, j) for i in range(n) for j in range(min(i, 3))} <= set(zip(own.tolist(), other.tolist()))
+
+
+def test_lines_that_repeat_different_words_are_no_candidates():
+    lines = ld.Lines(["the " * 136, "and " * 136, "the " * 130])
+    own, other = ld.likely_pairs(np.zeros(3, np.int64), lines.n, lines.counts(), np.ones(3, bool), 3)
+    assert list(zip(own, other)) == [(2, 0)]
