@@ -1,10 +1,12 @@
 """Each player's own effect on expected points added (EPA), told apart from that of the others on the field.
 
 All players of both units are fitted at once by ridge regression: a play's EPA
-is a mean plus the ratings of everyone on the field. The equations of thousands
-of players are solved by conjugate gradients. Each step is one pass of a Spark
-job over the plays, stored as lists of player numbers; tasks add up what they
-read, Spark adds up the tasks, and only one number per player comes back.
+is a mean plus the ratings of everyone on the field. The equations only need to
+know how many plays each two players share, which Spark counts in one pass over
+the plays. Those of thousands of players are solved by conjugate gradients. Each
+step is one pass of a Spark job over the pairs, whose number is bounded by the
+players however many plays there are; tasks add up what they read, Spark adds up
+the tasks, and only one number per player comes back.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ RIDGE = 1000.0
 # The solver stops when the ratings can't be off by more than about this.
 PRECISION = 1e-8
 UNITS = ("offense", "defense")
+# Pairs of players counted at once, and different ones that a task holds before it hands them on.
+COUNTED, HELD = 1 << 23, 1 << 22
 RATINGS = "player_id string, unit string, n_plays bigint, rating double"
 
 
@@ -76,40 +80,114 @@ def _numbered(rated: DataFrame, players: pd.DataFrame) -> DataFrame:
     return numbers.select("epa", F.concat(*UNITS).alias("players"))
 
 
-def _sums(numbered: DataFrame, n: int, ratings: np.ndarray | None) -> np.ndarray:
-    """Per player, the sum over their plays of the EPA that ``ratings`` expect, or of the real EPA without ratings.
+def _shared_plays(numbered: DataFrame, n: int) -> DataFrame:
+    """For each player ``a`` the players ``b`` from their own number on, and how many ``plays`` each two share.
 
-    The last place, here and in ``ratings``, is the mean's, which every play has.
+    Number ``n`` is the mean's, which every play has.
     """
 
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n + 1)
+    small = np.int32 if (n + 1) ** 2 < 2**31 else np.int64
+
+    def counted(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs.sort()
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        return pairs[first], np.diff(first, append=len(pairs))
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        pairs, plays = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(pairs, kind="stable")
+        pairs, plays = pairs[order], plays[order]
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        return pairs[first], np.add.reduceat(plays, first)
+
+    def listed(pairs: np.ndarray, plays: np.ndarray) -> pa.RecordBatch:
+        a, b = np.divmod(pairs, n + 1)
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(plays)], ["a", "b", "plays"])
+
+    def tables(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            if not len(batch):
-                continue
-            who = batch["players"].flatten().to_numpy()
             sizes = pc.list_value_length(batch["players"]).to_numpy()
-            if ratings is None:
-                value = batch["epa"].to_numpy()
-            else:
-                value = np.add.reduceat(ratings[who], np.cumsum(sizes) - sizes) + ratings[n]
-            total[:n] += np.bincount(who, np.repeat(value, sizes), n)
-            total[n] += value.sum()
-        place = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(total[place])], ["place", "total"])
-
-    added = numbered.mapInArrow(add, "place int, total double").groupBy("place").agg(F.sum("total").alias("total")).toPandas()
+            who, starts = batch["players"].flatten().to_numpy(), np.cumsum(sizes) - sizes
+            for size in np.unique(sizes).tolist():  # plays with as many players form a table
+                left, right = np.triu_indices(size + 1)
+                of = starts[sizes == size]
+                step = max(1, COUNTED // len(left))
+                for i in range(0, len(of), step):
+                    on = who[of[i : i + step, None] + np.arange(size)]
+                    on = np.sort(np.hstack([on, np.full((len(on), 1), n)]), axis=1).astype(small).T.copy()
+                    yield (on[left] * small(n + 1) + on[right]).ravel()
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        new, held = [], []
+        for pairs in tables(batches):
+            new.append(pairs)
+            if sum(map(len, new)) >= COUNTED:
+                held.append(counted(np.concatenate(new)))
+                new = []
+                if sum(len(x[0]) for x in held) >= HELD:
+                    held = [merged(held)]
+                    if len(held[0][0]) >= HELD // 2:
+                        yield listed(*held.pop())
+        if new:
+            held.append(counted(np.concatenate(new)))
+        if held:
+            yield listed(*merged(held))
+
+    pairs = numbered.mapInArrow(count, "a int, b int, plays bigint").repartition("a").groupBy("a", "b").agg(F.sum("plays").alias("plays"))
+    lists = pairs.groupBy("a").agg(F.collect_list(F.struct("b", "plays")).alias("with"))
+    return lists.select("a", F.col("with.b").alias("b"), F.col("with.plays").alias("plays"))
+
+
+def _added(parts: DataFrame, n: int) -> np.ndarray:
+    """The sum of ``total`` for each ``place`` up to ``n``."""
+    added = parts.groupBy("place").agg(F.sum("total").alias("total")).toPandas()
     sums = np.zeros(n + 1)
     sums[added["place"].to_numpy(int)] = added["total"].to_numpy(float)
     return sums
 
 
+def _listed(total: np.ndarray) -> pa.RecordBatch:
+    place = np.flatnonzero(total)
+    return pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(total[place])], ["place", "total"])
+
+
+def _real_sums(numbered: DataFrame, n: int) -> np.ndarray:
+    """Per player, the sum of the EPA of their plays; the last place is the mean's, which every play has."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n + 1)
+        for batch in batches:
+            epa, sizes = batch["epa"].to_numpy(), pc.list_value_length(batch["players"]).to_numpy()
+            total[:n] += np.bincount(batch["players"].flatten().to_numpy(), np.repeat(epa, sizes), n)
+            total[n] += epa.sum()
+        yield _listed(total)
+
+    return _added(numbered.mapInArrow(add, "place int, total double"), n)
+
+
+def _expected_sums(shared: DataFrame, ratings: np.ndarray) -> np.ndarray:
+    """Per player, the sum over their plays of the EPA that ``ratings`` expect."""
+    n = len(ratings) - 1
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n + 1)
+        for batch in batches:
+            a = np.repeat(batch["a"].to_numpy(), pc.list_value_length(batch["b"]).to_numpy())
+            b, plays = (batch[c].flatten().to_numpy() for c in ("b", "plays"))
+            total += np.bincount(a, plays * ratings[b], n + 1)
+            total += np.bincount(b, plays * ratings[a] * (a != b), n + 1)
+        yield _listed(total)
+
+    return _added(shared.mapInArrow(add, "place int, total double"), n)
+
+
 def _solve(numbered: DataFrame, n_plays: np.ndarray, ridge: float) -> np.ndarray:
     """Ratings that minimise squared errors plus ``ridge`` times squared ratings; the mean is free."""
     n = len(n_plays)
     penalty = np.append(np.full(n, ridge), 0.0)
     scale = np.append(n_plays + ridge, numbered.count())
-    solution, left = np.zeros(n + 1), _sums(numbered, n, None)
+    solution, left = np.zeros(n + 1), _real_sums(numbered, n)
+    shared = materialize(_shared_plays(numbered, n), "shared-plays")
     enough = max(PRECISION * ridge / 10, 1e-14 * np.linalg.norm(left))
     step, before = np.zeros(n + 1), 1.0
     for _ in range(10 * (n + 1)):
@@ -117,7 +195,7 @@ def _solve(numbered: DataFrame, n_plays: np.ndarray, ridge: float) -> np.ndarray
             return solution[:n]
         now = left @ (left / scale)
         step = left / scale + now / before * step
-        image = _sums(numbered, n, step) + penalty * step
+        image = _expected_sums(shared, step) + penalty * step
         length = now / (step @ image)
         solution, left, before = solution + length * step, left - length * image, now
     raise RuntimeError("player ratings did not converge")

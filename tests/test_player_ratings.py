@@ -1,5 +1,8 @@
 """Player ratings against a dense solution of the same equations."""
 
+from collections import Counter
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pytest
 
@@ -54,3 +57,15 @@ def test_odd_rows(spark):
 def test_no_rated_play(spark, lists):
     plays = spark.createDataFrame([("g", 1, 1, 0, 1.0)], PLAYS)
     assert player_ratings.player_adjusted_epa(plays, spark.createDataFrame(lists, PARTICIPATION)).collect() == []
+
+
+@pytest.mark.parametrize("times", [1, 40])
+def test_more_plays_of_the_same_players_add_no_pairs(spark, monkeypatch, times):
+    monkeypatch.setattr(player_ratings, "COUNTED", 20)
+    monkeypatch.setattr(player_ratings, "HELD", 8)
+    plays = [(0.5, [0, 2]), (1.0, [0, 1, 3]), (0.1, [1, 3])] * times
+    numbered = spark.createDataFrame(plays, "epa double, players array<int>").repartition(3)
+    rows = player_ratings._shared_plays(numbered, 4).collect()
+    shared = {(r.a, b): n for r in rows for b, n in zip(r.b, r.plays)}
+    assert sum(len(r.b) for r in rows) == len(shared)
+    assert shared == Counter(pair for _, who in plays for pair in combinations_with_replacement([*who, 4], 2))
