@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridiron.llm.bitmaps import rows_with
 from gridiron.llm.storage import store
 from gridiron.llm.suffixes import sort_suffixes
 from gridiron.sources.tables import read_table
@@ -221,9 +222,11 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, sorted_toge
     several = store(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
 
     def candidates(chosen: DataFrame) -> DataFrame:
-        wanted = grams.join(chosen.select("gram"), "gram", "left_semi").join(texts.select("doc_id"), "doc_id", "left_semi")
-        wanted = wanted.groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
-        return _candidates(docs.join(wanted, "doc_id"), length)
+        # Only anchors and texts that are likely to be wanted are shuffled.
+        wanted = rows_with(grams, chosen.select("gram"), "gram").join(chosen.select("gram"), "gram", "left_semi")
+        wanted = wanted.join(texts.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
+        wanted = store(wanted, "wanted-anchors")
+        return _candidates(rows_with(docs, wanted, "doc_id").join(wanted, "doc_id"), length)
 
     spans = _spans(candidates(several.where(F.col("n") <= sorted_together)), length).union(copies)
     common = several.where(F.col("n") > sorted_together)

@@ -58,3 +58,20 @@ def test_empty_table_and_missing_ids(spark):
     assert sd.without_repeated_passages(spark.createDataFrame([], schema)).collect() == []
     rows = [(None, "z" * 300), (None, "z" * 300), (1, None)]
     assert {r.n_removed for r in sd.without_repeated_passages(spark.createDataFrame(rows, schema)).collect()} == {0}
+
+
+def test_only_texts_with_a_shared_anchor_go_on(spark, monkeypatch):
+    kept, rows_with = {}, sd.rows_with
+
+    def counted(rows, keys, column):
+        kept[column] = (found := rows_with(rows, keys, column)).count()
+        return found
+
+    monkeypatch.setattr(sd, "rows_with", counted)
+    rnd = random.Random(2)
+    make = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
+    shared = make(400)
+    docs = [(i, make(600)) for i in range(200)] + [(200, make(90) + shared), (201, shared + make(90))]
+    found = sd.without_repeated_passages(spark.createDataFrame(docs, "doc_id bigint, text string")).where("n_removed > 0").collect()
+    assert {r.doc_id: r.n_removed for r in found} == {200: 400, 201: 400}
+    assert kept["doc_id"] < 20 and kept["gram"] < 60
