@@ -27,6 +27,8 @@ from gridiron.sources.tables import read_table
 SAMPLE = 8_000
 #: Buckets for hashed features.
 BUCKETS = 512
+#: Documents whose features are held at once; the last ones of a batch may be up to twice as many.
+BATCH = 2048
 #: Documents scoring below this are rejected.
 MIN_SCORE = 0.7
 
@@ -125,7 +127,14 @@ def train(docs: DataFrame) -> tuple[dict[tuple[int, ...], float], np.ndarray]:
 
 
 def _scores(texts: list[str | None], weights: np.ndarray) -> np.ndarray:
-    rows = np.stack([features(t) for t in texts]) if texts else np.zeros((0, BUCKETS))
+    edges = [*range(0, max(1, len(texts) - BATCH + 1), BATCH), len(texts)]
+    return np.concatenate([_batch_scores(texts[a:b], weights) for a, b in zip(edges, edges[1:])])
+
+
+def _batch_scores(texts: list[str | None], weights: np.ndarray) -> np.ndarray:
+    rows = np.zeros((len(texts), BUCKETS), np.float32)
+    for i, text in enumerate(texts):
+        rows[i] = features(text)
     return np.where([bool((t or "").strip()) for t in texts], logistic.predict(rows, weights)[:, 1], 0.0)
 
 

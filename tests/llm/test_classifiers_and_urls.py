@@ -1,6 +1,7 @@
 """Quality, licence and URL verdicts. Texts and links without a source are made up for the tests."""
 
 import os
+import tracemalloc
 
 import numpy as np
 
@@ -25,6 +26,16 @@ def test_heuristics_are_weighed_by_accuracy():
     assert labels[0, -1, -1, 1] < 0.5 < labels[1, 0, 0, -1]
 
 
+def test_scoring_holds_features_of_few_texts_at_a_time():
+    texts = ["A short and clean text.", None, " "] * 3000
+    tracemalloc.start()
+    scores = document_quality._scores(texts, np.ones((document_quality.BUCKETS + 1, 2), np.float32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.tolist() == [0.5, 0, 0] * 3000
+    assert peak < 10_000_000  # all features at once take 18 MB
+
+
 def test_odd_documents(spark):
     schema = "doc_id bigint, text string"
     rows = [(1, None), (2, ""), (3, "A short and clean text."), (4, "x " * 50_000), (None, "All rights reserved."), (None, "All rights reserved.")]
