@@ -21,7 +21,6 @@ Texts are fetched only for pairs whose edit distance is to be verified.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -42,14 +41,18 @@ MIN_NEAR_WORDS = 5
 LONG = 20
 #: Words in an anchor.
 GRAM = 4
+#: With more edits allowed than this, words are counted before edits are tried.
+COUNTED = 12
 #: Lines with a common anchor that are compared at a time.
 TILE = 5000
-#: Candidates of a line that are verified in the first round; each later round takes so many times more.
+#: Candidates of a line that are verified in the first round; each later round takes so many times more, or still more of few lines.
 TRIED, MORE = 2, 16
+#: Rows that are sent to all tasks rather than shuffled with what they are joined with, at most.
+FEW = 20_000
 #: Characters of text hashed at once, and pairs of lines compared at once.
-BLOCK, PAIRS = 2 << 20, 1 << 18
+BLOCK, PAIRS = 1 << 19, 1 << 18
 
-_ODD_SPACE = re.compile("[\x85\xa0  -     　]")
+_ODD_SPACES = [c for c in map(chr, range(128, 0x3001)) if c.isspace()]
 _IS_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 _FACTOR = 0x9E3779B97F4A7C15
 #: The lowest 0 to 8 bytes of a number.
@@ -92,8 +95,10 @@ def near_copies(a: list[str], b: list[str]) -> bool:
     """Whether two lines are within the edits that their length allows."""
     shorter = min(len(a), len(b))
     most = allowed_edits(shorter)
-    # An edit makes up for one word that only one of the lines has, or for one of each.
-    if shorter < MIN_NEAR_WORDS or max((Counter(a) - Counter(b)).total(), (Counter(b) - Counter(a)).total()) > most:
+    if shorter < MIN_NEAR_WORDS:
+        return False
+    # An edit makes up for one word that only one of the lines has, or for one of each. Few edits are tried faster than counted.
+    if most > COUNTED and max((Counter(a) - Counter(b)).total(), (Counter(b) - Counter(a)).total()) > most:
         return False
     return within_edits(a, b, most)
 
@@ -114,12 +119,17 @@ def _weighed(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash of each word of ``data``, read eight bytes at a time."""
-    parts = -(-sizes // 8)
-    first = np.cumsum(parts) - parts
-    done = 8 * (np.arange(int(parts.sum())) - np.repeat(first, parts))
     eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    values = eights[np.repeat(starts, parts) + done] & _BYTES[np.minimum(np.repeat(sizes, parts) - done, 8)]
-    return _mixed(np.add.reduceat(_weighed(_mixed(values), first, parts), first) + sizes.astype(np.uint64))
+    values = _mixed(eights[starts] & _BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
+    more = np.flatnonzero(sizes > 8)
+    if len(more):
+        begins, sizes = starts[more] + 8, sizes[more] - 8
+        parts = (sizes + 7) >> 3
+        first = np.cumsum(parts) - parts
+        done = 8 * (np.arange(int(parts.sum())) - np.repeat(first, parts))
+        rest = eights[np.repeat(begins, parts) + done] & _BYTES[np.minimum(np.repeat(sizes, parts) - done, 8)]
+        values[more] += np.add.reduceat(_weighed(_mixed(rest), first, parts), first) * np.uint64(_FACTOR)
+    return _mixed(values)
 
 
 class Lines:
@@ -127,7 +137,9 @@ class Lines:
 
     def __init__(self, texts: list[str]):
         joined = "".join(t + "\n" for t in texts).lower()
-        data = np.frombuffer((joined if joined.isascii() else _ODD_SPACE.sub(" ", joined)).encode(), np.uint8)
+        for space in () if joined.isascii() else _ODD_SPACES:
+            joined = joined.replace(space, " ")
+        data = np.frombuffer(joined.encode(), np.uint8)
         turns = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True))  # words begin and end here in turn
         starts, ends = turns[::2], turns[1::2]
         in_text = np.array([t.count("\n") + 1 for t in texts], np.int64)
@@ -181,14 +193,14 @@ class Lines:
         grams = np.zeros(len(self.words), np.uint64)
         for i in range(GRAM):
             grams = grams * np.uint64(_FACTOR) + np.roll(self.words, -i)
-        smallest = grams = _mixed(grams) >> np.uint64(16)  # wide enough: a chance match costs a comparison, no more
+        grams = _mixed(grams) >> np.uint64(16)  # wide enough: a chance match costs a comparison, no more
         sizes, kind = np.unique(self.n, return_inverse=True)
         widths = np.array([_window(int(n)) for n in sizes])[kind]
         own, place = np.repeat(widths, self.n), np.arange(len(self.words)) - np.repeat(self.start, self.n)
-        found = np.zeros_like(grams)
-        for width in range(1, int(widths.max(initial=0)) + 1):
-            smallest = grams if width == 1 else np.minimum(smallest, np.roll(grams, 1 - width))
-            found = np.where(own == width, smallest, found)
+        smallest, found = grams.copy(), grams.copy()
+        for width in range(2, int(widths.max(initial=0)) + 1):
+            np.minimum(smallest[: 1 - width], grams[width - 1 :], out=smallest[: 1 - width])
+            np.copyto(found, smallest, where=own == width)
         fits = place <= np.repeat(self.n, self.n) - GRAM - own + 1
         new = fits & ((place == 0) | (found != np.roll(found, 1)))
         return np.repeat(np.arange(len(self.n)), self.n)[new], found[new].view(np.int64)
@@ -207,10 +219,10 @@ def _each_line(docs: DataFrame, schema: str, make: Callable[[Lines, np.ndarray],
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by("doc_id")  # of equal lines in a block, the earliest speaks for all
-            ids, texts, size = batch["doc_id"].to_numpy(), [], 0
-            for i, text in enumerate(batch["text"], 1):
-                texts.append(text.as_py())
+            order = np.argsort(batch["doc_id"], kind="stable")  # of equal lines in a block, the earliest speaks for all
+            ids, column, texts, size = batch["doc_id"].to_numpy()[order], batch["text"], [], 0
+            for i, at in enumerate(order.tolist(), 1):
+                texts.append(column[at].as_py())
                 size += len(texts[-1])
                 if size >= BLOCK or i == len(batch):
                     lines, of, *columns = make(Lines(texts), ids[i - len(texts) : i])
@@ -254,8 +266,10 @@ def _anchors_of(distinct: DataFrame) -> Callable[[Lines, np.ndarray], tuple]:
 def _short_pairs(distinct: DataFrame) -> DataFrame:
     """(``own``, ``other``): lines with an earlier one that lacks a word, has one more or another one in its place."""
     gaps = distinct.select(F.col("first").alias("own"), F.posexplode("variants").alias("gap", "variant"))
-    earliest = gaps.groupBy("variant", "gap").agg(F.min("own").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    earliest = store(earliest, "line-variants")
+    # Nearly all variants occur once, so they are counted before any places are shuffled.
+    several = store(gaps.groupBy("variant").count().where("count > 1").select("variant"), "line-variants")
+    earliest = rows_with(gaps, several, "variant").groupBy("variant", "gap").agg(F.min("own").alias("other"), F.count("*").alias("n"))
+    earliest = store(earliest.where("n > 1").drop("n"), "line-variants")
     shorter = distinct.where(F.col("n").between(MIN_NEAR_WORDS, LONG - 1)).select(F.col("key").alias("variant"), F.col("first").alias("other"))
     gaps = rows_with(gaps, earliest.select("variant").union(shorter.select("variant")), "variant")
     replaced = gaps.join(earliest, ["variant", "gap"]).select("own", "other")
@@ -390,11 +404,24 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return store(pairs.select("own", "other").join(of_own, "own").join(of_other, "other").where(near("a", "b")).select("own", "other"), "near-lines")
 
 
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    """Stored ``rows``, marked to be sent to all tasks if they are few, so that what they are joined with stays where it is."""
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
+def _still_open(shared: DataFrame, distinct: DataFrame, left: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``shared`` with an anchor of a line that is ``left``, which are ``asked``, and little more of ``distinct`` than their lines."""
+    asked = shared.drop("asked").join(_sent_if_few(left).withColumn("asked", F.lit(True)), ["doc_id", "line"], "left").fillna(False, "asked")
+    opened = store(asked.where("asked").select("anchor").distinct(), "open-anchors")
+    shared = store(asked.join(_sent_if_few(opened), "anchor", "left_semi"), "line-anchors")
+    return shared, rows_with(distinct, shared.select(F.struct("doc_id", "line").alias("first")).distinct(), "first")
+
+
 def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(``first``, ``near``): the earliest near copy of each different line, if one comes before it."""
     first = F.col("own").alias("first")
-    shared, tried, found = _shared_anchors(docs, distinct), TRIED, []
-    likely = _long_pairs(shared.withColumn("asked", F.lit(True)), distinct, tried).unionByName(_short_pairs(distinct).withColumn("cut", F.lit(False)))
+    shared, tried, found = _shared_anchors(docs, distinct).withColumn("asked", F.lit(True)), TRIED, []
+    likely = _long_pairs(shared, distinct, tried).unionByName(_short_pairs(distinct).withColumn("cut", F.lit(False)))
     while True:
         likely = store(likely, "likely-lines")
         found.append(_verified(docs, likely).groupBy(first).agg(F.min("other").alias("near")))
@@ -402,12 +429,11 @@ def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         cut = likely.where("cut").groupBy(first).agg(F.min("other").alias("upto"))
         left = cut.join(found[-1], "first", "left").where("near is null or near > upto").select("first.*")
         left = store(left, "lines-left")
-        if left.isEmpty():
+        if not (lines := left.count()):
             break
-        tried *= MORE
-        asked = shared.join(left.withColumn("asked", F.lit(True)), ["doc_id", "line"], "left").fillna(False, "asked")
-        opened = asked.where("asked").select("anchor").distinct()
-        likely = _long_pairs(asked.join(opened, "anchor", "left_semi"), distinct, tried)
+        tried = max(tried * MORE, 2 * PAIRS // lines)
+        shared, distinct = _still_open(shared, distinct, left)
+        likely = _long_pairs(shared, distinct, tried)
     merged = found[0]
     for more in found[1:]:
         merged = merged.union(more)

@@ -116,3 +116,19 @@ def test_lines_that_repeat_different_words_are_no_candidates():
     lines = ld.Lines(["the " * 136, "and " * 136, "the " * 130])
     own, other = ld.likely_pairs(np.zeros(3, np.int64), lines.n, lines.counts(), np.ones(3, bool), 3)
     assert list(zip(own, other)) == [(2, 0)]
+
+
+def test_later_rounds_read_only_lines_of_open_anchors(spark):
+    shared = spark.createDataFrame([(1, 0, 7, 1, True), (2, 0, 7, 1, True), (2, 0, 8, 1, True), (3, 0, 8, 1, True), (4, 0, 9, 1, True), (5, 0, 9, 1, True)], "doc_id bigint, line int, anchor bigint, tiles bigint, asked boolean")
+    distinct = spark.range(1, 4000).selectExpr("struct(id AS doc_id, 0 AS line) AS first", "30 AS n")
+    left = spark.createDataFrame([(3, 0)], "doc_id bigint, line int")
+    opened, lines = ld._still_open(shared, distinct, left)
+    assert sorted((r.doc_id, r.anchor, r.asked) for r in opened.collect()) == [(2, 8, False), (3, 8, True)]
+    found = {r.first.doc_id for r in lines.collect()}
+    assert {2, 3} <= found and len(found) < 100
+
+
+def test_few_edits_are_found_without_counting_words(monkeypatch):
+    monkeypatch.setattr(ld, "Counter", None)
+    words = [f"w{i}" for i in range(70)]
+    assert ld.near_copies(words, ["new", *words[2:]]) and not ld.near_copies(words, words[::-1])
